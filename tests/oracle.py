@@ -33,11 +33,11 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
-        return ("f", round(v, 6))
+        return ("f", float(f"{v:.9g}"))
     if isinstance(v, bool):
         return ("b", v)
     if isinstance(v, int):
-        return ("f", round(float(v), 6)) if abs(v) < 2**53 else ("i", v)
+        return ("f", float(f"{float(v):.9g}")) if abs(v) < 2**53 else ("i", v)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return ("s", v) if v is not None else ("null",)

@@ -296,3 +296,40 @@ def approx_quantiles(points: DataFrame, series: DataFrame,
     return agg.join(series, "series_id").select(
         "series_id", "n", *[F.col("_q")[i].alias(f"p{int(round(p * 100))}")
                             for i, p in enumerate(probs)])
+
+
+# ---------------------------------------------------------------- quarantine
+
+
+def series_info(events: DataFrame) -> DataFrame:
+    """Per registered series: latest kind and all lifetimes as an array."""
+    from ticktally.operators.registry import series_lifetimes
+
+    kinds = latest_kind(events)
+    lives = series_lifetimes(events).groupBy("series_id").agg(
+        F.collect_list(F.struct("added_at", "removed_at")).alias("lifetimes"))
+    return kinds.join(lives, "series_id", "left")
+
+
+def quarantine(points: DataFrame, events: DataFrame) -> DataFrame:
+    """Classify each distinct update: unregistered, unsupported_kind, null_value,
+    outside_lifetime, or null when clean.
+
+    Updates meet one row per series carrying its kind and lifetimes, so the
+    lifetime test is an array predicate and the join never multiplies rows.
+    """
+    from ticktally.operators.registry import SUPPORTED_KINDS
+
+    per_point = points.groupBy("point_id", "series_id", "point_ts", "value") \
+        .agg(F.count(F.lit(1)).alias("copies"))
+    info = series_info(events).withColumn("_registered", F.lit(True))
+    ts = F.col("point_ts")
+    inside = F.exists(F.coalesce("lifetimes", F.array().cast(
+        "array<struct<added_at:timestamp,removed_at:timestamp>>")),
+        lambda l: (l["added_at"] <= ts) & (l["removed_at"].isNull() | (ts < l["removed_at"])))
+    reason = (F.when(F.col("_registered").isNull(), "unregistered")
+              .when(~F.col("kind").isin(*SUPPORTED_KINDS), "unsupported_kind")
+              .when(F.col("value").isNull() & (F.col("kind") != "gauge"), "null_value")
+              .when(~inside, "outside_lifetime"))
+    return per_point.join(info, "series_id", "left") \
+        .select("point_id", "series_id", "copies", reason.alias("reason"))
