@@ -256,24 +256,24 @@ def _reservoirs_at_ticks(first: int, last: int, size: int):
     return run
 
 
-def histogram_at_ticks(points: DataFrame, series: DataFrame, grid: TickGrid,
+def histogram_at_ticks(samples: DataFrame, series: DataFrame, grid: TickGrid,
                        size: int = RESERVOIR_SIZE) -> DataFrame:
     """Reservoir statistics per histogram series at every tick.
 
-    The reservoir at tick k holds the ``size`` latest samples visible at k;
-    each of them is among the ``size`` latest of its own tick bucket. So each
-    (series, bucket) keeps its ``size`` latest samples (a partial
-    WindowGroupLimit trims them before the shuffle) and a series is left with
-    at most size x ticks rows, whatever its volume. Those bounded groups are
-    then walked tick by tick with numpy.
+    ``samples`` are distinct updates with a non-null value. The reservoir at
+    tick k holds the ``size`` latest samples visible at k; each of them is
+    among the ``size`` latest of its own tick bucket. So each (series, bucket)
+    keeps its ``size`` latest samples (a partial WindowGroupLimit trims them
+    before the shuffle) and a series is left with at most size x ticks rows,
+    whatever its volume. Those bounded groups are then walked tick by tick
+    with numpy.
     """
-    samples = (distinct_points(points, ("point_id", "series_id", "point_ts", "value"))
-               .filter(F.col("value").isNotNull())
-               .join(series, "series_id", "left_semi")
-               .withColumn("_k", grid.visible_from(F.col("point_ts")))
-               .filter(F.col("_k") <= grid.last))
+    kept = (samples.select("point_id", "series_id", "point_ts", "value")
+            .join(series, "series_id", "left_semi")
+            .withColumn("_k", grid.visible_from(F.col("point_ts")))
+            .filter(F.col("_k") <= grid.last))
     w = Window.partitionBy("series_id", "_k").orderBy(F.desc("point_ts"), F.desc("point_id"))
-    kept = samples.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= size) \
+    kept = kept.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= size) \
         .drop("_r")
     stats = kept.groupBy("series_id").applyInPandas(
         _reservoirs_at_ticks(grid.first, grid.last, size), HIST_TICK_SCHEMA)

@@ -85,7 +85,7 @@ def histogram_series(spark: SparkSession, folder: str, interval_s: int = 3600,
                      start: datetime = REPORT_START, end: datetime = REPORT_END) -> DataFrame:
     """Reservoir statistics of every histogram series at every report tick."""
     grid = TickGrid(interval_s, start, end)
-    h = M.histogram_at_ticks(_points(spark, folder), _series(spark, folder, "histogram"), grid)
+    h = M.histogram_at_ticks(_samples(spark, folder), _series(spark, folder, "histogram"), grid)
     return h.select("series_id", grid.tick_ts(F.col("_k")).alias("tick"),
                     *[c for c in h.columns if c not in ("series_id", "_k")])
 
