@@ -1,0 +1,68 @@
+"""Stored tables merged batch by batch, with a log that makes merges idempotent.
+
+Plain parquet has no MERGE, so a keyed table is kept as numbered versions:
+a merge reads the current version, combines it with the batch (a full outer
+join on the key), writes the next version, and only then appends the batch
+to the merge log. The log names the current version; a merge interrupted
+before its log row leaves an unreferenced version that the next attempt
+overwrites. Re-merging a batch already in the log changes nothing.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+LOG_SCHEMA = T.StructType([
+    T.StructField("batch", T.StringType()),
+    T.StructField("version", T.LongType()),
+])
+
+
+class MergedTable:
+    """A keyed parquet table under ``path`` that grows by merged batches."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    @property
+    def _log_path(self) -> str:
+        return f"{self.path}/_merged_batches"
+
+    def _version_path(self, version: int) -> str:
+        return f"{self.path}/v={version:08d}"
+
+    def _log(self) -> list:
+        try:
+            return self.spark.read.schema(LOG_SCHEMA).parquet(self._log_path).collect()
+        except Exception as exc:  # no batch merged yet
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return []
+            raise
+
+    def merged_batches(self) -> set[str]:
+        return {r.batch for r in self._log()}
+
+    def current_version(self) -> int:
+        return max((r.version for r in self._log()), default=0)
+
+    def read(self) -> DataFrame:
+        v = self.current_version()
+        if v == 0:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self._version_path(v))
+
+    def merge(self, batch_id: str, combine: Callable[[DataFrame], DataFrame]) -> bool:
+        """Merge one batch: ``combine(current) -> next`` unless already merged."""
+        if batch_id in self.merged_batches():
+            return False
+        nxt = self.current_version() + 1
+        combine(self.read()).select(*self.schema.fieldNames()) \
+            .write.mode("overwrite").parquet(self._version_path(nxt))
+        self.spark.createDataFrame([(batch_id, nxt)], LOG_SCHEMA) \
+            .coalesce(1).write.mode("append").parquet(self._log_path)
+        return True
