@@ -1,0 +1,98 @@
+"""Per-key state functions for ``applyInPandasWithState``.
+
+Each function sees the rows of one key in one micro-batch (a bounded slice
+of the stream) plus that key's saved state, and emits its new results.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import types as T
+
+from ticktally.functions.stats import QUANTILES
+from ticktally.operators.metrics import RESERVOIR_SIZE, reservoir_summary
+
+# ---------------------------------------------------------------- running counts
+
+RUNNING_OUT = "line_id long, pos int, word string, running_total long"
+RUNNING_STATE = "count long"
+
+
+def running_totals(key, pdfs, state):
+    """Number the key's tokens of this batch in (line_id, pos) order after the
+    count saved from earlier batches."""
+    seen = state.get[0] if state.exists else 0
+    pdf = pd.concat(list(pdfs), ignore_index=True).sort_values(["line_id", "pos"])
+    n = len(pdf)
+    pdf["running_total"] = seen + np.arange(1, n + 1, dtype=np.int64)
+    state.update((seen + n,))
+    yield pdf[["line_id", "pos", "word", "running_total"]]
+
+
+# ---------------------------------------------------------------- histograms
+
+HIST_OUT = T.StructType([
+    T.StructField("series_id", T.StringType()),
+    T.StructField("count", T.LongType()),
+    T.StructField("min", T.LongType()),
+    T.StructField("max", T.LongType()),
+    T.StructField("mean", T.DoubleType()),
+    T.StructField("stddev", T.DoubleType()),
+    *[T.StructField(n, T.DoubleType()) for n, _ in QUANTILES],
+])
+HIST_STATE = "ts array<long>, pid array<long>, val array<long>"
+
+
+def reservoir_update(key, pdfs, state):
+    """Keep the 500 latest samples by (point_ts, point_id) and emit their stats.
+
+    A late sample older than every kept one is dropped, as it would never be
+    among the latest; the state never holds more than 500 samples.
+    """
+    parts = [p[["ts_us", "point_id", "value"]] for p in pdfs]
+    if state.exists:
+        ts, pid, val = state.get
+        parts.append(pd.DataFrame({"ts_us": ts, "point_id": pid, "value": val}))
+    allp = pd.concat(parts, ignore_index=True).astype("int64")
+    allp = allp.sort_values(["ts_us", "point_id"]).tail(RESERVOIR_SIZE)
+    state.update((allp["ts_us"].tolist(), allp["point_id"].tolist(), allp["value"].tolist()))
+    yield pd.DataFrame([{"series_id": key[0], **reservoir_summary(allp["value"].to_numpy())}],
+                       columns=HIST_OUT.fieldNames())
+
+
+# ---------------------------------------------------------------- live series
+
+LIVE_OUT = "series_id string, live boolean, kind string, added_at timestamp, qualified_name string"
+LIVE_STATE = "ts array<long>, id array<long>, action array<string>, kind array<string>, " \
+             "qname array<string>"
+
+
+def live_state(key, pdfs, state):
+    """Replay the series' add/remove events in (event_ts, event_id) order.
+
+    Events are kept per series (a handful each), so a late event takes its
+    place in the order and the lifetime is recomputed.
+    """
+    cols = ["ts_us", "event_id", "action", "kind", "qualified_name"]
+    parts = [p[cols] for p in pdfs]
+    if state.exists:
+        ts, ids, act, kind, qn = state.get
+        parts.append(pd.DataFrame(dict(zip(cols, [ts, ids, act, kind, qn]))))
+    ev = pd.concat(parts, ignore_index=True).drop_duplicates("event_id")
+    ev = ev.sort_values(["ts_us", "event_id"])
+    state.update((ev["ts_us"].astype("int64").tolist(), ev["event_id"].astype("int64").tolist(),
+                  ev["action"].tolist(), ev["kind"].tolist(), ev["qualified_name"].tolist()))
+    live, start = False, None
+    for row in ev.itertuples(index=False):
+        if row.action == "add" and not live:
+            live, start = True, row
+        elif row.action == "remove" and live:
+            live, start = False, None
+    adds = ev[ev["action"] == "add"]
+    out = {"series_id": key[0], "live": live, "kind": None, "added_at": None,
+           "qualified_name": None}
+    if live:
+        out.update(kind=start.kind, added_at=pd.Timestamp(int(start.ts_us), unit="us", tz="UTC"),
+                   qualified_name=adds["qualified_name"].iloc[-1])
+    yield pd.DataFrame([out])
