@@ -36,7 +36,7 @@ def reservoir_stats(values: Column) -> list[Column]:
 
 def finish_stats(prefix: str = "") -> list[Column]:
     """Columns after ``reservoir_stats``: stddev 0 for one sample, quantiles."""
-    n = F.col("count")
+    n = F.coalesce(F.col("count"), F.lit(0))
     cols = [n.cast("long").alias("count"), F.col("min"), F.col("max"),
             F.col("mean").cast("double").alias("mean"),
             F.when(n == 1, F.lit(0.0)).otherwise(F.col("_sd")).alias("stddev")]
