@@ -100,3 +100,18 @@ def test_live_series_stream_equals_batch(spark, odd, tmp_path):
     got = run_in_two_phases(odd, tmp_path, lambda d, o: SJ.live_series(spark, d, o, max_files=1))
     want = registry_jobs.live_series(spark, odd)
     assert normalized(got.collect()) == normalized(want.collect())
+
+
+def test_reporter_emits_each_closed_tick_once(spark, tiny, tmp_path):
+    from ticktally.operators import reports as RP
+    from ticktally.plans import report_jobs
+    from ticktally.sources import read_input
+    from ticktally.streaming.reporter import run_reporter, snapshot_rows
+
+    setting = RP.load_setting(read_input(spark, tiny, "reporter_settings"))
+    got = run_in_two_phases(tiny, tmp_path, lambda d, o: run_reporter(
+        spark, d, o, setting, snapshot_rows, delay_s=3600, max_files=1))
+    last = got.agg({"tick": "max"}).first()[0]
+    want = report_jobs.report_snapshots(spark, tiny).filter(f"tick <= '{last.isoformat()}'")
+    assert got.groupBy("series_id", "tick").count().filter("count > 1").count() == 0
+    assert normalized(got.select(*want.columns).collect()) == normalized(want.collect())

@@ -54,6 +54,13 @@ class TickGrid:
         self.first = epoch_seconds(start) // self.interval_s + 1
         self.last = epoch_seconds(end) // self.interval_s
 
+    @classmethod
+    def between(cls, interval_s: int, first: int, last: int) -> "TickGrid":
+        """Ticks with indexes first..last (tick k is at k * interval_s)."""
+        grid = cls(interval_s)
+        grid.first, grid.last = int(first), int(last)
+        return grid
+
     @property
     def empty(self) -> bool:
         return self.last < self.first

@@ -8,10 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticktally.operators import reports as RP
 from ticktally.operators.metrics import meter_steps, series_of_kind
 from ticktally.session import run_dir
 from ticktally.sources import read_input
 from ticktally.streaming import jobs as SJ
+from ticktally.streaming.reporter import message_rows, run_reporter, snapshot_rows
 
 
 def _series(spark: SparkSession, folder: str, kind: str) -> DataFrame:
@@ -89,3 +91,20 @@ def stream_histogram_stats(spark: SparkSession, folder: str) -> DataFrame:
 def stream_live_series(spark: SparkSession, folder: str) -> DataFrame:
     """Registered series maintained from the registry stream."""
     return SJ.live_series(spark, folder, run_dir(spark, "stream_live_series"))
+
+
+def stream_report_snapshots(spark: SparkSession, folder: str, setting_id: int | None = None,
+                            delay_s: int = 3600) -> DataFrame:
+    """Snapshots of every live series at each tick the watermark has passed."""
+    setting = RP.load_setting(read_input(spark, folder, "reporter_settings"), setting_id)
+    return run_reporter(spark, folder, run_dir(spark, "stream_report_snapshots"), setting,
+                        snapshot_rows, delay_s)
+
+
+def stream_metric_report_messages(spark: SparkSession, folder: str,
+                                  setting_id: int | None = None,
+                                  delay_s: int = 3600) -> DataFrame:
+    """Keyed JSON messages per live series at each closed tick, written to a folder."""
+    setting = RP.load_setting(read_input(spark, folder, "reporter_settings"), setting_id)
+    return run_reporter(spark, folder, run_dir(spark, "stream_metric_report_messages"),
+                        setting, message_rows, delay_s)

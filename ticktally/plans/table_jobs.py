@@ -14,40 +14,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ticktally.functions.names import label_entries, labels_json, qualified_name, \
-    sorted_map_json
+from ticktally.functions.names import label_entries, labels_json, qualified_name
 from ticktally.functions.time import utc_date
 from ticktally.operators import counting, lines as L
 from ticktally.operators import registry as R
 from ticktally.operators.metrics import quarantine
 from ticktally.operators.tables import MergedTable
 from ticktally.session import run_dir
-from ticktally.sources import read_input, stream_input
-from ticktally.streaming.runner import write_files
+from ticktally.sources import read_input
+from ticktally.streaming.jobs import (
+    POINT_COLUMNS,
+    REGISTRY_COLUMNS,
+    ingest_points,
+    ingest_registry,
+)
 
-POINT_COLUMNS = ("point_id", "series_id", "point_ts", "value", "reading")
-REGISTRY_COLUMNS = ("event_id", "series_id", "event_ts", "action", "kind", "scope",
-                    "metric_name", "variables")
 
 
 # ---------------------------------------------------------------- ingest
 
 
-def ingest_points(spark: SparkSession, source: str, table: str, checkpoint: str) -> DataFrame:
-    """Stream metric updates from ``source`` into a table partitioned by UTC date.
-
-    Copies are dropped across micro-batches by the streaming de-duplication
-    state (keyed by point_id); the file sink's commit log and the checkpoint
-    make a restarted run continue without lost or repeated rows.
-    """
-    stream = (stream_input(spark, source, "metric_points")
-              .dropDuplicates(["point_id"])
-              .withColumn("point_date", utc_date(F.col("point_ts"))))
-    write_files(stream.select(*POINT_COLUMNS, "point_date"), table, checkpoint,
-                partition_by=("point_date",))
-    return spark.read.parquet(table)
-
-
 def points_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Metric updates stored once each, partitioned by UTC date of point_ts."""
     base = run_dir(spark, "points_ingest")
@@ -55,16 +41,6 @@ def points_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return stored.select(*POINT_COLUMNS)
 
 
-def ingest_registry(spark: SparkSession, source: str, table: str, checkpoint: str) -> DataFrame:
-    """Stream registry events into a stored table, one row per event_id,
-    with the variables map stored as a JSON object with sorted keys."""
-    stream = (stream_input(spark, source, "series_registry")
-              .dropDuplicates(["event_id"])
-              .withColumn("variables", sorted_map_json(F.col("variables"))))
-    write_files(stream.select(*REGISTRY_COLUMNS), table, checkpoint)
-    return spark.read.parquet(table)
-
-
 def registry_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Registry events stored once each, variables as sorted JSON."""
     base = run_dir(spark, "registry_ingest")

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ticktally.functions.names import qualified_name
+from ticktally.functions.names import qualified_name, sorted_map_json
 from ticktally.functions.text import is_email
-from ticktally.functions.time import floor_to
+from ticktally.functions.time import floor_to, utc_date
 from ticktally.operators import lines as L
 from ticktally.operators.registry import SUPPORTED_KINDS
 from ticktally.sources import stream_input
@@ -23,6 +23,9 @@ from ticktally.streaming import state as S
 from ticktally.streaming.runner import latest_rows, write_changelog, write_files
 
 LINE_COLUMNS = ("line_id", "recv_ts", "shard", "line")
+POINT_COLUMNS = ("point_id", "series_id", "point_ts", "value", "reading")
+REGISTRY_COLUMNS = ("event_id", "series_id", "event_ts", "action", "kind", "scope",
+                    "metric_name", "variables")
 
 
 def _lines(spark, source, max_files):
@@ -228,3 +231,33 @@ def live_series(spark: SparkSession, source: str, out: str,
     write_changelog(state, f"{out}/changes", f"{out}/_ck")
     return latest_rows(spark, f"{out}/changes", LIVE, ["series_id"]) \
         .filter("live").drop("live")
+
+
+# ---------------------------------------------------------------- ingest
+
+
+def ingest_points(spark: SparkSession, source: str, table: str, checkpoint: str,
+                  max_files: int | None = None) -> DataFrame:
+    """Stream metric updates from ``source`` into a table partitioned by UTC date.
+
+    Copies are dropped across micro-batches by the streaming de-duplication
+    state (keyed by point_id); the file sink's commit log and the checkpoint
+    make a restarted run continue without lost or repeated rows.
+    """
+    stream = (stream_input(spark, source, "metric_points", max_files)
+              .dropDuplicates(["point_id"])
+              .withColumn("point_date", utc_date(F.col("point_ts"))))
+    write_files(stream.select(*POINT_COLUMNS, "point_date"), table, checkpoint,
+                partition_by=("point_date",))
+    return spark.read.parquet(table)
+
+
+def ingest_registry(spark: SparkSession, source: str, table: str, checkpoint: str,
+                    max_files: int | None = None) -> DataFrame:
+    """Stream registry events into a stored table, one row per event_id,
+    with the variables map stored as a JSON object with sorted keys."""
+    stream = (stream_input(spark, source, "series_registry", max_files)
+              .dropDuplicates(["event_id"])
+              .withColumn("variables", sorted_map_json(F.col("variables"))))
+    write_files(stream.select(*REGISTRY_COLUMNS), table, checkpoint)
+    return spark.read.parquet(table)
