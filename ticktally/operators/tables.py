@@ -28,6 +28,7 @@ class MergedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self._cached_log: list | None = None
 
     @property
     def _log_path(self) -> str:
@@ -37,18 +38,22 @@ class MergedTable:
         return f"{self.path}/v={version:08d}"
 
     def _log(self) -> list:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self._log_path).collect()
-        except Exception as exc:  # no batch merged yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
+        """Merged batches (one small row each), read once per table object."""
+        if self._cached_log is None:
+            try:
+                self._cached_log = [(r.batch, r.version) for r in self.spark.read.schema(
+                    LOG_SCHEMA).parquet(self._log_path).collect()]
+            except Exception as exc:  # no batch merged yet
+                if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                    raise
+                self._cached_log = []
+        return self._cached_log
 
     def merged_batches(self) -> set[str]:
-        return {r.batch for r in self._log()}
+        return {b for b, _ in self._log()}
 
     def current_version(self) -> int:
-        return max((r.version for r in self._log()), default=0)
+        return max((v for _, v in self._log()), default=0)
 
     def read(self) -> DataFrame:
         v = self.current_version()
@@ -65,4 +70,5 @@ class MergedTable:
             .write.mode("overwrite").parquet(self._version_path(nxt))
         self.spark.createDataFrame([(batch_id, nxt)], LOG_SCHEMA) \
             .coalesce(1).write.mode("append").parquet(self._log_path)
+        self._cached_log = self._log() + [(batch_id, nxt)]
         return True

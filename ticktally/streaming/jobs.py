@@ -20,7 +20,7 @@ from ticktally.operators import lines as L
 from ticktally.operators.registry import SUPPORTED_KINDS
 from ticktally.sources import stream_input
 from ticktally.streaming import state as S
-from ticktally.streaming.runner import latest_rows, write_changelog, write_files
+from ticktally.streaming.runner import latest_rows, run_available, write_changelog, write_files
 
 LINE_COLUMNS = ("line_id", "recv_ts", "shard", "line")
 POINT_COLUMNS = ("point_id", "series_id", "point_ts", "value", "reading")
@@ -103,13 +103,39 @@ def validation_summary(spark: SparkSession, source: str, out: str,
 
 
 def rolling_word_counts(spark: SparkSession, source: str, out: str,
-                        max_files: int | None = None) -> DataFrame:
-    """One (word, running total) row per token, numbered by per-word state."""
-    toks = L.tokenize(_distinct_lines(spark, source, max_files), keep=())
-    running = toks.select("line_id", "pos", "word").groupBy("word").applyInPandasWithState(
-        S.running_totals, S.RUNNING_OUT, S.RUNNING_STATE, "append", "NoTimeout")
-    write_files(running, f"{out}/rows", f"{out}/_ck")
-    return spark.read.parquet(f"{out}/rows")
+                        max_files: int | None = None, chunk_lines: int = 1 << 16) -> DataFrame:
+    """One (word, running total) row per token, in arrival order across batches.
+
+    Each micro-batch is numbered like the batch job (per word and line-id
+    range, so a frequent word is spread over many tasks) and shifted by the
+    word totals stored after the previous committed batch; the batch then
+    stores its rows and the new totals under ``batch=N`` folders. A replayed
+    batch reads the same earlier totals and overwrites its own folders, so
+    the output stays exactly-once.
+    """
+    from ticktally.operators.counting import running_count, totals
+    from ticktally.streaming.runner import committed_batches
+
+    toks = L.tokenize(_distinct_lines(spark, source, max_files), keep=()) \
+        .select("line_id", "pos", "word")
+    totals_dir = f"{out}/_totals"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        earlier = [b for b in committed_batches(spark, totals_dir) if b < batch_id]
+        base = (spark.read.schema(WORD_TOTALS).parquet(f"{totals_dir}/batch={earlier[-1]}")
+                if earlier else spark.createDataFrame([], WORD_TOTALS))
+        numbered = running_count(batch, chunk_lines=chunk_lines)
+        rows = numbered.join(base.withColumnRenamed("total", "_before"), "word", "left") \
+            .select("line_id", "pos", "word",
+                    (F.col("running_total") + F.coalesce("_before", F.lit(0)))
+                    .alias("running_total"))
+        rows.write.mode("overwrite").parquet(f"{out}/rows/batch={batch_id}")
+        new = base.join(totals(batch, out="_n"), "word", "full_outer").select(
+            "word", (F.coalesce("total", F.lit(0)) + F.coalesce("_n", F.lit(0))).alias("total"))
+        new.write.mode("overwrite").parquet(f"{totals_dir}/batch={batch_id}")
+
+    run_available(toks.writeStream.foreachBatch(handle), f"{out}/_ck")
+    return spark.read.parquet(f"{out}/rows").drop("batch")
 
 
 WINDOWS = T.StructType([T.StructField("window_start", T.TimestampType()),

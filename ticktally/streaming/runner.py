@@ -67,3 +67,19 @@ def latest_rows(spark: SparkSession, path: str, schema, keys) -> DataFrame:
 def foreach_batch(stream: DataFrame, checkpoint: str,
                   handler: Callable[[DataFrame, int], None], output_mode: str = "append"):
     run_available(stream.writeStream.outputMode(output_mode).foreachBatch(handler), checkpoint)
+
+
+def committed_batches(spark: SparkSession, path: str) -> list[int]:
+    """Ids N of the ``batch=N`` folders under ``path`` whose write completed."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    out = []
+    for st in fs.listStatus(hpath):
+        name = st.getPath().getName()
+        if name.startswith("batch=") and fs.exists(
+                jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            out.append(int(name[len("batch="):]))
+    return sorted(out)

@@ -13,23 +13,6 @@ from pyspark.sql import types as T
 from ticktally.functions.stats import QUANTILES
 from ticktally.operators.metrics import RESERVOIR_SIZE, reservoir_summary
 
-# ---------------------------------------------------------------- running counts
-
-RUNNING_OUT = "line_id long, pos int, word string, running_total long"
-RUNNING_STATE = "count long"
-
-
-def running_totals(key, pdfs, state):
-    """Number the key's tokens of this batch in (line_id, pos) order after the
-    count saved from earlier batches."""
-    seen = state.get[0] if state.exists else 0
-    pdf = pd.concat(list(pdfs), ignore_index=True).sort_values(["line_id", "pos"])
-    n = len(pdf)
-    pdf["running_total"] = seen + np.arange(1, n + 1, dtype=np.int64)
-    state.update((seen + n,))
-    yield pdf[["line_id", "pos", "word", "running_total"]]
-
-
 # ---------------------------------------------------------------- histograms
 
 HIST_OUT = T.StructType([
