@@ -61,13 +61,14 @@ def stream_reject_meter(spark: SparkSession, folder: str, span_s: int = 10,
     """Reject meter at each closed step: the stream reduces marks to closed
     step sums; count and trailing rate are read off those sums."""
     steps = SJ.reject_step_counts(spark, folder, run_dir(spark, "stream_reject_meter"), step_s)
-    closed_until = steps.agg(F.max("step_start").alias("_last"))
+    last_closed = steps.agg(F.max("step_start")).first()[0]
     meter = meter_steps(steps.select(F.col("step_start").alias("ts"),
                                      F.col("marks").alias("weight")), span_s=span_s,
                         step_s=step_s)
-    limit = F.col("_last") + F.expr(f"INTERVAL {step_s} SECONDS")
-    return meter.crossJoin(F.broadcast(closed_until)).filter(F.col("step_ts") <= limit) \
-        .drop("_last")
+    if last_closed is None:
+        return meter
+    limit = F.lit(last_closed) + F.expr(f"INTERVAL {step_s} SECONDS")
+    return meter.filter(F.col("step_ts") <= limit)
 
 
 def stream_counter_totals(spark: SparkSession, folder: str) -> DataFrame:
