@@ -86,8 +86,10 @@ def late_lines(lines: DataFrame, delay_s: float = 10.0,
     ``chunk_lines``: a prefix maximum over per-range maxima (one row per range)
     plus a running maximum inside each range, so no task sees the whole stream.
     """
+    from ticktally.operators.counting import line_range
+
     ids = lines.select("line_id", "recv_ts").distinct() \
-        .withColumn("_chunk", F.floor(F.col("line_id") / chunk_lines))
+        .withColumn("_chunk", line_range("line_id", chunk_lines))
     chunk_max = ids.groupBy("_chunk").agg(F.max("recv_ts").alias("_cmax"))
     prefix = chunk_max.withColumn(
         "_before_chunk",
