@@ -23,8 +23,15 @@ EVENT_ORDER = ("event_ts", "event_id")
 
 
 def distinct_events(registry: DataFrame) -> DataFrame:
-    """One row per event_id (redelivered copies repeat the whole row)."""
-    return registry.dropDuplicates(["event_id"])
+    """One row per event_id (redelivered copies repeat the whole row).
+
+    Maps cannot be grouped on, so the variables travel as their entry array
+    (identical for copies) and the de-duplication stays a hash aggregate.
+    """
+    if "variables" not in registry.columns:
+        return registry.distinct()
+    return (registry.withColumn("variables", F.map_entries("variables")).distinct()
+            .withColumn("variables", F.map_from_entries("variables")))
 
 
 def event_copies(registry: DataFrame) -> DataFrame:
