@@ -270,22 +270,42 @@ def reservoir_summary(values: np.ndarray) -> dict:
     return out
 
 
+def window_summaries(values: np.ndarray, ends: np.ndarray, size: int) -> dict:
+    """Statistics of the windows values[max(0, e - size):e] for every end e > 0.
+
+    All windows are laid out as rows of one (len(ends), size) array, padded
+    with NaN (which sorts last), so sorting and summarizing is vectorized.
+    """
+    x = values.astype(np.float64)
+    idx = ends[:, None] - size + np.arange(size)[None, :]
+    win = np.where(idx >= 0, x[np.clip(idx, 0, None)], np.nan)
+    win.sort(axis=1)
+    n = np.minimum(ends, size)
+    rows = np.arange(len(ends))
+    out = {"count": n.astype(np.int64), "min": win[:, 0].astype(np.int64)}
+    out["max"] = win[rows, n - 1].astype(np.int64)
+    out["mean"] = np.nansum(win, axis=1) / n
+    dev = win - out["mean"][:, None]
+    ss = np.nansum(dev * dev, axis=1)
+    out["stddev"] = np.where(n > 1, np.sqrt(ss / np.maximum(n - 1, 1)), 0.0)
+    for name, q in QUANTILES:
+        h = np.clip(q * (n + 1), 1.0, n.astype(np.float64))
+        lo = np.floor(h).astype(np.int64)
+        hi = np.minimum(lo + 1, n)
+        out[name] = win[rows, lo - 1] + (h - lo) * (win[rows, hi - 1] - win[rows, lo - 1])
+    return out
+
+
 def _reservoirs_at_ticks(first: int, last: int, size: int):
     ticks = np.arange(first, last + 1, dtype=np.int64)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["point_ts", "point_id"], kind="stable")
-        ks = pdf["_k"].to_numpy()
-        vals = pdf["value"].to_numpy()
-        ends = np.searchsorted(ks, ticks, side="right")
-        rows, cache = [], {}
-        for k, e in zip(ticks, ends):
-            if e == 0:
-                continue
-            if e not in cache:
-                cache[e] = reservoir_summary(vals[max(0, e - size):e])
-            rows.append({"series_id": pdf["series_id"].iloc[0], "_k": int(k), **cache[e]})
-        return pd.DataFrame(rows, columns=HIST_TICK_SCHEMA.fieldNames())
+        ends = np.searchsorted(pdf["_k"].to_numpy(), ticks, side="right")
+        keep = ends > 0
+        stats = window_summaries(pdf["value"].to_numpy(), ends[keep], size)
+        return pd.DataFrame({"series_id": pdf["series_id"].iloc[0], "_k": ticks[keep],
+                             **stats}, columns=HIST_TICK_SCHEMA.fieldNames())
 
     return run
 
