@@ -21,3 +21,28 @@ def test_ingest_resumes_without_repeating_rows(spark, tiny, tmp_path):
     first = table_jobs.ingest_points(spark, tiny, str(tmp_path / "t"), str(tmp_path / "ck")).count()
     again = table_jobs.ingest_points(spark, tiny, str(tmp_path / "t"), str(tmp_path / "ck")).count()
     assert first == again > 0
+
+
+def test_merged_table_skips_merged_batches_and_ignores_unlogged_versions(spark, tmp_path):
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    from ticktally.operators.tables import MergedTable
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
+    path = str(tmp_path / "t")
+    table = MergedTable(spark, path, schema)
+
+    def add(rows):
+        batch = spark.createDataFrame(rows, schema).withColumnRenamed("n", "_b")
+        return lambda cur: cur.join(batch, "k", "full_outer").select(
+            "k", (F.coalesce("n", F.lit(0)) + F.coalesce("_b", F.lit(0))).alias("n"))
+
+    assert table.merge("d1", add([("a", 1), ("b", 2)]))
+    assert not table.merge("d1", add([("a", 100)]))
+    # an interrupted merge: a version written without its log row
+    spark.createDataFrame([("zz", 9)], schema).write.parquet(f"{path}/v=00000002")
+    fresh = MergedTable(spark, path, schema)
+    assert sorted(fresh.read().collect()) == [("a", 1), ("b", 2)]
+    assert fresh.merge("d2", add([("a", 1)]))
+    assert sorted(MergedTable(spark, path, schema).read().collect()) == [("a", 2), ("b", 2)]
