@@ -1,9 +1,9 @@
 """Line stream operators: de-duplication, tokenizing, validation, lateness.
 
 Redelivered rows repeat every column of the original, so "one row per
-line_id" is a ``distinct`` over the projected columns: a hash aggregate with a
-map-side pre-pass. Where only per-line counts are needed, the counts are
-computed before de-duplication so the shuffle carries a few fixed-width
+line_id" is a ``distinct`` over the projected columns, applied only to the
+rows whose id repeats. Where only per-line counts are needed, the counts are
+computed before de-duplication so any shuffle carries a few fixed-width
 columns instead of the text.
 """
 
@@ -13,13 +13,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticktally.functions.text import count_emails, is_email, split_tokens
+from ticktally.operators.dedupe import distinct_by_id
 
 LINE_COLUMNS = ("line_id", "recv_ts", "shard", "line")
 
 
 def distinct_lines(lines: DataFrame, columns=LINE_COLUMNS) -> DataFrame:
-    """One row per line_id, keeping ``columns`` (which must include line_id)."""
-    return lines.select(*columns).distinct()
+    """One row per line_id, keeping ``columns`` (which must include line_id).
+
+    Only lines whose id was delivered more than once are shuffled
+    (see ``distinct_by_id``).
+    """
+    return distinct_by_id(lines, "line_id", columns)
 
 
 def with_at_sign(lines: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Each metric update is a row (series_id, point_id, point_ts, value, reading).
 Redelivered copies share point_id and every other column, so de-duplication
-is a ``distinct`` on the projected columns. Per-series results aggregate the
+is a ``distinct`` on the projected columns of the rows whose id repeats. Per-series results aggregate the
 updates first and only then meet the registry, so a hot series never skews a
 join. Results at report ticks bucket each update by the first tick that sees
 it, aggregate per (series, tick) and then run over the (series x ticks) grid,
@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from ticktally.functions.stats import QUANTILES, finish_stats, reservoir_stats
 from ticktally.functions.time import MICROS, TickGrid, bucket_index
+from ticktally.operators.dedupe import distinct_by_id
 from ticktally.operators.registry import distinct_events, latest_kind
 
 POINT_COLUMNS = ("point_id", "series_id", "point_ts", "value", "reading")
@@ -26,8 +27,9 @@ RESERVOIR_SIZE = 500
 
 
 def distinct_points(points: DataFrame, columns=POINT_COLUMNS) -> DataFrame:
-    """One row per point_id with ``columns`` (which must include point_id)."""
-    return points.select(*columns).distinct()
+    """One row per point_id with ``columns`` (which must include point_id);
+    only updates whose id repeats are shuffled (see ``distinct_by_id``)."""
+    return distinct_by_id(points, "point_id", columns)
 
 
 def series_of_kind(registry: DataFrame, kind: str) -> DataFrame:
