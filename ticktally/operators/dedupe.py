@@ -24,24 +24,34 @@ MAX_BROADCAST_IDS = 1_000_000
 
 
 def distinct_by_id(df: DataFrame, id_col: str, columns,
-                   max_broadcast_ids: int = MAX_BROADCAST_IDS) -> DataFrame:
-    """One row per ``id_col`` with ``columns`` (which must include ``id_col``)."""
+                   max_broadcast_ids: int = MAX_BROADCAST_IDS,
+                   copies: str | None = None) -> DataFrame:
+    """One row per ``id_col`` with ``columns`` (which must include ``id_col``).
+
+    With ``copies`` set, a column of that name holds how many rows shared the id.
+    """
     columns = list(columns)
+    counted = F.count(F.lit(1)).alias("_copies")
     try:
         located = df.select(*columns, F.struct(
             F.col("_metadata.file_path").alias("f"),
             F.col("_metadata.row_index").alias("r")).alias("_loc"))
     except AnalysisException:
-        return df.select(*columns).distinct()
-    repeated = (df.groupBy(id_col).agg(F.count(F.lit(1)).alias("_copies"))
-                .filter(F.col("_copies") > 1).select(id_col))
-    n = repeated.count()
+        located = None
+    repeated = (df.groupBy(id_col).agg(counted).filter(F.col("_copies") > 1))
+    n = repeated.count() if located is not None else None
+    if located is None or n > max_broadcast_ids:
+        plain = df.groupBy(*columns).agg(counted)
+        return plain.withColumnRenamed("_copies", copies) if copies else plain.drop("_copies")
     if n == 0:
-        return df.select(*columns)
-    if n > max_broadcast_ids:
-        return df.select(*columns).distinct()
-    keep = (located.select(id_col, "_loc").join(F.broadcast(repeated), id_col, "left_semi")
-            .groupBy(id_col).agg(F.min("_loc").alias("_keep")))
-    return (located.join(F.broadcast(keep), id_col, "left")
-            .filter(F.col("_keep").isNull() | (F.col("_loc") == F.col("_keep")))
-            .select(*columns))
+        out = df.select(*columns)
+        return out.withColumn(copies, F.lit(1).cast("long")) if copies else out
+    keep = (located.select(id_col, "_loc")
+            .join(F.broadcast(repeated.select(id_col)), id_col, "left_semi")
+            .groupBy(id_col).agg(F.min("_loc").alias("_keep"))
+            .join(repeated, id_col))
+    out = (located.join(F.broadcast(keep), id_col, "left")
+           .filter(F.col("_keep").isNull() | (F.col("_loc") == F.col("_keep"))))
+    if copies:
+        return out.select(*columns, F.coalesce("_copies", F.lit(1)).cast("long").alias(copies))
+    return out.select(*columns)

@@ -54,8 +54,8 @@ def email_tokens(lines: DataFrame, keep=("shard",)) -> DataFrame:
 def line_validation(lines: DataFrame) -> DataFrame:
     """Per distinct line: line_id, recv_ts, shard, tokens, accepted, rejected.
 
-    Counts are taken on the raw rows, so the de-duplicating shuffle moves only
-    fixed-width columns; copies of a line have equal counts.
+    Counts are taken on the raw rows (copies of a line have equal counts), so
+    any de-duplicating shuffle moves only fixed-width columns.
     """
     line = F.col("line")
     toks = split_tokens(line)
@@ -64,7 +64,7 @@ def line_validation(lines: DataFrame) -> DataFrame:
         "line_id", "recv_ts", "shard",
         n_tokens.cast("long").alias("tokens"),
         count_emails(toks, line).cast("long").alias("accepted"))
-    return (per_row.distinct()
+    return (distinct_by_id(per_row, "line_id", per_row.columns)
             .withColumn("rejected", F.col("tokens") - F.col("accepted")))
 
 
@@ -93,7 +93,7 @@ def late_lines(lines: DataFrame, delay_s: float = 10.0,
     """
     from ticktally.operators.counting import line_range
 
-    ids = lines.select("line_id", "recv_ts").distinct() \
+    ids = distinct_by_id(lines, "line_id", ("line_id", "recv_ts")) \
         .withColumn("_chunk", line_range("line_id", chunk_lines))
     chunk_max = ids.groupBy("_chunk").agg(F.max("recv_ts").alias("_cmax"))
     prefix = chunk_max.withColumn(

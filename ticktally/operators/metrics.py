@@ -376,8 +376,8 @@ def quarantine(points: DataFrame, events: DataFrame) -> DataFrame:
     """
     from ticktally.operators.registry import SUPPORTED_KINDS
 
-    per_point = points.groupBy("point_id", "series_id", "point_ts", "value") \
-        .agg(F.count(F.lit(1)).alias("copies"))
+    per_point = distinct_by_id(points, "point_id", ("point_id", "series_id", "point_ts", "value"),
+                               copies="copies")
     info = series_info(events).withColumn("_registered", F.lit(True))
     ts = F.col("point_ts")
     inside = F.exists(F.coalesce("lifetimes", F.array().cast(
