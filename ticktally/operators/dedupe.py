@@ -12,6 +12,9 @@ copy means keeping, for each repeated id, the copy at the smallest location:
    whose location is the kept one — no shuffle of the rows themselves;
 3. beyond the bound, or for frames not read from files, a plain ``distinct``
    over the rows is used.
+
+The repeated ids are checkpointed (into the shared ``spark.checkpoint.dir``)
+so the size check and the plan share one id aggregation.
 """
 
 from __future__ import annotations
@@ -20,6 +23,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticktally.session import shared_dir
+
 MAX_BROADCAST_IDS = 1_000_000
 
 
@@ -38,9 +43,16 @@ def distinct_by_id(df: DataFrame, id_col: str, columns,
             F.col("_metadata.row_index").alias("r")).alias("_loc"))
     except AnalysisException:
         located = None
-    repeated = (df.groupBy(id_col).agg(counted).filter(F.col("_copies") > 1))
-    n = repeated.count() if located is not None else None
-    if located is None or n > max_broadcast_ids:
+    if located is None:
+        plain = df.groupBy(*columns).agg(counted)
+        return plain.withColumnRenamed("_copies", copies) if copies else plain.drop("_copies")
+    # The repeated ids are computed once and kept in the shared checkpoint
+    # folder: the size check and the plan below both read them from there.
+    shared_dir(df.sparkSession)
+    repeated = (df.groupBy(id_col).agg(counted).filter(F.col("_copies") > 1)
+                .checkpoint(eager=True))
+    n = repeated.count()
+    if n > max_broadcast_ids:
         plain = df.groupBy(*columns).agg(counted)
         return plain.withColumnRenamed("_copies", copies) if copies else plain.drop("_copies")
     if n == 0:

@@ -51,11 +51,13 @@ def email_tokens(lines: DataFrame, keep=("shard",)) -> DataFrame:
             .withColumnRenamed("word", "address"))
 
 
-def line_validation(lines: DataFrame) -> DataFrame:
+def line_validation(lines: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Per distinct line: line_id, recv_ts, shard, tokens, accepted, rejected.
 
     Counts are taken on the raw rows (copies of a line have equal counts), so
-    any de-duplicating shuffle moves only fixed-width columns.
+    any de-duplicating shuffle moves only fixed-width columns. Pass
+    ``deduplicate=False`` for lines already unique (such as a de-duplicated
+    stream).
     """
     line = F.col("line")
     toks = split_tokens(line)
@@ -64,8 +66,9 @@ def line_validation(lines: DataFrame) -> DataFrame:
         "line_id", "recv_ts", "shard",
         n_tokens.cast("long").alias("tokens"),
         count_emails(toks, line).cast("long").alias("accepted"))
-    return (distinct_by_id(per_row, "line_id", per_row.columns)
-            .withColumn("rejected", F.col("tokens") - F.col("accepted")))
+    if deduplicate:
+        per_row = distinct_by_id(per_row, "line_id", per_row.columns)
+    return per_row.withColumn("rejected", F.col("tokens") - F.col("accepted"))
 
 
 def validation_summary(lines: DataFrame) -> DataFrame:

@@ -94,7 +94,8 @@ SUMMARY = T.StructType([T.StructField("shard", T.IntegerType()),
 def validation_summary(spark: SparkSession, source: str, out: str,
                        max_files: int | None = None) -> DataFrame:
     """Cumulative accepted and rejected counts per shard."""
-    per_line = L.line_validation(_lines(spark, source, max_files).dropDuplicates(["line_id"]))
+    per_line = L.line_validation(_lines(spark, source, max_files).dropDuplicates(["line_id"]),
+                                 deduplicate=False)
     agg = per_line.groupBy("shard").agg(F.sum("tokens").alias("tokens"),
                                         F.sum("accepted").alias("accepted"),
                                         F.sum("rejected").alias("rejected"))
@@ -179,7 +180,7 @@ def reject_step_counts(spark: SparkSession, source: str, out: str, step_s: int =
     """Rejected tokens per closed step of ``step_s``, appended as steps close."""
     lines = (_lines(spark, source, max_files).withWatermark("recv_ts", delay)
              .dropDuplicatesWithinWatermark(["line_id"]))
-    per_line = L.line_validation(lines.select(*LINE_COLUMNS))
+    per_line = L.line_validation(lines.select(*LINE_COLUMNS), deduplicate=False)
     agg = per_line.groupBy(F.window("recv_ts", f"{step_s} seconds").alias("w")) \
         .agg(F.sum("rejected").alias("marks")) \
         .select(F.col("w.start").alias("step_start"), "marks")
