@@ -90,13 +90,17 @@ WORD_TOTALS = T.StructType([
 
 
 def merge_word_totals_by_day(spark: SparkSession, lines: DataFrame, table: MergedTable) -> None:
-    """Merge each UTC day of lines into a word-totals table, oldest day first."""
-    raw = lines.select("line_id", "recv_ts", "line")
-    for d in _days(raw, "recv_ts"):
+    """Merge each UTC day of lines into a word-totals table, oldest day first.
+
+    Copies of a line share its receive time, so de-duplicating once and then
+    taking one day at a time (a filter that reaches the scan) is exact.
+    """
+    unique = L.distinct_lines(lines, ("line_id", "recv_ts", "line"))
+    for d in _days(unique, "recv_ts"):
+        if d.isoformat() in table.merged_batches():
+            continue
         lo, hi = _day_bounds(d)
-        day = L.distinct_lines(raw.filter((F.col("recv_ts") >= F.lit(lo))
-                                          & (F.col("recv_ts") < F.lit(hi))),
-                               ("line_id", "recv_ts", "line"))
+        day = unique.filter((F.col("recv_ts") >= F.lit(lo)) & (F.col("recv_ts") < F.lit(hi)))
         batch = counting.totals(L.tokenize(day, keep=()), out="_n")
 
         def combine(cur: DataFrame, batch=batch, d=d) -> DataFrame:
