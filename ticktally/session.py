@@ -15,22 +15,26 @@ def shared_dir(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir``.
 
     Stored tables, streaming checkpoints and lineage cuts live there, so they
-    survive the loss of any executor. The setting is read from the session.
-    Only a local-mode session without the setting gets a private folder of
-    its own; a cluster session without it is a configuration error.
+    survive the loss of any executor. The setting is read from the session
+    (or the context's checkpoint directory) and registered as the context's
+    checkpoint directory for ``DataFrame.checkpoint``. Only a local-mode
+    session without the setting gets a private folder of its own; a cluster
+    session without it is a configuration error.
     """
+    sc = spark.sparkContext
     path = spark.conf.get(CHECKPOINT_CONF, None)
+    jdir = sc._jsc.sc().getCheckpointDir()
+    current = jdir.get() if jdir.isDefined() else None
     if not path:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        path = jdir.get() if jdir.isDefined() else None
+        path = current
     if not path:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError(
                 f"set {CHECKPOINT_CONF} to a folder shared by all executors")
         path = tempfile.mkdtemp(prefix="ticktally-")
         spark.conf.set(CHECKPOINT_CONF, path)
-        spark.sparkContext.setCheckpointDir(path)
+    if current is None:
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
