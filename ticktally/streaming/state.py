@@ -6,7 +6,6 @@ of the stream) plus that key's saved state, and emits its new results.
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import types as T
 
