@@ -21,6 +21,35 @@ LOG_SCHEMA = T.StructType([
 ])
 
 
+class BatchLog:
+    """An append-only parquet log of processed batches (one small row each)."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self._cached: list | None = None
+
+    def entries(self) -> list[tuple[str, int]]:
+        """(batch, version) rows, read once per log object."""
+        if self._cached is None:
+            try:
+                self._cached = [(r.batch, r.version) for r in
+                                self.spark.read.schema(LOG_SCHEMA).parquet(self.path).collect()]
+            except Exception as exc:  # nothing logged yet
+                if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                    raise
+                self._cached = []
+        return self._cached
+
+    def batches(self) -> set[str]:
+        return {b for b, _ in self.entries()}
+
+    def append(self, batch: str, version: int = 0) -> None:
+        self.spark.createDataFrame([(batch, version)], LOG_SCHEMA) \
+            .coalesce(1).write.mode("append").parquet(self.path)
+        self._cached = self.entries() + [(batch, version)]
+
+
 class MergedTable:
     """A keyed parquet table under ``path`` that grows by merged batches."""
 
@@ -28,32 +57,16 @@ class MergedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
-        self._cached_log: list | None = None
-
-    @property
-    def _log_path(self) -> str:
-        return f"{self.path}/_merged_batches"
+        self.log = BatchLog(spark, f"{self.path}/_merged_batches")
 
     def _version_path(self, version: int) -> str:
         return f"{self.path}/v={version:08d}"
 
-    def _log(self) -> list:
-        """Merged batches (one small row each), read once per table object."""
-        if self._cached_log is None:
-            try:
-                self._cached_log = [(r.batch, r.version) for r in self.spark.read.schema(
-                    LOG_SCHEMA).parquet(self._log_path).collect()]
-            except Exception as exc:  # no batch merged yet
-                if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                    raise
-                self._cached_log = []
-        return self._cached_log
-
     def merged_batches(self) -> set[str]:
-        return {b for b, _ in self._log()}
+        return self.log.batches()
 
     def current_version(self) -> int:
-        return max((v for _, v in self._log()), default=0)
+        return max((v for _, v in self.log.entries()), default=0)
 
     def read(self) -> DataFrame:
         v = self.current_version()
@@ -68,7 +81,5 @@ class MergedTable:
         nxt = self.current_version() + 1
         combine(self.read()).select(*self.schema.fieldNames()) \
             .write.mode("overwrite").parquet(self._version_path(nxt))
-        self.spark.createDataFrame([(batch_id, nxt)], LOG_SCHEMA) \
-            .coalesce(1).write.mode("append").parquet(self._log_path)
-        self._cached_log = self._log() + [(batch_id, nxt)]
+        self.log.append(batch_id, nxt)
         return True
