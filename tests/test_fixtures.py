@@ -257,3 +257,23 @@ def test_snapshots_follow_lifetimes(spark):
     assert got == {("c", 10): 2, ("c", 20): 3, ("c", 30): 3,
                    ("g", 20): "2", ("g", 30): "2", ("g", 40): '"up"',
                    ("z", 10): 0, ("z", 30): 0, ("z", 40): 0}
+
+
+def test_histogram_at_ticks_in_chunks_matches_unchunked(spark):
+    import random
+
+    rnd = random.Random(7)
+    rows, pid = [], 0
+    for series, n in (("dense", 4000), ("sparse", 40), ("bursty", 900)):
+        for _ in range(n):
+            pid += 1
+            t = rnd.randrange(0, 3000) if series != "bursty" else rnd.choice([5, 6, 2900])
+            rows.append((pid, series, ts(t), rnd.randrange(-5, 10**6), None))
+    points = spark.createDataFrame(rows, METRIC_POINTS)
+    series = spark.createDataFrame([("dense",), ("sparse",), ("bursty",), ("empty",)],
+                                   "series_id string")
+    grid = TickGrid(10, ts(0), ts(3100))
+    whole = M.histogram_at_ticks(points, series, grid, size=50, chunk_ticks=10_000).collect()
+    parts = M.histogram_at_ticks(points, series, grid, size=50, chunk_ticks=7).collect()
+    assert len(whole) == 4 * 310
+    assert sorted(whole) == sorted(parts)

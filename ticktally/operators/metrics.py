@@ -298,10 +298,14 @@ def window_summaries(values: np.ndarray, ends: np.ndarray, size: int) -> dict:
     return out
 
 
-def _reservoirs_at_ticks(first: int, last: int, size: int):
-    ticks = np.arange(first, last + 1, dtype=np.int64)
+def _reservoirs_at_ticks(first: int, last: int, size: int, chunk_ticks: int | None = None):
+    all_ticks = np.arange(first, last + 1, dtype=np.int64)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        ticks = all_ticks
+        if chunk_ticks:
+            c = int(pdf["_chunk"].iloc[0])
+            ticks = all_ticks[(all_ticks // chunk_ticks) == c]
         pdf = pdf.sort_values(["point_ts", "point_id"], kind="stable")
         ends = np.searchsorted(pdf["_k"].to_numpy(), ticks, side="right")
         keep = ends > 0
@@ -312,8 +316,48 @@ def _reservoirs_at_ticks(first: int, last: int, size: int):
     return run
 
 
+def _chunked_reservoirs(kept: DataFrame, grid: TickGrid, size: int,
+                        chunk_ticks: int) -> DataFrame:
+    """Per-tick statistics with ticks taken ``chunk_ticks`` at a time.
+
+    A (series, chunk) group holds the chunk's own kept samples plus the
+    ``size`` latest samples before the chunk (its carry-in). Samples are
+    numbered per series in (point_ts, point_id) order; the carry-in of a
+    chunk preceded by E samples is numbers (E - size, E], which lie
+    in two blocks of ``size`` numbers, so it is an equi-join on the block.
+    """
+    order = Window.partitionBy("series_id").orderBy("point_ts", "point_id")
+    numbered = kept.withColumn("_g", F.row_number().over(order).cast("long")) \
+        .withColumn("_block", F.floor((F.col("_g") - 1) / size).cast("long")) \
+        .withColumn("_chunk", F.floor(F.col("_k") / chunk_ticks).cast("long"))
+    counts = numbered.groupBy("series_id", "_chunk").agg(F.count(F.lit(1)).alias("_n"))
+    # every chunk of the grid, also those without samples of their own
+    chunks = counts.select("series_id").distinct().select(
+        "series_id", F.explode(F.sequence(F.lit(grid.first // chunk_ticks).cast("long"),
+                                          F.lit(grid.last // chunk_ticks).cast("long")))
+        .alias("_chunk"))
+    per_chunk = chunks.join(counts, ["series_id", "_chunk"], "left") \
+        .withColumn("_n", F.coalesce("_n", F.lit(0)))
+    before = Window.partitionBy("series_id").orderBy("_chunk") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    starts = per_chunk.withColumn("_earlier", F.coalesce(F.sum("_n").over(before), F.lit(0))) \
+        .filter(F.col("_earlier") > 0)
+    blocks = starts.select(
+        "series_id", "_chunk", "_earlier",
+        F.explode(F.array_distinct(F.array(
+            F.floor((F.col("_earlier") - 1) / size).cast("long"),
+            F.greatest(F.floor((F.col("_earlier") - 1) / size) - 1, F.lit(0)).cast("long"))))
+        .alias("_block"))
+    carry = numbered.drop("_chunk").join(blocks, ["series_id", "_block"]) \
+        .filter((F.col("_g") > F.col("_earlier") - size) & (F.col("_g") <= F.col("_earlier")))
+    cols = ["series_id", "_chunk", "point_id", "point_ts", "value", "_k"]
+    rows = numbered.select(*cols).unionByName(carry.select(*cols))
+    return rows.groupBy("series_id", "_chunk").applyInPandas(
+        _reservoirs_at_ticks(grid.first, grid.last, size, chunk_ticks), HIST_TICK_SCHEMA)
+
+
 def histogram_at_ticks(samples: DataFrame, series: DataFrame, grid: TickGrid,
-                       size: int = RESERVOIR_SIZE) -> DataFrame:
+                       size: int = RESERVOIR_SIZE, chunk_ticks: int = 256) -> DataFrame:
     """Reservoir statistics per histogram series at every tick.
 
     ``samples`` are distinct updates with a non-null value. The reservoir at
@@ -321,8 +365,9 @@ def histogram_at_ticks(samples: DataFrame, series: DataFrame, grid: TickGrid,
     among the ``size`` latest of its own tick bucket. So each (series, bucket)
     keeps its ``size`` latest samples (a partial WindowGroupLimit trims them
     before the shuffle) and a series is left with at most size x ticks rows,
-    whatever its volume. Those bounded groups are then walked tick by tick
-    with numpy.
+    whatever its volume. Those groups are then walked tick by tick with
+    numpy; beyond ``chunk_ticks`` ticks they are split by tick chunk (see
+    ``_chunked_reservoirs``), so no group exceeds size x (chunk_ticks + 1).
     """
     kept = (samples.select("point_id", "series_id", "point_ts", "value")
             .join(series, "series_id", "left_semi")
@@ -331,8 +376,11 @@ def histogram_at_ticks(samples: DataFrame, series: DataFrame, grid: TickGrid,
     w = Window.partitionBy("series_id", "_k").orderBy(F.desc("point_ts"), F.desc("point_id"))
     kept = kept.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= size) \
         .drop("_r")
-    stats = kept.groupBy("series_id").applyInPandas(
-        _reservoirs_at_ticks(grid.first, grid.last, size), HIST_TICK_SCHEMA)
+    if grid.last - grid.first + 1 <= chunk_ticks:
+        stats = kept.groupBy("series_id").applyInPandas(
+            _reservoirs_at_ticks(grid.first, grid.last, size), HIST_TICK_SCHEMA)
+    else:
+        stats = _chunked_reservoirs(kept, grid, size, chunk_ticks)
     frame = series.select("series_id", F.explode(grid.indexes()).alias("_k"))
     out = frame.join(stats, ["series_id", "_k"], "left")
     return out.select("series_id", "_k",
