@@ -115,3 +115,9 @@ def test_reporter_emits_each_closed_tick_once(spark, tiny, tmp_path):
     want = report_jobs.report_snapshots(spark, tiny).filter(f"tick <= '{last.isoformat()}'")
     assert got.groupBy("series_id", "tick").count().filter("count > 1").count() == 0
     assert normalized(got.select(*want.columns).collect()) == normalized(want.collect())
+
+
+def test_bounded_copy_state_matches_exact_when_the_bound_holds(spark, tiny, tmp_path):
+    exact = SJ.line_ingest(spark, tiny, str(tmp_path / "a"))
+    bounded = SJ.line_ingest(spark, tiny, str(tmp_path / "b"), copies_within="1 day")
+    assert normalized(exact.collect()) == normalized(bounded.collect())

@@ -28,20 +28,36 @@ REGISTRY_COLUMNS = ("event_id", "series_id", "event_ts", "action", "kind", "scop
                     "metric_name", "variables")
 
 
+def drop_copies(stream: DataFrame, id_col: str, ts_col: str,
+                copies_within: str | None = None) -> DataFrame:
+    """Drop redelivered copies of a stream across micro-batches.
+
+    By default the de-duplication state keeps every id seen, which is exact
+    whatever the delay of a copy. When copies are known to arrive within a
+    bound of event time (``copies_within``, e.g. "2 hours"), the state is
+    kept only that long behind the watermark; rows later than that bound are
+    then dropped as late, so only use it when the bound holds.
+    """
+    if copies_within is None:
+        return stream.dropDuplicates([id_col])
+    return stream.withWatermark(ts_col, copies_within).dropDuplicatesWithinWatermark([id_col])
+
+
 def _lines(spark, source, max_files):
     return stream_input(spark, source, "text_lines", max_files)
 
 
-def _distinct_lines(spark, source, max_files) -> DataFrame:
+def _distinct_lines(spark, source, max_files, copies_within: str | None = None) -> DataFrame:
     """Lines of the stream, copies dropped across micro-batches by line_id."""
-    return _lines(spark, source, max_files).dropDuplicates(["line_id"]) \
+    return drop_copies(_lines(spark, source, max_files), "line_id", "recv_ts", copies_within) \
         .select(*LINE_COLUMNS)
 
 
-def line_ingest(spark: SparkSession, source: str, out: str,
-                max_files: int | None = None) -> DataFrame:
+def line_ingest(spark: SparkSession, source: str, out: str, max_files: int | None = None,
+                copies_within: str | None = None) -> DataFrame:
     """Ingest lines exactly once into ``out/lines``."""
-    write_files(_distinct_lines(spark, source, max_files), f"{out}/lines", f"{out}/_ck")
+    write_files(_distinct_lines(spark, source, max_files, copies_within), f"{out}/lines",
+                f"{out}/_ck")
     return spark.read.parquet(f"{out}/lines").select(*LINE_COLUMNS)
 
 
@@ -191,9 +207,9 @@ def reject_step_counts(spark: SparkSession, source: str, out: str, step_s: int =
 # ---------------------------------------------------------------- metric updates
 
 
-def _points(spark, source, max_files):
-    return stream_input(spark, source, "metric_points", max_files) \
-        .dropDuplicates(["point_id"])
+def _points(spark, source, max_files, copies_within: str | None = None):
+    return drop_copies(stream_input(spark, source, "metric_points", max_files), "point_id",
+                       "point_ts", copies_within)
 
 
 COUNTER = T.StructType([T.StructField("series_id", T.StringType()),
@@ -264,15 +280,15 @@ def live_series(spark: SparkSession, source: str, out: str,
 
 
 def ingest_points(spark: SparkSession, source: str, table: str, checkpoint: str,
-                  max_files: int | None = None) -> DataFrame:
+                  max_files: int | None = None, copies_within: str | None = None) -> DataFrame:
     """Stream metric updates from ``source`` into a table partitioned by UTC date.
 
     Copies are dropped across micro-batches by the streaming de-duplication
-    state (keyed by point_id); the file sink's commit log and the checkpoint
-    make a restarted run continue without lost or repeated rows.
+    state (keyed by point_id, see ``drop_copies``); the file sink's commit log
+    and the checkpoint make a restarted run continue without lost or repeated
+    rows.
     """
-    stream = (stream_input(spark, source, "metric_points", max_files)
-              .dropDuplicates(["point_id"])
+    stream = (_points(spark, source, max_files, copies_within)
               .withColumn("point_date", utc_date(F.col("point_ts"))))
     write_files(stream.select(*POINT_COLUMNS, "point_date"), table, checkpoint,
                 partition_by=("point_date",))
