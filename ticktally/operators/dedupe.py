@@ -10,8 +10,9 @@ copy means keeping, for each repeated id, the copy at the smallest location:
    of each is computed from those rows only and broadcast (its size is bounded
    by the check), and a single scan keeps the rows whose id is not repeated or
    whose location is the kept one — no shuffle of the rows themselves;
-3. beyond the bound, or for frames not read from files, a plain ``distinct``
-   over the rows is used.
+3. beyond the bound, for frames not read from files, and for inputs small
+   enough that one shuffle of the rows is cheap (estimated below 256 MB), a
+   plain ``distinct`` over the rows is used.
 
 The repeated ids are checkpointed (into the shared ``spark.checkpoint.dir``)
 so the size check and the plan share one id aggregation.
@@ -26,23 +27,35 @@ from pyspark.sql import functions as F
 from ticktally.session import shared_dir
 
 MAX_BROADCAST_IDS = 1_000_000
+# Below this estimated input size one shuffle of the rows is cheaper than the
+# extra id aggregation and broadcast.
+SHUFFLE_BELOW_BYTES = 256 << 20
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` (from file sizes for scans)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def distinct_by_id(df: DataFrame, id_col: str, columns,
                    max_broadcast_ids: int = MAX_BROADCAST_IDS,
-                   copies: str | None = None) -> DataFrame:
+                   copies: str | None = None,
+                   shuffle_below_bytes: int = SHUFFLE_BELOW_BYTES) -> DataFrame:
     """One row per ``id_col`` with ``columns`` (which must include ``id_col``).
 
     With ``copies`` set, a column of that name holds how many rows shared the id.
+    Inputs estimated below ``shuffle_below_bytes`` simply shuffle their rows.
     """
     columns = list(columns)
     counted = F.count(F.lit(1)).alias("_copies")
-    try:
-        located = df.select(*columns, F.struct(
-            F.col("_metadata.file_path").alias("f"),
-            F.col("_metadata.row_index").alias("r")).alias("_loc"))
-    except AnalysisException:
-        located = None
+    located = None
+    if estimated_bytes(df.select(*columns)) >= shuffle_below_bytes:
+        try:
+            located = df.select(*columns, F.struct(
+                F.col("_metadata.file_path").alias("f"),
+                F.col("_metadata.row_index").alias("r")).alias("_loc"))
+        except AnalysisException:
+            located = None
     if located is None:
         plain = df.groupBy(*columns).agg(counted)
         return plain.withColumnRenamed("_copies", copies) if copies else plain.drop("_copies")
