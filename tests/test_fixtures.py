@@ -277,3 +277,11 @@ def test_histogram_at_ticks_in_chunks_matches_unchunked(spark):
     parts = M.histogram_at_ticks(points, series, grid, size=50, chunk_ticks=7).collect()
     assert len(whole) == 4 * 310
     assert sorted(whole) == sorted(parts)
+
+
+def test_custom_split_and_weight(spark):
+    df = lines_df(spark, ["a,b,a", "b"])
+    toks = L.tokenize(df, keep=(), split=lambda c: F.split(c, ",")) \
+        .withColumn("w", F.lit(2).cast("long"))
+    assert {r.word: r.total for r in counting.totals(toks, weight="w").collect()} == \
+        {"a": 4, "b": 4}

@@ -9,7 +9,9 @@ columns instead of the text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticktally.functions.text import count_emails, is_email, split_tokens
@@ -33,11 +35,17 @@ def with_at_sign(lines: DataFrame) -> DataFrame:
     return lines.filter(F.instr(F.col("line"), "@") > 0)
 
 
-def tokenize(lines: DataFrame, keep=("recv_ts", "shard")) -> DataFrame:
-    """One row per token: line_id, pos (0-based), the ``keep`` columns, word."""
+def tokenize(lines: DataFrame, keep=("recv_ts", "shard"),
+             split: Callable[[Column], Column] = split_tokens,
+             line: str = "line") -> DataFrame:
+    """One row per token: line_id, pos (0-based), the ``keep`` columns, word.
+
+    ``split`` maps the line column to an array of tokens; any column function
+    fits, a built-in expression or a (pandas) UDF returning array<string>.
+    """
     return lines.select(
         "line_id", *keep,
-        F.posexplode(split_tokens(F.col("line"))).alias("pos", "word"))
+        F.posexplode(split(F.col(line))).alias("pos", "word"))
 
 
 def email_tokens(lines: DataFrame, keep=("shard",)) -> DataFrame:
