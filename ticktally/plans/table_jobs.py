@@ -20,7 +20,7 @@ from ticktally.operators import counting, lines as L
 from ticktally.operators import registry as R
 from ticktally.operators.metrics import quarantine
 from ticktally.operators.tables import MergedTable
-from ticktally.session import run_dir
+from ticktally.session import run_dir, shared_dir
 from ticktally.sources import read_input
 from ticktally.streaming.jobs import (
     POINT_COLUMNS,
@@ -163,9 +163,14 @@ def merge_live_series_by_day(spark: SparkSession, registry: DataFrame, table: Me
     Within a day events apply in (event_ts, event_id) order: a starting or
     relabelling add upserts the row, an ending remove deletes it.
     """
+    shared_dir(spark)
+    # De-duplicated once and kept in the shared checkpoint folder; every day reads it.
     events = R.distinct_events(registry).filter(
-        F.col("kind").isin(*R.SUPPORTED_KINDS) & F.col("action").isin("add", "remove"))
+        F.col("kind").isin(*R.SUPPORTED_KINDS) & F.col("action").isin("add", "remove")) \
+        .checkpoint(eager=True)
     for d in _days(events, "event_ts"):
+        if d.isoformat() in table.merged_batches():
+            continue
         lo, hi = _day_bounds(d)
         day = events.filter((F.col("event_ts") >= F.lit(lo)) & (F.col("event_ts") < F.lit(hi)))
         changes = _day_changes(day)
