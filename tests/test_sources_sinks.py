@@ -29,3 +29,16 @@ def test_write_messages_to_folder(spark, tiny, tmp_path):
     assert len(back) == msgs.count()
     assert all(json.loads(r.value)["type"] in ("counter", "gauge", "meter", "histogram")
                for r in back)
+
+
+def test_text_file_stream(spark, tmp_path):
+    from ticktally.sources.text import stream_text_lines
+    from ticktally.streaming.runner import write_files
+
+    src = tmp_path / "in"
+    src.mkdir()
+    # made-up lines for the test
+    (src / "a.txt").write_text("one two\nthree\n")
+    write_files(stream_text_lines(spark, str(src)), str(tmp_path / "out"), str(tmp_path / "ck"))
+    got = spark.read.parquet(str(tmp_path / "out")).collect()
+    assert sorted(r.line for r in got) == ["one two", "three"]

@@ -46,3 +46,22 @@ def test_merged_table_skips_merged_batches_and_ignores_unlogged_versions(spark,
     assert sorted(fresh.read().collect()) == [("a", 1), ("b", 2)]
     assert fresh.merge("d2", add([("a", 1)]))
     assert sorted(MergedTable(spark, path, schema).read().collect()) == [("a", 2), ("b", 2)]
+
+
+def test_quarantine_tables_split_distinct_points(spark, odd, tmp_path):
+    from ticktally.plans import metric_jobs, registry_jobs
+
+    out = str(tmp_path / "q")
+    table_jobs.write_point_quarantine(spark, odd, out)
+    clean = spark.read.parquet(f"{out}/clean")
+    held = spark.read.parquet(f"{out}/quarantined")
+    reasons = metric_jobs.point_quarantine(spark, odd)
+    assert clean.count() == reasons.filter("reason is null").count()
+    assert held.count() == reasons.filter("reason is not null").count()
+    assert clean.join(held, "point_id").count() == 0
+
+    table_jobs.write_registry_quarantine(spark, odd, str(tmp_path / "r"))
+    held_events = spark.read.parquet(str(tmp_path / "r"))
+    outcomes = registry_jobs.registry_event_outcomes(spark, odd)
+    assert held_events.count() == outcomes.filter(
+        "outcome in ('no_op_remove', 'unsupported_kind', 'unknown_action')").count() > 0

@@ -2,8 +2,10 @@
 
 Files of text are read with ``spark.read.text`` / ``spark.readStream.text``;
 a socket feeder maps to ``readStream.format("socket")``. Lines get the
-columns the jobs expect: line_id (arrival order), recv_ts (receive time:
-processing time, as a live feed stamps it), shard and line.
+columns the jobs expect: recv_ts (receive time: processing time, as a live
+feed stamps it), shard, feeder and line. The batch reader also numbers lines
+(line_id, increasing in file order); a raw stream carries no delivery id, so
+its lines are counted as they come and are not de-duplicated.
 """
 
 from __future__ import annotations
@@ -13,7 +15,8 @@ from pyspark.sql import functions as F
 
 
 def _as_lines(raw: DataFrame, shard: int) -> DataFrame:
-    return raw.select(F.monotonically_increasing_id().alias("line_id"),
+    ids = [] if raw.isStreaming else [F.monotonically_increasing_id().alias("line_id")]
+    return raw.select(*ids,
                       F.current_timestamp().alias("recv_ts"),
                       F.lit(shard).cast("int").alias("shard"),
                       F.lit(None).cast("string").alias("feeder"),

@@ -7,8 +7,6 @@ output exactly-once across stops, restarts and lost executors.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,11 +62,6 @@ def latest_rows(spark: SparkSession, path: str, schema, keys) -> DataFrame:
     return latest.select(*keys, "_r.*").select(*schema.fieldNames())
 
 
-def foreach_batch(stream: DataFrame, checkpoint: str,
-                  handler: Callable[[DataFrame, int], None], output_mode: str = "append"):
-    run_available(stream.writeStream.outputMode(output_mode).foreachBatch(handler), checkpoint)
-
-
 def committed_batches(spark: SparkSession, path: str) -> list[int]:
     """Ids N of the ``batch=N`` folders under ``path`` whose write completed."""
     jvm = spark.sparkContext._jvm
