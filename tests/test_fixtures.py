@@ -285,3 +285,10 @@ def test_custom_split_and_weight(spark):
         .withColumn("w", F.lit(2).cast("long"))
     assert {r.word: r.total for r in counting.totals(toks, weight="w").collect()} == \
         {"a": 4, "b": 4}
+
+
+def test_late_lines_ranges_agree_with_one_range(spark, odd):
+    raw = spark.read.parquet(f"{odd}/text_lines.parquet")
+    one = L.late_lines(raw, chunk_lines=1 << 40).collect()
+    many = L.late_lines(raw, chunk_lines=97).collect()
+    assert one and sorted(one) == sorted(many)
