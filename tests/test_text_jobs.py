@@ -8,7 +8,7 @@ JOBS = ["line_scan", "tokenize", "email_tokens", "email_counts", "validation_sum
         "email_rolling_counts", "late_lines", "tumbling_word_counts",
         "windowed_counts_with_histogram", "max_window_gauge", "keyed_tokens",
         "reject_meter_series", "email_job_reports", "reject_meter_reports",
-        "window_gauge_reports"]
+        "window_gauge_reports", "line_histogram"]
 
 
 @pytest.mark.parametrize("job", JOBS)
