@@ -42,3 +42,16 @@ def test_text_file_stream(spark, tmp_path):
     write_files(stream_text_lines(spark, str(src)), str(tmp_path / "out"), str(tmp_path / "ck"))
     got = spark.read.parquet(str(tmp_path / "out")).collect()
     assert sorted(r.line for r in got) == ["one two", "three"]
+
+
+def test_print_stream_of_word_totals(spark, tiny, tmp_path):
+    from ticktally.operators import lines as L
+    from ticktally.sources import stream_input
+    from ticktally.sources.sinks import print_stream
+
+    toks = L.tokenize(stream_input(spark, tiny, "text_lines").dropDuplicates(["line_id"]),
+                      keep=())
+    totals = toks.groupBy("word").agg(F.count(F.lit(1)).alias("total"))
+    q = print_stream(totals, "word", "total", str(tmp_path / "ck"), available_now=True)
+    q.awaitTermination(120)
+    assert q.exception() is None and q.lastProgress["numInputRows"] > 0
