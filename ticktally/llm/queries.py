@@ -10,6 +10,7 @@ from ticktally.llm.packing import cut_pieces, pack
 from ticktally.llm.sharding import assign_shards, rendezvous_shard
 from ticktally.llm.tokens import decode, encode
 from ticktally.llm.topk import top_products
+from ticktally.llm.toxicity import fit_toxicity, score_toxicity
 
 _SHARDS = 24
 
@@ -50,6 +51,16 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return assign_shards(records, [1.0] * _SHARDS)
 
 
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, by a model that never saw the labels of the held-out third."""
+    documents, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = fit_toxicity(documents, labels.where(~held_out))
+    scored = score_toxicity(documents.select("doc_id", "text"), model)
+    predicted = (F.col("toxicity") >= 0.7).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), predicted)
+
+
 def top_embedding_products(spark: SparkSession, folder: str) -> DataFrame:
     """The 5 rows with the largest integer inner product for every 50th embedding."""
     return top_products(_table(spark, folder, "embeddings"), "vec_id % 50 = 0")

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
+from ticktally.llm.arrow import batch_slices
 from ticktally.llm.bpe import codec, read_vocabulary
 
 
@@ -26,7 +27,7 @@ def encode(docs: DataFrame, vocabulary: str | None = None, text: str = "text", i
     words = read_vocabulary(vocabulary or default_vocabulary())
 
     def run(batches):
-        for batch in batches:
+        for batch in (part for whole in batches for part in batch_slices(whole, text)):
             found, offsets = codec(words).encode(batch[text])
             packed = pa.Array.from_buffers(
                 pa.binary(), batch.num_rows, [None, pa.py_buffer((offsets * 4).astype("int32")), pa.py_buffer(found.astype("<u4"))]
@@ -44,7 +45,7 @@ def decode(tokens: DataFrame, vocabulary: str | None = None, ids: str = "ids", t
     words = read_vocabulary(vocabulary or default_vocabulary())
 
     def run(batches):
-        for batch in batches:
+        for batch in (part for whole in batches for part in batch_slices(whole, ids)):
             texts = codec(words).decode_packed(batch[ids])
             yield _with_column(batch, text, texts)
 

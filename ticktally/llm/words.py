@@ -16,6 +16,7 @@ from ticktally.llm.arrow import offsets_of, string_buffers
 
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _LOWER = np.arange(256, dtype=np.uint8) + 32 * ((np.arange(256) >= 65) & (np.arange(256) <= 90)).astype(np.uint8)
+_LETTER = np.array([x >= 0x80 or chr(x).isalpha() for x in range(256)])
 _BASE = 0x9E3779B97F4A7C15
 _WORD_BITS = (1 << 64) - 1
 
@@ -31,13 +32,16 @@ class Words:
     hashes: np.ndarray
 
 
-def find_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Words of texts without nulls; ``lower`` first turns A-Z into a-z."""
+def find_words(texts: pa.Array, lower: bool = False, letters_only: bool = False) -> Words:
+    """Words of texts without nulls.
+
+    ``lower`` first turns A-Z into a-z; ``letters_only`` also ends words at ASCII digits and marks.
+    """
     data, offsets = string_buffers(texts)
     if lower:
         data = _LOWER[data]
     inside = np.zeros(len(data) + 2, bool)
-    np.logical_not(_SPACE[data], out=inside[1:-1])
+    inside[1:-1] = _LETTER[data] if letters_only else ~_SPACE[data]
     first = np.zeros(len(data) + 1, bool)
     first[offsets] = True
     starts = np.flatnonzero(inside[1:-1] & (~inside[:-2] | first[:-1]))
