@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticktally.llm.near_duplicates import near_duplicates
 from ticktally.llm.neighbours import nearest_neighbours
 from ticktally.llm.packing import cut_pieces, pack
 from ticktally.llm.sharding import assign_shards, rendezvous_shard
@@ -61,6 +62,12 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), predicted)
 
 
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Classes of documents that share 85 % of their three-word shingles; the first of each is kept."""
+    found = near_duplicates(_table(spark, folder, "documents"), words=3, similarity=0.85)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
 def top_embedding_products(spark: SparkSession, folder: str) -> DataFrame:
     """The 5 rows with the largest integer inner product for every 50th embedding."""
     return top_products(_table(spark, folder, "embeddings"), "vec_id % 50 = 0")
