@@ -26,8 +26,8 @@ from ticktally.llm.words import find_words, mix, sequence_hashes
 _TREES = 8
 #: Hash functions by which a large node branches; a pair of 0.8 misses all of them once in 125.
 _BRANCHES = 3
-_LEVELS = 3
-_NODE_ROWS = 128
+_LEVELS = 2
+_NODE_ROWS = 256
 _CLUSTER_ROWS = 512
 _SKETCH = 64
 #: Share of equal sketch values from which two sets may be linked: over five standard deviations

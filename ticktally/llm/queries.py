@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticktally.llm.language_model import fit_language_model, score_documents
 from ticktally.llm.near_duplicates import near_duplicates
 from ticktally.llm.neighbours import nearest_neighbours
 from ticktally.llm.packing import cut_pieces, pack
 from ticktally.llm.sharding import assign_shards, rendezvous_shard
+from ticktally.llm.storage import new_folder
+from ticktally.llm.substrings import remove_repeats
 from ticktally.llm.tokens import decode, encode
 from ticktally.llm.topk import top_products
 from ticktally.llm.toxicity import fit_toxicity, score_toxicity
+from ticktally.llm.warc import mark_revisits, read_archives, write_archives
 
 _SHARDS = 24
 
@@ -20,6 +24,12 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written into ZIP-packed web archives and read back: what each record holds."""
+    paths = write_archives(mark_revisits(_table(spark, folder, "pages")), new_folder(spark, "archives"))
+    return read_archives(spark, paths).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 1024 tokens: where each piece lies."""
     return pack(cut_pieces(_table(spark, folder, "documents")))
@@ -52,6 +62,20 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return assign_shards(records, [1.0] * _SHARDS)
 
 
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under a model of all of them."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    return score_documents(documents, fit_language_model(documents)).drop("text")
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that every document loses with repeated runs of 35 words, and a digest of those it keeps."""
+    cut = remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    removed = F.col("n_removed").cast("long").alias("n_removed")
+    return cut.select("doc_id", F.col("n_words").cast("long").alias("n_words"), removed, F.sha2(words, 256).alias("kept_sha256"))
+
+
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, by a model that never saw the labels of the held-out third."""
     documents, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")

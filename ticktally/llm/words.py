@@ -75,14 +75,26 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
+    """Hash of every ``length`` values in a row, put together from runs of doubling length."""
+    out, done, power, size = None, 0, hashes, 1
+    number = max(len(hashes) - length + 1, 0)
+    while True:
+        if length & size:
+            part = power[done : done + number]
+            out = part if out is None else mix(out * np.uint64(_BASE) + part)
+            done += size
+        if 2 * size > length:
+            return out
+        power = mix(power[:-size] * np.uint64(_BASE) + power[size:])
+        size *= 2
+
+
 def sequence_hashes(hashes: np.ndarray, rows: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every run of ``length`` words inside one text, and where each text's runs start."""
-    n = len(hashes) - length + 1
     counts = np.maximum(np.diff(rows) - length + 1, 0)
-    if n <= 0:
+    if len(hashes) < length:
         return np.zeros(0, np.uint64), offsets_of(counts)
-    out = np.zeros(n, np.uint64)
-    for k in range(length):
-        out = mix(out + hashes[k : k + n]) if length <= 8 else out * np.uint64(_BASE) + hashes[k : k + n]
-    last = np.repeat(rows[1:], np.diff(rows))[:n]
-    return mix(out)[np.arange(n) + length <= last], offsets_of(counts)
+    out = run_hashes(hashes, length)
+    end = np.repeat(rows[1:], np.diff(rows))[: len(out)]
+    return out[np.arange(len(out)) + length <= end], offsets_of(counts)
