@@ -28,6 +28,8 @@ _TREES = 8
 _BRANCHES = 3
 _LEVELS = 2
 _NODE_ROWS = 256
+#: Rows of a block of sketches; larger blocks repeat fewer rows.
+_BLOCK_ROWS = 1024
 _CLUSTER_ROWS = 512
 _SKETCH = 64
 #: Share of equal sketch values from which two sets may be linked: over five standard deviations
@@ -133,7 +135,7 @@ def _candidates(classes: DataFrame, similarity: float) -> DataFrame:
         nodes = large.drop("size").withColumn("step", step)
         nodes = nodes.withColumn("used", (F.col("tree") + _TREES * (level * _BRANCHES + F.col("step"))) % _SKETCH)
         nodes = nodes.withColumn("node", F.xxhash64("node", "used", _value(F.col("used")))).drop("step")
-    units = _in_blocks(leaves.select("node", "class", "n_shingles", "sketch", "size"), "node", _NODE_ROWS)
+    units = _in_blocks(leaves.select("node", "class", "n_shingles", "sketch", "size"), "node", _BLOCK_ROWS)
     least = similarity - _MARGIN
     return units.repartition("node", "left", "right").sortWithinPartitions("node", "left", "right").mapInArrow(
         lambda batches: _similar_sketches(batches, least, similarity), "a long, b long"
