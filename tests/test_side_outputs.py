@@ -78,7 +78,7 @@ def test_closed_windows_drop_rows_behind_the_watermark(spark, tmp_path):
 
 
 def test_reject_meter_stream_matches_batch_on_closed_steps(spark, tiny, tmp_path):
-    steps = SJ.reject_step_counts(spark, tiny, str(tmp_path / "out"), delay="1 day")
+    steps = SJ.reject_step_counts(spark, tiny, str(tmp_path / "out"))
     from ticktally.operators.metrics import meter_steps
 
     last = steps.agg(F.max("step_start")).first()[0]

@@ -47,6 +47,7 @@ CASES = {
     "word_totals": (SJ.word_totals, text_jobs.word_totals),
     "validation_summary": (SJ.validation_summary, text_jobs.validation_summary),
     "rolling_word_counts": (SJ.rolling_word_counts, text_jobs.rolling_word_counts),
+    "rolling_email_counts": (SJ.rolling_email_counts, text_jobs.email_rolling_counts),
     "window_counts_update": (SJ.window_counts_update, text_jobs.tumbling_word_counts),
 }
 

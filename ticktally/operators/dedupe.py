@@ -1,82 +1,23 @@
-"""Removing redelivered copies without shuffling the rows.
+"""Removing redelivered copies.
 
-Copies share their id and every other column, and they are rare. Every row
-read from a file has a stable location (file path, row index), so keeping one
-copy means keeping, for each repeated id, the copy at the smallest location:
-
-1. an id-only aggregation (ids combined map-side, eight bytes a row) finds the
-   ids delivered more than once;
-2. if there are at most ``max_broadcast_ids`` of them, the smallest location
-   of each is computed from those rows only and broadcast (its size is bounded
-   by the check), and a single scan keeps the rows whose id is not repeated or
-   whose location is the kept one — no shuffle of the rows themselves;
-3. beyond the bound, for frames not read from files, and for inputs small
-   enough that one shuffle of the rows is cheap (estimated below 256 MB), a
-   plain ``distinct`` over the rows is used.
-
-The repeated ids are checkpointed (into the shared ``spark.checkpoint.dir``)
-so the size check and the plan share one id aggregation.
+Copies share their id and every other column, so one row per id is one row per distinct value of the
+columns a job needs. The grouping combines copies before the shuffle and moves only those columns.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticktally.session import shared_dir
-
-MAX_BROADCAST_IDS = 1_000_000
-# Below this estimated input size one shuffle of the rows is cheaper than the
-# extra id aggregation and broadcast.
-SHUFFLE_BELOW_BYTES = 256 << 20
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of ``df`` (from file sizes for scans)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
 
-def distinct_by_id(df: DataFrame, id_col: str, columns,
-                   max_broadcast_ids: int = MAX_BROADCAST_IDS,
-                   copies: str | None = None,
-                   shuffle_below_bytes: int = SHUFFLE_BELOW_BYTES) -> DataFrame:
+def distinct_by_id(df: DataFrame, id_col: str, columns, copies: str | None = None) -> DataFrame:
     """One row per ``id_col`` with ``columns`` (which must include ``id_col``).
 
     With ``copies`` set, a column of that name holds how many rows shared the id.
-    Inputs estimated below ``shuffle_below_bytes`` simply shuffle their rows.
     """
     columns = list(columns)
-    counted = F.count(F.lit(1)).alias("_copies")
-    located = None
-    if estimated_bytes(df.select(*columns)) >= shuffle_below_bytes:
-        try:
-            located = df.select(*columns, F.struct(
-                F.col("_metadata.file_path").alias("f"),
-                F.col("_metadata.row_index").alias("r")).alias("_loc"))
-        except AnalysisException:
-            located = None
-    if located is None:
-        plain = df.groupBy(*columns).agg(counted)
-        return plain.withColumnRenamed("_copies", copies) if copies else plain.drop("_copies")
-    # The repeated ids are computed once and kept in the shared checkpoint
-    # folder: the size check and the plan below both read them from there.
-    shared_dir(df.sparkSession)
-    repeated = (df.groupBy(id_col).agg(counted).filter(F.col("_copies") > 1)
-                .checkpoint(eager=True))
-    n = repeated.count()
-    if n > max_broadcast_ids:
-        plain = df.groupBy(*columns).agg(counted)
-        return plain.withColumnRenamed("_copies", copies) if copies else plain.drop("_copies")
-    if n == 0:
-        out = df.select(*columns)
-        return out.withColumn(copies, F.lit(1).cast("long")) if copies else out
-    keep = (located.select(id_col, "_loc")
-            .join(F.broadcast(repeated.select(id_col)), id_col, "left_semi")
-            .groupBy(id_col).agg(F.min("_loc").alias("_keep"))
-            .join(repeated, id_col))
-    out = (located.join(F.broadcast(keep), id_col, "left")
-           .filter(F.col("_keep").isNull() | (F.col("_loc") == F.col("_keep"))))
-    if copies:
-        return out.select(*columns, F.coalesce("_copies", F.lit(1)).cast("long").alias(copies))
-    return out.select(*columns)
+    if id_col not in columns:
+        raise ValueError(f"the columns must include {id_col}")
+    if copies is None:
+        return df.select(*columns).distinct()
+    return df.groupBy(*columns).agg(F.count(F.lit(1)).alias(copies))

@@ -1,8 +1,7 @@
 """Line stream operators: de-duplication, tokenizing, validation, lateness.
 
 Redelivered rows repeat every column of the original, so "one row per
-line_id" is a ``distinct`` over the projected columns, applied only to the
-rows whose id repeats. Where only per-line counts are needed, the counts are
+line_id" is a ``distinct`` over the projected columns. Where only per-line counts are needed, the counts are
 computed before de-duplication so any shuffle carries a few fixed-width
 columns instead of the text.
 """
@@ -21,11 +20,7 @@ LINE_COLUMNS = ("line_id", "recv_ts", "shard", "line")
 
 
 def distinct_lines(lines: DataFrame, columns=LINE_COLUMNS) -> DataFrame:
-    """One row per line_id, keeping ``columns`` (which must include line_id).
-
-    Only lines whose id was delivered more than once are shuffled
-    (see ``distinct_by_id``).
-    """
+    """One row per line_id, keeping ``columns`` (which must include line_id)."""
     return distinct_by_id(lines, "line_id", columns)
 
 
@@ -40,11 +35,14 @@ def tokenize(lines: DataFrame, keep=("recv_ts", "shard"),
              line: str = "line") -> DataFrame:
     """One row per token: line_id, pos (0-based), the ``keep`` columns, word.
 
+    Lines of a plain feed have no line_id; their tokens then have none either.
+
     ``split`` maps the line column to an array of tokens; any column function
     fits, a built-in expression or a (pandas) UDF returning array<string>.
     """
+    ids = ["line_id"] if "line_id" in lines.columns else []
     return lines.select(
-        "line_id", *keep,
+        *ids, *keep,
         F.posexplode(split(F.col(line))).alias("pos", "word"))
 
 
@@ -99,19 +97,24 @@ def late_lines(lines: DataFrame, delay_s: float = 10.0,
     """Lines whose recv_ts is more than ``delay_s`` behind the newest earlier line.
 
     The running maximum over arrival order is split into line_id ranges of
-    ``chunk_lines``: a prefix maximum over per-range maxima (one row per range)
-    plus a running maximum inside each range, so no task sees the whole stream.
+    ``chunk_lines``, and these into blocks of as many ranges. The maximum of all
+    earlier blocks, of the earlier ranges in the block and of the earlier lines
+    in the range give the newest line before, so no task sees the whole stream.
     """
     from ticktally.operators.counting import line_range
 
     ids = distinct_by_id(lines, "line_id", ("line_id", "recv_ts")) \
         .withColumn("_chunk", line_range("line_id", chunk_lines))
-    chunk_max = ids.groupBy("_chunk").agg(F.max("recv_ts").alias("_cmax"))
-    prefix = chunk_max.withColumn(
-        "_before_chunk",
-        F.max("_cmax").over(Window.orderBy("_chunk")
-                            .rowsBetween(Window.unboundedPreceding, -1))
-    ).select("_chunk", "_before_chunk")
+    chunk_max = ids.groupBy("_chunk").agg(F.max("recv_ts").alias("_cmax")) \
+        .withColumn("_block", line_range("_chunk", chunk_lines))
+    earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = chunk_max.groupBy("_block").agg(F.max("_cmax").alias("_bmax")) \
+        .select("_block", F.max("_bmax").over(earlier).alias("_before_block"))
+    in_block = Window.partitionBy("_block").orderBy("_chunk") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    prefix = chunk_max.withColumn("_in_block", F.max("_cmax").over(in_block)) \
+        .join(blocks, "_block") \
+        .select("_chunk", F.greatest("_in_block", "_before_block").alias("_before_chunk"))
     inner = Window.partitionBy("_chunk").orderBy("line_id") \
         .rowsBetween(Window.unboundedPreceding, -1)
     newest = F.greatest(F.col("_before_chunk"), F.max("recv_ts").over(inner))

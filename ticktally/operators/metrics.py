@@ -2,7 +2,7 @@
 
 Each metric update is a row (series_id, point_id, point_ts, value, reading).
 Redelivered copies share point_id and every other column, so de-duplication
-is a ``distinct`` on the projected columns of the rows whose id repeats. Per-series results aggregate the
+is a ``distinct`` on the projected columns. Per-series results aggregate the
 updates first and only then meet the registry, so a hot series never skews a
 join. Results at report ticks bucket each update by the first tick that sees
 it, aggregate per (series, tick) and then run over the (series x ticks) grid,
@@ -27,8 +27,7 @@ RESERVOIR_SIZE = 500
 
 
 def distinct_points(points: DataFrame, columns=POINT_COLUMNS) -> DataFrame:
-    """One row per point_id with ``columns`` (which must include point_id);
-    only updates whose id repeats are shuffled (see ``distinct_by_id``)."""
+    """One row per point_id with ``columns`` (which must include point_id)."""
     return distinct_by_id(points, "point_id", columns)
 
 
@@ -278,14 +277,16 @@ def window_summaries(values: np.ndarray, ends: np.ndarray, size: int) -> dict:
     All windows are laid out as rows of one (len(ends), size) array, padded
     with NaN (which sorts last), so sorting and summarizing is vectorized.
     """
-    x = values.astype(np.float64)
     idx = ends[:, None] - size + np.arange(size)[None, :]
-    win = np.where(idx >= 0, x[np.clip(idx, 0, None)], np.nan)
+    whole = values.astype(np.int64)[np.clip(idx, 0, None)]
+    win = np.where(idx >= 0, whole.astype(np.float64), np.nan)
     win.sort(axis=1)
     n = np.minimum(ends, size)
     rows = np.arange(len(ends))
-    out = {"count": n.astype(np.int64), "min": win[:, 0].astype(np.int64)}
-    out["max"] = win[rows, n - 1].astype(np.int64)
+    # doubles hold whole numbers exactly up to 2^53 only
+    limits = np.iinfo(np.int64)
+    out = {"count": n.astype(np.int64), "min": np.where(idx >= 0, whole, limits.max).min(axis=1),
+           "max": np.where(idx >= 0, whole, limits.min).max(axis=1)}
     out["mean"] = np.nansum(win, axis=1) / n
     dev = win - out["mean"][:, None]
     ss = np.nansum(dev * dev, axis=1)
@@ -298,14 +299,11 @@ def window_summaries(values: np.ndarray, ends: np.ndarray, size: int) -> dict:
     return out
 
 
-def _reservoirs_at_ticks(first: int, last: int, size: int, chunk_ticks: int | None = None):
+def _reservoirs_at_ticks(first: int, last: int, size: int, chunk_ticks: int):
     all_ticks = np.arange(first, last + 1, dtype=np.int64)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        ticks = all_ticks
-        if chunk_ticks:
-            c = int(pdf["_chunk"].iloc[0])
-            ticks = all_ticks[(all_ticks // chunk_ticks) == c]
+        ticks = all_ticks[(all_ticks // chunk_ticks) == int(pdf["_chunk"].iloc[0])]
         pdf = pdf.sort_values(["point_ts", "point_id"], kind="stable")
         ends = np.searchsorted(pdf["_k"].to_numpy(), ticks, side="right")
         keep = ends > 0
@@ -365,22 +363,17 @@ def histogram_at_ticks(samples: DataFrame, series: DataFrame, grid: TickGrid,
     among the ``size`` latest of its own tick bucket. So each (series, bucket)
     keeps its ``size`` latest samples (a partial WindowGroupLimit trims them
     before the shuffle) and a series is left with at most size x ticks rows,
-    whatever its volume. Those groups are then walked tick by tick with
-    numpy; beyond ``chunk_ticks`` ticks they are split by tick chunk (see
+    whatever its volume, before it meets the list of series. Those groups are
+    then walked tick by tick with numpy, ``chunk_ticks`` ticks at a time (see
     ``_chunked_reservoirs``), so no group exceeds size x (chunk_ticks + 1).
     """
     kept = (samples.select("point_id", "series_id", "point_ts", "value")
-            .join(series, "series_id", "left_semi")
             .withColumn("_k", grid.visible_from(F.col("point_ts")))
             .filter(F.col("_k") <= grid.last))
     w = Window.partitionBy("series_id", "_k").orderBy(F.desc("point_ts"), F.desc("point_id"))
     kept = kept.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= size) \
-        .drop("_r")
-    if grid.last - grid.first + 1 <= chunk_ticks:
-        stats = kept.groupBy("series_id").applyInPandas(
-            _reservoirs_at_ticks(grid.first, grid.last, size), HIST_TICK_SCHEMA)
-    else:
-        stats = _chunked_reservoirs(kept, grid, size, chunk_ticks)
+        .drop("_r").join(series, "series_id", "left_semi")
+    stats = _chunked_reservoirs(kept, grid, size, chunk_ticks)
     frame = series.select("series_id", F.explode(grid.indexes()).alias("_k"))
     out = frame.join(stats, ["series_id", "_k"], "left")
     return out.select("series_id", "_k",

@@ -56,10 +56,15 @@ def stream_window_counts_closed(spark: SparkSession, folder: str) -> DataFrame:
     return SJ.window_counts_closed(spark, folder, run_dir(spark, "stream_window_counts_closed"))
 
 
+def stream_email_rolling_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running total per valid address at every valid token, with a reject counter alongside."""
+    return SJ.rolling_email_counts(spark, folder, run_dir(spark, "stream_email_rolling_counts"))
+
+
 def stream_reject_meter(spark: SparkSession, folder: str, span_s: int = 10,
                         step_s: int = 5) -> DataFrame:
-    """Reject meter at each closed step: the stream reduces marks to closed
-    step sums; count and trailing rate are read off those sums."""
+    """Reject meter at each step up to the newest line: the stream keeps step sums, to which
+    late lines still add; count and trailing rate are read off those sums."""
     steps = SJ.reject_step_counts(spark, folder, run_dir(spark, "stream_reject_meter"), step_s)
     last_closed = steps.agg(F.max("step_start")).first()[0]
     meter = meter_steps(steps.select(F.col("step_start").alias("ts"),

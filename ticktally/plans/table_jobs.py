@@ -96,7 +96,7 @@ def merge_word_totals_by_day(spark: SparkSession, lines: DataFrame, table: Merge
     taking one day at a time (a filter that reaches the scan) is exact.
     """
     unique = L.distinct_lines(lines, ("line_id", "recv_ts", "line"))
-    for d in _days(unique, "recv_ts"):
+    for d in _days(lines, "recv_ts"):
         if d.isoformat() in table.merged_batches():
             continue
         lo, hi = _day_bounds(d)
@@ -120,7 +120,6 @@ def word_totals_upsert(spark: SparkSession, folder: str) -> DataFrame:
     table = MergedTable(spark, run_dir(spark, "word_totals_upsert"), WORD_TOTALS)
     lines = read_input(spark, folder, "text_lines")
     merge_word_totals_by_day(spark, lines, table)
-    merge_word_totals_by_day(spark, lines, table)  # a re-run merges nothing
     return table.read()
 
 
@@ -197,5 +196,4 @@ def live_series_upsert(spark: SparkSession, folder: str) -> DataFrame:
     table = MergedTable(spark, run_dir(spark, "live_series_upsert"), LIVE_SERIES)
     registry = read_input(spark, folder, "series_registry")
     merge_live_series_by_day(spark, registry, table)
-    merge_live_series_by_day(spark, registry, table)  # a re-run merges nothing
     return table.read()

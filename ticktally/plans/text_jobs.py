@@ -3,9 +3,10 @@ word counts, windows and the text jobs' own metrics."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ticktally.functions.time import REPORT_END, REPORT_START, TickGrid
@@ -94,6 +95,25 @@ def tumbling_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     return _window_totals(spark, folder)
 
 
+def custom_rule_windows(spark: SparkSession, folder: str,
+                        rule: Callable[[Column], Column] = lambda word: word != "",
+                        aggregate: Column | None = None,
+                        counter: Observation | None = None) -> DataFrame:
+    """One aggregate per word and 10-second window over the tokens that pass a rule.
+
+    ``rule`` maps the word to a condition and ``aggregate`` works on the columns
+    of ``tokenize``; by default it counts the distinct lines that hold the word.
+    A ``counter`` receives ``rejected``, the tokens that failed, once the result
+    is computed.
+    """
+    toks = tokenize(spark, folder).withColumn("_passes", F.coalesce(rule(F.col("word")), F.lit(False)))
+    if counter is not None:
+        toks = toks.observe(counter, F.count_if(~F.col("_passes")).alias("rejected"))
+    if aggregate is None:
+        aggregate = F.count_distinct("line_id")
+    return counting.tumbling_aggregates(toks.filter("_passes").drop("_passes"), aggregate, WINDOW_S)
+
+
 def max_window_gauge(spark: SparkSession, folder: str) -> DataFrame:
     """Largest per-word window total per window and the largest so far."""
     return counting.window_max_gauge(_window_totals(spark, folder))

@@ -20,18 +20,21 @@ def _as_lines(raw: DataFrame, shard: int) -> DataFrame:
                       F.current_timestamp().alias("recv_ts"),
                       F.lit(shard).cast("int").alias("shard"),
                       F.lit(None).cast("string").alias("feeder"),
-                      F.col("value").alias("line"))
+                      F.regexp_replace("value", "\\r\\z", "").alias("line"))
 
 
 def read_text_lines(spark: SparkSession, path: str, shard: int = 0) -> DataFrame:
     """Lines of text files, ids increasing in file order within each file split."""
-    return _as_lines(spark.read.text(path), shard)
+    return _as_lines(spark.read.text(path, lineSep="\n"), shard)
 
 
 def stream_text_lines(spark: SparkSession, folder: str, shard: int = 0,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Lines of text files arriving in ``folder``, as a stream."""
-    reader = spark.readStream
+    """Lines of text files arriving in ``folder``, as a stream.
+
+    A line ends at a line feed only; one carriage return right before it is dropped.
+    """
+    reader = spark.readStream.option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return _as_lines(reader.text(folder), shard)

@@ -9,6 +9,8 @@ newest row per key.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -119,42 +121,97 @@ def validation_summary(spark: SparkSession, source: str, out: str,
     return latest_rows(spark, f"{out}/changes", SUMMARY, ["shard"])
 
 
-def rolling_word_counts(spark: SparkSession, source: str, out: str,
-                        max_files: int | None = None, chunk_lines: int = 1 << 16) -> DataFrame:
-    """One (word, running total) row per token, in arrival order across batches.
-
-    Each micro-batch is numbered like the batch job (per word and line-id
-    range, so a frequent word is spread over many tasks) and shifted by the
-    word totals stored after the previous committed batch; the batch then
-    stores its rows and the new totals under ``batch=N`` folders. A replayed
-    batch reads the same earlier totals and overwrites its own folders, so
-    the output stays exactly-once.
+def rolling_counts(spark: SparkSession, source: str, out: str,
+                   tokens: Callable[[DataFrame], DataFrame], key: str,
+                   rejected: Callable[[DataFrame], DataFrame] | None = None,
+                   max_files: int | None = None, chunk_lines: int = 1 << 16) -> DataFrame:
+    """One (key, running total) row per token, in arrival order across batches.
+
+    ``tokens`` turns lines into rows with line_id, pos and ``key``. Each
+    micro-batch is numbered like the batch job (per key and line-id range, so a
+    frequent one is spread over many tasks) and shifted by the totals stored
+    after the previous committed batch; the batch then stores its rows and the
+    new totals under ``batch=N`` folders. A replayed batch reads the same earlier
+    totals and overwrites its own folders, so the output stays exactly-once.
+
+    ``rejected`` turns lines into one row with a column of that name; each batch
+    stores its own under ``out/rejected``.
     """
     from ticktally.operators.counting import running_count, totals
     from ticktally.streaming.runner import committed_batches
 
-    toks = L.tokenize(_distinct_lines(spark, source, max_files), keep=()) \
-        .select("line_id", "pos", "word")
+    lines = _distinct_lines(spark, source, max_files)
     totals_dir = f"{out}/_totals"
+    counts = T.StructType([T.StructField(key, T.StringType()),
+                           T.StructField("total", T.LongType())])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         earlier = [b for b in committed_batches(spark, totals_dir) if b < batch_id]
-        base = (spark.read.schema(WORD_TOTALS).parquet(f"{totals_dir}/batch={earlier[-1]}")
-                if earlier else spark.createDataFrame([], WORD_TOTALS))
-        numbered = running_count(batch, chunk_lines=chunk_lines)
-        rows = numbered.join(base.withColumnRenamed("total", "_before"), "word", "left") \
-            .select("line_id", "pos", "word",
+        base = (spark.read.schema(counts).parquet(f"{totals_dir}/batch={earlier[-1]}")
+                if earlier else spark.createDataFrame([], counts))
+        toks = tokens(batch).select("line_id", "pos", key)
+        numbered = running_count(toks, key=key, chunk_lines=chunk_lines)
+        rows = numbered.join(base.withColumnRenamed("total", "_before"), key, "left") \
+            .select("line_id", "pos", key,
                     (F.col("running_total") + F.coalesce("_before", F.lit(0)))
                     .alias("running_total"))
         rows.write.mode("overwrite").parquet(f"{out}/rows/batch={batch_id}")
-        new = base.join(totals(batch, out="_n"), "word", "full_outer").select(
-            "word", (F.coalesce("total", F.lit(0)) + F.coalesce("_n", F.lit(0))).alias("total"))
+        if rejected is not None:
+            rejected(batch).write.mode("overwrite").parquet(f"{out}/rejected/batch={batch_id}")
+        new = base.join(totals(toks, key=key, out="_n"), key, "full_outer").select(
+            key, (F.coalesce("total", F.lit(0)) + F.coalesce("_n", F.lit(0))).alias("total"))
         new.write.mode("overwrite").parquet(f"{totals_dir}/batch={batch_id}")
+        batch.unpersist()
 
-    run_available(toks.writeStream.foreachBatch(handle), f"{out}/_ck")
+    run_available(lines.writeStream.foreachBatch(handle), f"{out}/_ck")
     return spark.read.parquet(f"{out}/rows").drop("batch")
 
 
+def rolling_word_counts(spark: SparkSession, source: str, out: str,
+                        max_files: int | None = None, chunk_lines: int = 1 << 16) -> DataFrame:
+    """Running total per word at every token."""
+    return rolling_counts(spark, source, out, lambda lines: L.tokenize(lines, keep=()), "word",
+                          max_files=max_files, chunk_lines=chunk_lines)
+
+
+def rolling_email_counts(spark: SparkSession, source: str, out: str,
+                         max_files: int | None = None, chunk_lines: int = 1 << 16) -> DataFrame:
+    """Running total per valid address at every valid token; see ``rejected_tokens``."""
+    def rejected(lines: DataFrame) -> DataFrame:
+        return L.line_validation(lines, deduplicate=False) \
+            .agg(F.coalesce(F.sum("rejected"), F.lit(0)).alias("rejected"))
+
+    return rolling_counts(spark, source, out,
+                          lambda lines: L.email_tokens(L.with_at_sign(lines), keep=()), "address",
+                          rejected, max_files, chunk_lines)
+
+
+def rejected_tokens(spark: SparkSession, out: str) -> int:
+    """The cumulative reject counter of ``rolling_email_counts`` after its last batch."""
+    return spark.read.parquet(f"{out}/rejected").agg(F.sum("rejected")).first()[0]
+
+
+FEED = T.StructType([*WORD_TOTALS, T.StructField("valid", T.BooleanType())])
+
+
+def feed_counts(spark: SparkSession, feed: DataFrame, out: str,
+                trigger: dict | None = None) -> DataFrame:
+    """Totals of all tokens of a live text feed, and whether each is an e-mail address.
+
+    ``feed`` is any stream with a column ``line``, such as ``stream_text_lines``
+    or ``stream_socket_lines``; it needs no ids, and equal lines all count. Every
+    micro-batch emits the totals it changed. The rejected tokens so far are the
+    totals of the rows that are not valid. By default the job ends when it has
+    read what is there; ``trigger`` takes the arguments of Spark's stream trigger
+    instead.
+    """
+    agg = L.tokenize(feed, keep=()).groupBy("word").agg(F.count(F.lit(1)).alias("total"))
+    rows = agg.withColumn("valid", is_email(F.col("word")))
+    write_changelog(rows, f"{out}/changes", f"{out}/_ck", trigger=trigger)
+    return latest_rows(spark, f"{out}/changes", FEED, ["word"])
+
+
 WINDOWS = T.StructType([T.StructField("window_start", T.TimestampType()),
                         T.StructField("word", T.StringType()),
                         T.StructField("window_end", T.TimestampType()),
@@ -191,17 +248,18 @@ def window_counts_closed(spark: SparkSession, source: str, out: str, seconds: in
     return spark.read.parquet(f"{out}/windows")
 
 
+STEPS = T.StructType([T.StructField("step_start", T.TimestampType()),
+                      T.StructField("marks", T.LongType())])
+
+
 def reject_step_counts(spark: SparkSession, source: str, out: str, step_s: int = 5,
-                       delay: str = "10 seconds", max_files: int | None = None) -> DataFrame:
-    """Rejected tokens per closed step of ``step_s``, appended as steps close."""
-    lines = (_lines(spark, source, max_files).withWatermark("recv_ts", delay)
-             .dropDuplicatesWithinWatermark(["line_id"]))
-    per_line = L.line_validation(lines.select(*LINE_COLUMNS), deduplicate=False)
-    agg = per_line.groupBy(F.window("recv_ts", f"{step_s} seconds").alias("w")) \
-        .agg(F.sum("rejected").alias("marks")) \
-        .select(F.col("w.start").alias("step_start"), "marks")
-    write_files(agg, f"{out}/steps", f"{out}/_ck")
-    return spark.read.parquet(f"{out}/steps")
+                       max_files: int | None = None) -> DataFrame:
+    """Rejected tokens per step of ``step_s``; late lines still add to their step."""
+    per_line = L.line_validation(_distinct_lines(spark, source, max_files), deduplicate=False)
+    agg = per_line.groupBy(floor_to(F.col("recv_ts"), step_s).alias("step_start")) \
+        .agg(F.sum("rejected").alias("marks"))
+    write_changelog(agg, f"{out}/changes", f"{out}/_ck")
+    return latest_rows(spark, f"{out}/changes", STEPS, ["step_start"])
 
 
 # ---------------------------------------------------------------- metric updates

@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def run_available(writer, checkpoint: str, timeout_s: float | None = None):
-    """Start ``writer`` with ``trigger(availableNow=True)`` and wait for it."""
-    q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def run_available(writer, checkpoint: str, timeout_s: float | None = None,
+                  trigger: dict | None = None):
+    """Start ``writer`` and wait for it; by default it ends after what is available."""
+    q = writer.option("checkpointLocation", checkpoint) \
+        .trigger(**(trigger or {"availableNow": True})).start()
     q.awaitTermination(timeout_s)
     if q.isActive:
         q.stop()
@@ -32,7 +34,7 @@ def write_files(stream: DataFrame, path: str, checkpoint: str, partition_by=(),
 
 
 def write_changelog(stream: DataFrame, path: str, checkpoint: str,
-                    output_mode: str = "update") -> None:
+                    output_mode: str = "update", trigger: dict | None = None) -> None:
     """Write every micro-batch's emitted rows under ``batch_id=N``.
 
     A replayed batch overwrites its own folder, so the changelog stays
@@ -43,7 +45,7 @@ def write_changelog(stream: DataFrame, path: str, checkpoint: str,
             .parquet(f"{path}/batch_id={batch_id:010d}")
 
     run_available(stream.writeStream.outputMode(output_mode).foreachBatch(write_batch),
-                  checkpoint)
+                  checkpoint, trigger=trigger)
 
 
 def read_changelog(spark: SparkSession, path: str, schema) -> DataFrame:
