@@ -24,8 +24,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     Null and empty texts stay. Without documents or labels of both kinds nothing is left out.
     """
     model = fit_toxicity(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    scored = score_toxicity(docs.select("doc_id", "text"), model).where(F.col("toxicity") >= _TOXIC)
-    return docs.join(scored.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    return score_toxicity(docs, model).where(F.col("toxicity") < _TOXIC).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

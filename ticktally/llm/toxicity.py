@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
-from ticktally.llm.arrow import SLICE_BYTES, batch_slices, offsets_of
+from ticktally.llm.arrow import batch_slices, offsets_of
 from ticktally.llm.storage import cut_lineage
 from ticktally.llm.words import Words, find_words, mix
 
@@ -158,7 +158,7 @@ def _sorted_table(rows: DataFrame, key: str) -> tuple[np.ndarray, np.ndarray]:
 
 def _count_words(batches):
     """Toxic and clean documents that hold each word; the row without a word counts all documents."""
-    for batch in (part for whole in batches for part in batch_slices(whole, "text", 4 * SLICE_BYTES)):
+    for batch in (part for whole in batches for part in batch_slices(whole, "text")):
         words, toxic = _words(batch["text"]), batch["toxic"].to_numpy(zero_copy_only=False)
         row = np.repeat(np.arange(batch.num_rows), np.diff(words.rows))
         order = np.lexsort((row, words.hashes))

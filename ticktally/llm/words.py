@@ -7,7 +7,7 @@ carriage return. Other white space, such as the no-break space, belongs to words
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -59,7 +59,7 @@ def _hashes(data: np.ndarray, inside: np.ndarray, starts: np.ndarray) -> np.ndar
     return mix(np.add.reduceat(terms, starts) * inverses[starts])
 
 
-@cache
+@lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     inverse = pow(_BASE, -1, 1 << 64)
     return tuple(np.multiply.accumulate(np.full(size, x, np.uint64)) for x in (_BASE, inverse & _WORD_BITS))
