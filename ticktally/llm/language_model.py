@@ -79,7 +79,7 @@ def fit_language_model(docs: DataFrame, steps: int = 150, text: str = "text") ->
     top = counted.orderBy(F.desc("rows"), "word").limit(_SINGLE).collect()
     frequent = np.sort(np.array([x["word"] for x in top], np.int64).view(np.uint64))
     cells = texts.mapInArrow(lambda batches: _count_cells(batches, frequent), "kind int, cell long, rows long")
-    sums = cells.groupBy("kind", "cell").agg(F.sum("rows").alias("rows")).toPandas()
+    sums = cells.groupBy("kind", "cell").agg(F.sum("rows").alias("rows")).toArrow().to_pandas()
     triples, words = np.zeros(_CLASSES**3), np.zeros(_CLASSES * _BUCKETS)
     for kind, counts in ((0, triples), (1, words)):
         own = sums[sums["kind"] == kind]

@@ -150,7 +150,7 @@ def _fit_words(sample: DataFrame, features: int) -> ToxicityModel:
 
 
 def _sorted_table(rows: DataFrame, key: str) -> tuple[np.ndarray, np.ndarray]:
-    found = rows.select(key, "evidence").toPandas()
+    found = rows.select(key, "evidence").toArrow().to_pandas()
     keys = found[key].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(keys)
     return keys[order], found["evidence"].to_numpy(np.float64)[order]
@@ -188,7 +188,7 @@ def _fit_heights(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
             columns = [batch["document"].take(pa.array(row)), batch["toxic"].take(pa.array(row)), np.diff(words.rows)[row], np.r_[np.zeros(batch.num_rows), height]]
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["document", "toxic", "length", "height"])
 
-    seen = sample.select("text", "toxic", "document").mapInArrow(measure, "document long, toxic int, length long, height double").toPandas()
+    seen = sample.select("text", "toxic", "document").mapInArrow(measure, "document long, toxic int, length long, height double").toArrow().to_pandas()
     row, first = np.unique(seen["document"].to_numpy(np.int64), return_inverse=True, return_index=True)[1:][::-1]
     toxic, length = seen["toxic"].to_numpy(np.float64)[first], seen["length"].to_numpy(np.float64)[first]
     if len(first) < 2 or toxic.min() == toxic.max():
