@@ -20,7 +20,7 @@ from ticktally.llm.arrow import offsets_of, ragged, string_buffers, text_slices
 
 _SPACE, _LETTER, _NUMBER, _OTHER = range(4)
 #: Larger slices repeat more of their words.
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 2 << 20
 _NEVER = np.iinfo(np.int32).max
 #: What a word takes with it when it starts with an apostrophe: 's 't 'm 'd and 're 've 'll.
 _ONE_LETTER = [ord(x) for x in "stmd"]

@@ -53,7 +53,7 @@ def _hashes(data: np.ndarray, inside: np.ndarray, starts: np.ndarray) -> np.ndar
     """Polynomial hash of each word over 64-bit integers, then mixed."""
     if not len(starts):
         return np.zeros(0, np.uint64)
-    powers, inverses = _powers(max(1 << 22, 1 << int(len(data)).bit_length()))
+    powers, inverses = _powers(max(1 << 20, 1 << int(len(data)).bit_length()))
     terms = powers[: len(data)] * (data + inside.astype(np.uint64))
     terms[~inside] = 0
     return mix(np.add.reduceat(terms, starts) * inverses[starts])
