@@ -6,9 +6,15 @@ exists, and is restarted from its checkpoint once the rest arrive.
 """
 
 import os
+import shutil
+from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ticktally.plans import metric_jobs, registry_jobs, text_jobs
 from ticktally.streaming import jobs as SJ
@@ -55,9 +61,9 @@ CASES = {
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_text_stream_equals_batch(spark, odd, tiny, tmp_path, name):
     stream_job, batch_job = CASES[name]
-    # Running totals follow arrival order across micro-batches, so that case
-    # uses input whose file order is line_id order (the odd copy is shuffled).
-    src = tiny if name == "rolling_word_counts" else odd
+    # Running totals follow arrival order across micro-batches, so those cases
+    # use input whose file order is line_id order (the odd copy is shuffled).
+    src = tiny if name.startswith("rolling_") else odd
     got = run_in_two_phases(src, tmp_path, lambda d, o: stream_job(spark, d, o, max_files=1))
     want = batch_job(spark, src)
     assert got.columns == want.columns
@@ -103,17 +109,36 @@ def test_live_series_stream_equals_batch(spark, odd, tmp_path):
     assert normalized(got.collect()) == normalized(want.collect())
 
 
-def test_reporter_emits_each_closed_tick_once(spark, tiny, tmp_path):
+def _arrived_between(table, ts, start, end):
+    """Rows of a table that arrive from ``start`` until ``end``; late ones come with newer rows."""
+    arrival = np.maximum.accumulate(table[ts].to_numpy())
+    return table.filter(pa.array((arrival >= np.datetime64(start)) & (arrival < np.datetime64(end))))
+
+
+@pytest.mark.parametrize("registry_end", ["2026-02-10", "2026-02-04"])
+def test_reporter_emits_each_closed_tick_once(spark, tiny, tmp_path, registry_end):
+    """Both inputs stop at one time and go on later; with the second date, no series is added or
+    removed after the first day, and reports must go on all the same."""
     from ticktally.operators import reports as RP
     from ticktally.plans import report_jobs
     from ticktally.sources import read_input
     from ticktally.streaming.reporter import run_reporter, snapshot_rows
 
     setting = RP.load_setting(read_input(spark, tiny, "reporter_settings"))
-    got = run_in_two_phases(tiny, tmp_path, lambda d, o: run_reporter(
-        spark, d, o, setting, snapshot_rows, delay_s=3600, max_files=1))
-    last = got.agg({"tick": "max"}).first()[0]
-    want = report_jobs.report_snapshots(spark, tiny).filter(f"tick <= '{last.isoformat()}'")
+    data, delay = tmp_path / "in", timedelta(hours=12)  # longer than any row is late
+    data.mkdir()
+    shutil.copy(os.path.join(tiny, "reporter_settings.parquet"), data)
+    points = pq.read_table(os.path.join(tiny, "metric_points.parquet"))
+    events = pq.read_table(os.path.join(tiny, "series_registry.parquet"))
+    for start, end in (("2026-02-03", "2026-02-06"), ("2026-02-06", "2026-02-10")):
+        for name, rows in (("metric_points", _arrived_between(points, "point_ts", start, end)),
+                           ("series_registry", _arrived_between(events, "event_ts", start, min(end, registry_end)))):
+            (data / f"{name}.parquet").mkdir(exist_ok=True)
+            pq.write_table(rows, data / f"{name}.parquet" / f"{start}.parquet")
+        got = run_reporter(spark, str(data), str(tmp_path / "out"), setting, snapshot_rows,
+                           delay_s=int(delay.total_seconds()))
+    newest = pc.max(points["point_ts"]).as_py()
+    want = report_jobs.report_snapshots(spark, str(data)).filter(F.col("tick") <= F.lit(newest - delay))
     assert got.groupBy("series_id", "tick").count().filter("count > 1").count() == 0
     assert normalized(got.select(*want.columns).collect()) == normalized(want.collect())
 
