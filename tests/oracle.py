@@ -53,8 +53,9 @@ def assert_matches_reference(df, folder: str, job: str):
     got = normalized(df.collect())
     want = normalized(expected)
     if got != want:
-        missing = [r for r in want if r not in set(got)][:5]
-        extra = [r for r in got if r not in set(want)][:5]
+        found, known = set(got), set(want)
+        missing = [r for r in want if r not in found][:5]
+        extra = [r for r in got if r not in known][:5]
         raise AssertionError(
             f"{job}: {len(got)} rows vs {len(want)} expected; "
             f"missing {missing}; unexpected {extra}")

@@ -117,10 +117,11 @@ def test_tumbling_windows_and_max_gauge(spark):
 
 # ---------------------------------------------------------------- F4 meter
 
-def test_meter_steps(spark):
+@pytest.mark.parametrize("block", [2, 1 << 12])
+def test_meter_steps(spark, block):
     marks = spark.createDataFrame([(ts(t), 1) for t in (1, 2, 6, 11, 12, 13)],
                                   "ts timestamp, weight long")
-    got = M.meter_steps(marks).orderBy("step_ts").collect()
+    got = M.meter_steps(marks, block=block).orderBy("step_ts").collect()
     assert [r.step_ts.timestamp() for r in got] == [5, 10, 15, 20, 25]
     assert [r["count"] for r in got] == [2, 3, 6, 6, 6]
     assert [r.rate for r in got] == pytest.approx([0.2, 0.3, 0.4, 0.3, 0.0])

@@ -48,6 +48,48 @@ def test_merged_table_skips_merged_batches_and_ignores_unlogged_versions(spark,
     assert sorted(MergedTable(spark, path, schema).read().collect()) == [("a", 2), ("b", 2)]
 
 
+def test_a_batch_with_more_rows_is_merged_again_with_those_after_it(spark, tmp_path):
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    from ticktally.operators.tables import MergedTable
+
+    table = MergedTable(spark, str(tmp_path / "t"), T.StructType([T.StructField("n", T.LongType())]))
+
+    def add(n):
+        row = spark.createDataFrame([(n,)], table.schema)
+        return lambda cur: cur.union(row).agg(F.sum("n").alias("n"))
+
+    def merge(days):
+        return [day for day, n in sorted(days.items()) if table.merge(day, add(n), n)]
+
+    assert merge({"d1": 1, "d3": 100}) == ["d1", "d3"]
+    assert merge({"d1": 1, "d3": 100}) == []
+    assert merge({"d1": 1, "d2": 10, "d3": 100}) == ["d2", "d3"]
+    assert merge({"d1": 2, "d2": 10, "d3": 100}) == ["d1", "d2", "d3"]
+    assert table.read().first().n == 112
+
+
+def test_day_merges_take_in_rows_that_arrive_later(spark, tiny, tmp_path):
+    from ticktally.operators.tables import MergedTable
+    from ticktally.plans import registry_jobs, text_jobs
+    from ticktally.sources import read_input
+    from tests.oracle import normalized
+
+    words = MergedTable(spark, str(tmp_path / "w"), table_jobs.WORD_TOTALS)
+    lines = read_input(spark, tiny, "text_lines")
+    series = MergedTable(spark, str(tmp_path / "s"), table_jobs.LIVE_SERIES)
+    events = read_input(spark, tiny, "series_registry")
+    # first every other row of each day, then all of them
+    for some in ("{} % 2 = 0", "{} is not null"):
+        table_jobs.merge_word_totals_by_day(spark, lines.where(some.format("line_id")), words)
+        table_jobs.merge_live_series_by_day(spark, events.where(some.format("event_id")), series)
+    want = text_jobs.word_totals(spark, tiny)
+    assert normalized(words.read().select(*want.columns).collect()) == normalized(want.collect())
+    want = registry_jobs.live_series(spark, tiny)
+    assert normalized(series.read().select(*want.columns).collect()) == normalized(want.collect())
+
+
 def test_quarantine_tables_split_distinct_points(spark, odd, tmp_path):
     from ticktally.plans import metric_jobs, registry_jobs
 

@@ -123,12 +123,13 @@ def meter_at_ticks(rows: DataFrame, keys, ts: str, weight: str, grid: TickGrid,
 
 
 def meter_steps(marks: DataFrame, ts: str = "ts", weight: str = "weight",
-                span_s: int = 10, step_s: int = 5) -> DataFrame:
+                span_s: int = 10, step_s: int = 5, block: int = 1 << 12) -> DataFrame:
     """Meter of one mark stream at every step, from the first step after the
     earliest mark to the first step at least ``span_s`` after the latest.
 
-    The step grid is dense (one row per step of the marks' time range), so a
-    row frame of span/step rows is exactly the trailing span.
+    The step grid is dense: one row per step of the marks' time range. It is made
+    and summed up in blocks of steps, and only the blocks' sums meet in one place,
+    so a stray old mark makes more blocks but no larger task.
     """
     if span_s % step_s:
         raise ValueError("span must be a multiple of step")
@@ -139,16 +140,29 @@ def meter_steps(marks: DataFrame, ts: str = "ts", weight: str = "weight",
     bounds = marks.agg(
         (F.floor(F.min(us) / step_us) + 1).cast("long").alias("_lo"),
         F.ceil((F.max(us) + F.lit(span_s * MICROS)) / step_us).cast("long").alias("_hi"))
+    first = F.col("_block") * block
     steps = bounds.filter(F.col("_lo").isNotNull()) \
-        .select(F.explode(F.sequence("_lo", "_hi")).alias("_s"))
-    w_all = Window.orderBy("_s").rowsBetween(Window.unboundedPreceding, 0)
-    w_span = Window.orderBy("_s").rowsBetween(-(span_s // step_s) + 1, 0)
-    joined = steps.join(per_step, F.col("_b") == F.col("_s") - 1, "left") \
-        .select("_s", F.coalesce("_n", F.lit(0)).alias("_n"))
-    return joined.select(
-        F.timestamp_seconds(F.col("_s") * step_s).alias("step_ts"),
-        F.sum("_n").over(w_all).cast("long").alias("count"),
-        (F.sum("_n").over(w_span) / F.lit(float(span_s))).alias("rate"))
+        .select("_lo", "_hi", F.explode(F.sequence(F.floor(F.col("_lo") / block),
+                                                   F.floor(F.col("_hi") / block))).alias("_block")) \
+        .repartition("_block") \
+        .select("_block", F.explode(F.sequence(F.greatest("_lo", first),
+                                               F.least("_hi", first + (block - 1)))).alias("_s"))
+    # a step's marks count at the next step and are in the trailing span of span/step steps
+    seen = per_step.select(
+        "_n", "_b", F.explode(F.sequence(F.col("_b") + 1, F.col("_b") + span_s // step_s)).alias("_s")) \
+        .groupBy("_s").agg(F.sum(F.when(F.col("_b") == F.col("_s") - 1, F.col("_n"))).alias("_new"),
+                           F.sum("_n").alias("_span"))
+    before = per_step.groupBy(F.floor((F.col("_b") + 1) / block).alias("_block")) \
+        .agg(F.sum("_n").alias("_sum"))
+    blocks = steps.select("_block").distinct().join(before, "_block", "left").select(
+        "_block", F.sum("_sum").over(Window.orderBy("_block").rowsBetween(
+            Window.unboundedPreceding, -1)).alias("_before"))
+    within = Window.partitionBy("_block").orderBy("_s").rowsBetween(Window.unboundedPreceding, 0)
+    return steps.join(seen, "_s", "left") \
+        .withColumn("_count", F.sum("_new").over(within)).join(blocks, "_block").select(
+            F.timestamp_seconds(F.col("_s") * step_s).alias("step_ts"),
+            (F.coalesce("_before", F.lit(0)) + F.coalesce("_count", F.lit(0))).cast("long").alias("count"),
+            (F.coalesce("_span", F.lit(0)) / F.lit(float(span_s))).alias("rate"))
 
 
 def tick_aggregates(points: DataFrame, grid: TickGrid, span_s: int = 10,
@@ -219,19 +233,22 @@ def latest_at_ticks(rows: DataFrame, keys, order, value: str, grid: TickGrid,
 # ---------------------------------------------------------------- histograms
 
 
-def histogram_reservoir(points: DataFrame, series: DataFrame,
-                        size: int = RESERVOIR_SIZE) -> DataFrame:
-    """The ``size`` latest non-null samples of each series, recency 1 = latest.
+def latest_samples(samples: DataFrame, size: int = RESERVOIR_SIZE) -> DataFrame:
+    """The ``size`` latest rows of each series, with their recency (1 = latest).
 
     The row_number filter plans as a partial WindowGroupLimit before the
     shuffle, so a hot series sends at most ``size`` rows per map task.
     """
+    w = Window.partitionBy("series_id").orderBy(F.desc("point_ts"), F.desc("point_id"))
+    return samples.withColumn("recency", F.row_number().over(w)).filter(F.col("recency") <= size)
+
+
+def histogram_reservoir(points: DataFrame, series: DataFrame,
+                        size: int = RESERVOIR_SIZE) -> DataFrame:
+    """The ``size`` latest non-null samples of each series, recency 1 = latest."""
     samples = distinct_points(points, ("point_id", "series_id", "point_ts", "value")) \
         .filter(F.col("value").isNotNull())
-    w = Window.partitionBy("series_id").orderBy(F.desc("point_ts"), F.desc("point_id"))
-    kept = samples.withColumn("recency", F.row_number().over(w)) \
-        .filter(F.col("recency") <= size)
-    return kept.join(series, "series_id") \
+    return latest_samples(samples, size).join(series, "series_id") \
         .select("series_id", "point_id", "point_ts", "value", "recency")
 
 
@@ -256,23 +273,8 @@ HIST_TICK_SCHEMA = T.StructType([
 ])
 
 
-def reservoir_summary(values: np.ndarray) -> dict:
-    """Statistics of one reservoir (numpy), matching ``finish_stats``."""
-    x = np.sort(values.astype(np.int64))
-    n = len(x)
-    xf = x.astype(np.float64)
-    out = {"count": n, "min": int(x[0]), "max": int(x[-1]), "mean": float(xf.mean()),
-           "stddev": float(xf.std(ddof=1)) if n > 1 else 0.0}
-    for name, q in QUANTILES:
-        h = min(max(q * (n + 1), 1.0), float(n))
-        lo = int(np.floor(h))
-        hi = min(lo + 1, n)
-        out[name] = float(xf[lo - 1] + (h - lo) * (xf[hi - 1] - xf[lo - 1]))
-    return out
-
-
 def window_summaries(values: np.ndarray, ends: np.ndarray, size: int) -> dict:
-    """Statistics of the windows values[max(0, e - size):e] for every end e > 0.
+    """Statistics of the windows values[max(0, e - size):e] for every end e > 0, as in ``finish_stats``.
 
     All windows are laid out as rows of one (len(ends), size) array, padded
     with NaN (which sorts last), so sorting and summarizing is vectorized.

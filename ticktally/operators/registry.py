@@ -120,8 +120,9 @@ def series_lifetimes(events: DataFrame, before: datetime | None = None) -> DataF
             .select("series_id", F.col("event_ts").alias("added_at"), "removed_at", "kind"))
 
 
-def live_series(events: DataFrame, at: datetime) -> DataFrame:
-    """Series live at ``at``: kind, added_at and the qualified name of the latest add."""
+def live_series(events: DataFrame, at: datetime | None = None) -> DataFrame:
+    """Series live at ``at``, or after all events: kind, added_at and the qualified name of the
+    latest add."""
     life = series_lifetimes(events, before=at).filter(F.col("removed_at").isNull())
     names = registrations(events, before=at).select(
         "series_id", qualified_name(F.col("scope"), F.col("metric_name")).alias("qualified_name"))

@@ -1,11 +1,12 @@
 """Stored tables merged batch by batch, with a log that makes merges idempotent.
 
 Plain parquet has no MERGE, so a keyed table is kept as numbered versions:
-a merge reads the current version, combines it with the batch (a full outer
-join on the key), writes the next version, and only then appends the batch
-to the merge log. The log names the current version; a merge interrupted
-before its log row leaves an unreferenced version that the next attempt
-overwrites. Re-merging a batch already in the log changes nothing.
+a merge reads the version left by the batch before it, combines it with the
+batch (a full outer join on the key), writes a new version, and only then
+appends the batch to the merge log. A merge interrupted before its log row
+leaves an unreferenced version that the next attempt overwrites. Re-merging an
+unchanged batch changes nothing; one that has got more rows is merged again,
+and so are the batches after it, each on the version it now follows.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from pyspark.sql import types as T
 LOG_SCHEMA = T.StructType([
     T.StructField("batch", T.StringType()),
     T.StructField("version", T.LongType()),
+    T.StructField("base", T.LongType()),
+    T.StructField("rows", T.LongType()),
 ])
 
 
@@ -29,11 +32,11 @@ class BatchLog:
         self.path = path.rstrip("/")
         self._cached: list | None = None
 
-    def entries(self) -> list[tuple[str, int]]:
-        """(batch, version) rows, read once per log object."""
+    def entries(self) -> list[tuple]:
+        """(batch, version, base, rows) of every logged batch, read once per log object."""
         if self._cached is None:
             try:
-                self._cached = [(r.batch, r.version) for r in
+                self._cached = [tuple(r) for r in
                                 self.spark.read.schema(LOG_SCHEMA).parquet(self.path).collect()]
             except Exception as exc:  # nothing logged yet
                 if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
@@ -42,16 +45,21 @@ class BatchLog:
         return self._cached
 
     def batches(self) -> set[str]:
-        return {b for b, _ in self.entries()}
+        return {entry[0] for entry in self.entries()}
 
-    def append(self, batch: str, version: int = 0) -> None:
-        self.spark.createDataFrame([(batch, version)], LOG_SCHEMA) \
+    def append(self, batch: str, version: int = 0, base: int = 0, rows: int = 0) -> None:
+        entry = (batch, version, base, rows)
+        self.spark.createDataFrame([entry], LOG_SCHEMA) \
             .coalesce(1).write.mode("append").parquet(self.path)
-        self._cached = self.entries() + [(batch, version)]
+        self._cached = self.entries() + [entry]
 
 
 class MergedTable:
-    """A keyed parquet table under ``path`` that grows by merged batches."""
+    """A keyed parquet table under ``path`` that grows by merged batches.
+
+    Batches are merged in the order of their ids. Readers see the version of the
+    last one, so they see the old table until a repeated merge has reached it.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
         self.spark = spark
@@ -65,21 +73,32 @@ class MergedTable:
     def merged_batches(self) -> set[str]:
         return self.log.batches()
 
-    def current_version(self) -> int:
-        return max((v for _, v in self.log.entries()), default=0)
+    def current_version(self, before: str | None = None) -> int:
+        """Version left by the last batch, or by the last one ``before`` a batch id."""
+        return max((entry for entry in self.log.entries() if before is None or entry[0] < before),
+                   default=("", 0))[1]
 
-    def read(self) -> DataFrame:
-        v = self.current_version()
-        if v == 0:
+    def _read_version(self, version: int) -> DataFrame:
+        if version == 0:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._version_path(v))
+        return self.spark.read.schema(self.schema).parquet(self._version_path(version))
 
-    def merge(self, batch_id: str, combine: Callable[[DataFrame], DataFrame]) -> bool:
-        """Merge one batch: ``combine(current) -> next`` unless already merged."""
-        if batch_id in self.merged_batches():
+    def read(self) -> DataFrame:
+        return self._read_version(self.current_version())
+
+    def merge(self, batch_id: str, combine: Callable[[DataFrame], DataFrame],
+              rows: int = 0) -> bool:
+        """Merge one batch: ``combine(table before it) -> table after it``.
+
+        Nothing happens if the batch was merged with as many ``rows`` already, on
+        the same version.
+        """
+        base = self.current_version(before=batch_id)
+        merged = max((entry for entry in self.log.entries() if entry[0] == batch_id), default=None)
+        if merged is not None and merged[2:] == (base, rows):
             return False
-        nxt = self.current_version() + 1
-        combine(self.read()).select(*self.schema.fieldNames()) \
-            .write.mode("overwrite").parquet(self._version_path(nxt))
-        self.log.append(batch_id, nxt)
+        version = max((entry[1] for entry in self.log.entries()), default=0) + 1
+        combine(self._read_version(base)).select(*self.schema.fieldNames()) \
+            .write.mode("overwrite").parquet(self._version_path(version))
+        self.log.append(batch_id, version, base, rows)
         return True

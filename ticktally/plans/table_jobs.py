@@ -29,8 +29,6 @@ from ticktally.streaming.jobs import (
     ingest_registry,
 )
 
-
-
 # ---------------------------------------------------------------- ingest
 
 
@@ -76,10 +74,10 @@ def _day_bounds(d: date):
     return start, start + timedelta(days=1)
 
 
-def _days(df: DataFrame, ts: str) -> list[date]:
-    """The UTC dates present in ``df`` (one small row per day), in order."""
-    return [r.d for r in df.select(utc_date(F.col(ts)).alias("d")).distinct()
-            .orderBy("d").collect() if r.d is not None]
+def _days(df: DataFrame, ts: str) -> list[tuple[date, int]]:
+    """The UTC dates present in ``df`` with their number of rows (one small row per day), in order."""
+    return [(r.d, r.n) for r in df.groupBy(utc_date(F.col(ts)).alias("d"))
+            .agg(F.count(F.lit(1)).alias("n")).orderBy("d").collect() if r.d is not None]
 
 
 WORD_TOTALS = T.StructType([
@@ -92,13 +90,13 @@ WORD_TOTALS = T.StructType([
 def merge_word_totals_by_day(spark: SparkSession, lines: DataFrame, table: MergedTable) -> None:
     """Merge each UTC day of lines into a word-totals table, oldest day first.
 
+    A day that has got more lines since its merge is merged again, with those after it.
+
     Copies of a line share its receive time, so de-duplicating once and then
     taking one day at a time (a filter that reaches the scan) is exact.
     """
     unique = L.distinct_lines(lines, ("line_id", "recv_ts", "line"))
-    for d in _days(lines, "recv_ts"):
-        if d.isoformat() in table.merged_batches():
-            continue
+    for d, rows in _days(lines, "recv_ts"):
         lo, hi = _day_bounds(d)
         day = unique.filter((F.col("recv_ts") >= F.lit(lo)) & (F.col("recv_ts") < F.lit(hi)))
         batch = counting.totals(L.tokenize(day, keep=()), out="_n")
@@ -112,7 +110,7 @@ def merge_word_totals_by_day(spark: SparkSession, lines: DataFrame, table: Merge
                 F.when(F.col("_n").isNotNull(), F.lit(d)).otherwise(F.col("last_date"))
                 .alias("last_date"))
 
-        table.merge(d.isoformat(), combine)
+        table.merge(d.isoformat(), combine, rows)
 
 
 def word_totals_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,16 +158,15 @@ def merge_live_series_by_day(spark: SparkSession, registry: DataFrame, table: Me
     """Merge each UTC day of registry events into the live-series table.
 
     Within a day events apply in (event_ts, event_id) order: a starting or
-    relabelling add upserts the row, an ending remove deletes it.
+    relabelling add upserts the row, an ending remove deletes it. A day with new
+    events since its merge is merged again, with those after it.
     """
     shared_dir(spark)
     # De-duplicated once and kept in the shared checkpoint folder; every day reads it.
     events = R.distinct_events(registry).filter(
         F.col("kind").isin(*R.SUPPORTED_KINDS) & F.col("action").isin("add", "remove")) \
         .checkpoint(eager=True)
-    for d in _days(events, "event_ts"):
-        if d.isoformat() in table.merged_batches():
-            continue
+    for d, rows in _days(events, "event_ts"):
         lo, hi = _day_bounds(d)
         day = events.filter((F.col("event_ts") >= F.lit(lo)) & (F.col("event_ts") < F.lit(hi)))
         changes = _day_changes(day)
@@ -188,7 +185,7 @@ def merge_live_series_by_day(spark: SparkSession, registry: DataFrame, table: Me
                 .alias("qualified_name"),
                 F.when(upsert, F.col("_labels")).otherwise(F.col("labels")).alias("labels"))
 
-        table.merge(d.isoformat(), combine)
+        table.merge(d.isoformat(), combine, rows)
 
 
 def live_series_upsert(spark: SparkSession, folder: str) -> DataFrame:

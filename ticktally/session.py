@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,9 +16,8 @@ def shared_dir(spark: SparkSession) -> str:
     Stored tables, streaming checkpoints and lineage cuts live there, so they
     survive the loss of any executor. The setting is read from the session
     (or the context's checkpoint directory) and registered as the context's
-    checkpoint directory for ``DataFrame.checkpoint``. Only a local-mode
-    session without the setting gets a private folder of its own; a cluster
-    session without it is a configuration error.
+    checkpoint directory for ``DataFrame.checkpoint``. A session without it
+    uses a folder in its warehouse, which is shared as well.
     """
     sc = spark.sparkContext
     path = spark.conf.get(CHECKPOINT_CONF, None)
@@ -28,10 +26,7 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         path = current
     if not path:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                f"set {CHECKPOINT_CONF} to a folder shared by all executors")
-        path = tempfile.mkdtemp(prefix="ticktally-")
+        path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
         spark.conf.set(CHECKPOINT_CONF, path)
     if current is None:
         sc.setCheckpointDir(path)

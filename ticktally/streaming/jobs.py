@@ -15,14 +15,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ticktally.functions.names import qualified_name, sorted_map_json
+from ticktally.functions.names import sorted_map_json
+from ticktally.functions.stats import finish_stats, reservoir_stats
 from ticktally.functions.text import is_email
 from ticktally.functions.time import floor_to, utc_date
 from ticktally.operators import lines as L
-from ticktally.operators.registry import SUPPORTED_KINDS
-from ticktally.sources import stream_input
-from ticktally.streaming import state as S
-from ticktally.streaming.runner import latest_rows, run_available, write_changelog, write_files
+from ticktally.operators import registry as R
+from ticktally.operators.counting import running_count, totals
+from ticktally.operators.metrics import latest_samples
+from ticktally.sources import read_input, stream_input
+from ticktally.streaming.runner import (
+    carried,
+    latest_rows,
+    run_available,
+    run_with_carry,
+    write_changelog,
+    write_files,
+)
 
 LINE_COLUMNS = ("line_id", "recv_ts", "shard", "line")
 POINT_COLUMNS = ("point_id", "series_id", "point_ts", "value", "reading")
@@ -137,19 +146,11 @@ def rolling_counts(spark: SparkSession, source: str, out: str,
     ``rejected`` turns lines into one row with a column of that name; each batch
     stores its own under ``out/rejected``.
     """
-    from ticktally.operators.counting import running_count, totals
-    from ticktally.streaming.runner import committed_batches
-
     lines = _distinct_lines(spark, source, max_files)
-    totals_dir = f"{out}/_totals"
     counts = T.StructType([T.StructField(key, T.StringType()),
                            T.StructField("total", T.LongType())])
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        earlier = [b for b in committed_batches(spark, totals_dir) if b < batch_id]
-        base = (spark.read.schema(counts).parquet(f"{totals_dir}/batch={earlier[-1]}")
-                if earlier else spark.createDataFrame([], counts))
+    def count(batch: DataFrame, batch_id: int, base: DataFrame) -> DataFrame:
         toks = tokens(batch).select("line_id", "pos", key)
         numbered = running_count(toks, key=key, chunk_lines=chunk_lines)
         rows = numbered.join(base.withColumnRenamed("total", "_before"), key, "left") \
@@ -159,12 +160,10 @@ def rolling_counts(spark: SparkSession, source: str, out: str,
         rows.write.mode("overwrite").parquet(f"{out}/rows/batch={batch_id}")
         if rejected is not None:
             rejected(batch).write.mode("overwrite").parquet(f"{out}/rejected/batch={batch_id}")
-        new = base.join(totals(toks, key=key, out="_n"), key, "full_outer").select(
+        return base.join(totals(toks, key=key, out="_n"), key, "full_outer").select(
             key, (F.coalesce("total", F.lit(0)) + F.coalesce("_n", F.lit(0))).alias("total"))
-        new.write.mode("overwrite").parquet(f"{totals_dir}/batch={batch_id}")
-        batch.unpersist()
 
-    run_available(lines.writeStream.foreachBatch(handle), f"{out}/_ck")
+    run_with_carry(lines, count, counts, f"{out}/_totals", f"{out}/_ck")
     return spark.read.parquet(f"{out}/rows").drop("batch")
 
 
@@ -300,38 +299,37 @@ def gauge_latest(spark: SparkSession, source: str, out: str,
     return latest_rows(spark, f"{out}/changes", GAUGE, ["series_id"])
 
 
+SAMPLES = T.StructType([T.StructField("series_id", T.StringType()),
+                        T.StructField("point_id", T.LongType()),
+                        T.StructField("point_ts", T.TimestampType()),
+                        T.StructField("value", T.LongType())])
+
+
 def histogram_stats(spark: SparkSession, source: str, out: str,
                     max_files: int | None = None) -> DataFrame:
-    """Reservoir statistics per series, with at most 500 samples of state each."""
-    samples = _points(spark, source, max_files).filter(F.col("value").isNotNull()) \
-        .select("series_id", F.unix_micros("point_ts").alias("ts_us"), "point_id", "value")
-    stats = samples.groupBy("series_id").applyInPandasWithState(
-        S.reservoir_update, S.HIST_OUT, S.HIST_STATE, "update", "NoTimeout")
-    write_changelog(stats, f"{out}/changes", f"{out}/_ck")
-    return latest_rows(spark, f"{out}/changes", S.HIST_OUT, ["series_id"])
+    """Reservoir statistics of every series with samples, from the 500 latest kept of each.
 
+    A hot series is trimmed before the shuffle. Series that the registry holds for
+    another kind are left out; those it does not know yet are kept.
+    """
+    def keep(batch: DataFrame, batch_id: int, kept: DataFrame) -> DataFrame:
+        kinds = R.latest_kind(read_input(spark, source, "series_registry"))
+        samples = latest_samples(batch.filter(F.col("value").isNotNull())
+                                 .select(*SAMPLES.fieldNames()))
+        samples = samples.join(kinds.filter("kind != 'histogram'"), "series_id", "left_anti")
+        return latest_samples(kept.unionByName(samples.select(*SAMPLES.fieldNames())))
 
-LIVE = T.StructType([T.StructField("series_id", T.StringType()),
-                     T.StructField("live", T.BooleanType()),
-                     T.StructField("kind", T.StringType()),
-                     T.StructField("added_at", T.TimestampType()),
-                     T.StructField("qualified_name", T.StringType())])
+    run_with_carry(_points(spark, source, max_files), keep, SAMPLES, f"{out}/samples",
+                   f"{out}/_ck")
+    return carried(spark, f"{out}/samples", SAMPLES).groupBy("series_id") \
+        .agg(*reservoir_stats(F.col("value"))).select("series_id", *finish_stats())
 
 
 def live_series(spark: SparkSession, source: str, out: str,
                 max_files: int | None = None) -> DataFrame:
-    """Registered series maintained from the stream of add and remove events."""
-    ev = (stream_input(spark, source, "series_registry", max_files)
-          .dropDuplicates(["event_id"])
-          .filter(F.col("kind").isin(*SUPPORTED_KINDS) & F.col("action").isin("add", "remove"))
-          .select("series_id", F.unix_micros("event_ts").alias("ts_us"), "event_id", "action",
-                  "kind", qualified_name(F.col("scope"), F.col("metric_name"))
-                  .alias("qualified_name")))
-    state = ev.groupBy("series_id").applyInPandasWithState(
-        S.live_state, S.LIVE_OUT, S.LIVE_STATE, "update", "NoTimeout")
-    write_changelog(state, f"{out}/changes", f"{out}/_ck")
-    return latest_rows(spark, f"{out}/changes", LIVE, ["series_id"]) \
-        .filter("live").drop("live")
+    """Registered series after all add and remove events of the stream, which are stored once each;
+    a late event takes its place by its time."""
+    return R.live_series(ingest_registry(spark, source, f"{out}/events", f"{out}/_ck", max_files))
 
 
 # ---------------------------------------------------------------- ingest

@@ -7,6 +7,8 @@ output exactly-once across stops, restarts and lost executors.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,17 +66,50 @@ def latest_rows(spark: SparkSession, path: str, schema, keys) -> DataFrame:
     return latest.select(*keys, "_r.*").select(*schema.fieldNames())
 
 
+def _folder(spark: SparkSession, path: str):
+    """Hadoop path of ``path`` and its file system."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder, folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def committed_batches(spark: SparkSession, path: str) -> list[int]:
     """Ids N of the ``batch=N`` folders under ``path`` whose write completed."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
+    folder, files = _folder(spark, path)
+    if not files.exists(folder):
         return []
-    out = []
-    for st in fs.listStatus(hpath):
-        name = st.getPath().getName()
-        if name.startswith("batch=") and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name[len("batch="):]))
-    return sorted(out)
+    names = [(entry.getPath(), entry.getPath().getName()) for entry in files.listStatus(folder)]
+    return sorted(int(name[len("batch="):]) for entry, name in names
+                  if name.startswith("batch=") and files.exists(
+                      spark._jvm.org.apache.hadoop.fs.Path(entry, "_SUCCESS")))
+
+
+def carried(spark: SparkSession, path: str, schema, before: int | None = None) -> DataFrame:
+    """The table that ``run_with_carry`` left after its last batch, or the last one ``before`` an id."""
+    earlier = [b for b in committed_batches(spark, path) if before is None or b < before]
+    if not earlier:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path}/batch={earlier[-1]}")
+
+
+def run_with_carry(stream: DataFrame, step: Callable[[DataFrame, int, DataFrame], DataFrame],
+                   schema, path: str, checkpoint: str) -> None:
+    """Run ``step(batch, batch_id, table before) -> table after`` over the micro-batches.
+
+    The table after each batch is stored under ``path``. A replayed batch starts from
+    the same earlier table and overwrites its own, so each batch counts once. Tables
+    that no replay can need any more are removed if this run made them.
+    """
+    spark = stream.sparkSession
+    made: list[int] = []
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        step(batch, batch_id, carried(spark, path, schema, batch_id)) \
+            .write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        batch.unpersist()
+        made.append(batch_id)
+        if len(made) > 2:  # the last batch may be replayed and needs the table before it
+            folder, files = _folder(spark, f"{path}/batch={made.pop(0)}")
+            files.delete(folder, True)
+
+    run_available(stream.writeStream.foreachBatch(handle), checkpoint)
