@@ -21,9 +21,12 @@ _TOXIC = 0.7
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that a model of the folder's labels holds for toxic.
 
-    Null and empty texts stay. Without documents or labels of both kinds nothing is left out.
+    Null and empty texts stay. Without documents or labels of both kinds nothing is left out, nor if
+    the model can't tell the two kinds apart.
     """
     model = fit_toxicity(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    if not model.tells_apart:
+        return docs
     return score_toxicity(docs, model).where(F.col("toxicity") < _TOXIC).select(*docs.columns)
 
 

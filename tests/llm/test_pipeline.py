@@ -35,3 +35,9 @@ def test_empty_tables(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_labels_of_toxic_documents_only_leave_nothing_out(spark, tmp_path):
+    docs = spark.createDataFrame([(k, f"plain words number {k}" if k else "") for k in range(40)], "doc_id long, text string")
+    spark.createDataFrame([(k, 1) for k in range(1, 30)], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    assert corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).count() == 40

@@ -52,6 +52,11 @@ class ToxicityModel:
     intercept: float = -2.0
     slope: float = 1.0
 
+    @property
+    def tells_apart(self) -> bool:
+        """Whether scores differ between texts: held-out texts of both classes were there to compare."""
+        return self.slope > 0
+
     def evidence(self, words: Words) -> np.ndarray:
         """Evidence of each word, less the cost; words never seen count by their beginning.
 
