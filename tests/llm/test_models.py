@@ -3,10 +3,12 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ticktally.llm.language_model import fit_language_model, score_documents, train_window_network
-from ticktally.llm.toxicity import fit_toxicity, score_toxicity
+from ticktally.llm.toxicity import ToxicityModel, find_passages, fit_toxicity, score_toxicity
+from ticktally.llm.words import find_words
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +42,20 @@ def test_toxicity_without_both_classes_is_one_score(spark, corpus):
     assert score_toxicity(corpus, model).where("toxicity > 0.5").count() == 0
 
 
+def test_scattered_words_hide_no_later_passage():
+    telling = [f"vile{x}" for x in "abcdefgh"]
+    known = np.sort(find_words(pa.array([" ".join(telling)])).hashes)
+    none = np.zeros(0, np.uint64)
+    model = ToxicityModel(known, np.full(len(known), 4.0), none, np.zeros(0))
+    dense, plain = " ".join(telling), "bal " * 100
+    scattered = "".join(f"{x} {plain}" for x in telling)
+    words = find_words(pa.array([scattered + dense, f"{dense} {plain} {dense}", "vilea " * 500]))
+    row, first, last, height = find_passages(words, model.evidence(words))
+    assert [(f, x) for r, f, x, h in zip(row, first, last, height) if r == 0 and h > 19] == [(808, 815)]
+    assert [(f, x) for r, f, x, h in zip(row, first, last, height) if r == 1] == [(0, 7), (108, 115)]
+    assert height[row == 2].max() == 2.5
+
+
 def test_network_learns_from_both_sides():
     counts = np.zeros((6, 6, 6))
     for left in range(6):

@@ -32,6 +32,8 @@ _PRIOR = 10.0
 #: What each word takes off the running sum.
 _COST = 1.5
 _MOST = 5.0
+#: A word counts again this many words after its last place; by then the cost has worn off a height of 48.
+_APART = 32
 #: A passage counts if fewer than one clean text in twenty has one as high by chance.
 _SIGNIFICANT = 3.0
 #: More surprise than this says no more.
@@ -60,16 +62,18 @@ class ToxicityModel:
     def evidence(self, words: Words) -> np.ndarray:
         """Evidence of each word, less the cost; words never seen count by their beginning.
 
-        What speaks for toxicity does so once in a text, else any repeated word would add up.
+        What speaks for toxicity doesn't do so again shortly after, else any repeated word would add
+        up. Further on it does, so that no passage hides a later one with the same words.
         """
         value = _look_up(self.beginnings, self.beginning_evidence, _beginnings(words), np.zeros(len(words.starts)))
         value = np.minimum(_look_up(self.words, self.word_evidence, words.hashes, value), _MOST)
         telling = np.flatnonzero(value > _COST)
         text = np.searchsorted(words.rows, telling, "right")
         order = np.lexsort((telling, words.hashes[telling], text))
-        hashes, text = words.hashes[telling][order], text[order]
-        again = np.r_[False, (hashes[1:] == hashes[:-1]) & (text[1:] == text[:-1])][: len(order)]
-        value[telling[order[again]]] = 0
+        place, text = telling[order], text[order]
+        hashes = words.hashes[place]
+        again = np.r_[False, (hashes[1:] == hashes[:-1]) & (text[1:] == text[:-1]) & (np.diff(place) < _APART)][: len(order)]
+        value[place[again]] = 0
         return value - _COST
 
     def surprise(self, height: np.ndarray, length: np.ndarray) -> np.ndarray:
