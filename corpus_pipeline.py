@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ticktally.llm.near_duplicates import near_duplicates
 from ticktally.llm.packing import cut_pieces, pack
-from ticktally.llm.storage import new_folder
+from ticktally.llm.storage import cut_lineage, new_folder
 from ticktally.llm.substrings import remove_repeats
 from ticktally.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -30,10 +30,27 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return score_toxicity(docs, model).where(F.col("toxicity") < _TOXIC).select(*docs.columns)
 
 
+def _told_apart(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Documents, and the column that tells their rows apart.
+
+    That is doc_id, unless it repeats or is null somewhere. Then it is a new column that numbers the
+    rows in the order of doc_id, nulls last.
+    """
+    unclear = docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL")
+    if unclear.isEmpty():
+        return docs, "doc_id"
+    ordered = docs.withColumn("_row", F.monotonically_increasing_id()).orderBy(F.asc_nulls_last("doc_id"), "_row")
+    return cut_lineage(ordered.withColumn("_row", F.monotonically_increasing_id())), "_row"
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group that shares most of its text."""
-    copies = near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group that shares most of its text, one with the smallest doc_id.
+
+    Rows count one by one, also where they have the same doc_id.
+    """
+    rows, key = _told_apart(docs)
+    copies = near_duplicates(rows, key=key).where(F.col(key) != F.col("component_id")).select(key).distinct()
+    return rows.join(copies, key, "left_anti").select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -41,7 +58,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
     A column n_chars is brought up to date.
     """
-    cut = remove_repeats(docs).select(*docs.columns)
+    rows, key = _told_apart(docs)
+    cut = remove_repeats(rows, key=key).select(*docs.columns)
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cut
 
 

@@ -41,3 +41,14 @@ def test_labels_of_toxic_documents_only_leave_nothing_out(spark, tmp_path):
     docs = spark.createDataFrame([(k, f"plain words number {k}" if k else "") for k in range(40)], "doc_id long, text string")
     spark.createDataFrame([(k, 1) for k in range(1, 30)], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
     assert corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).count() == 40
+
+
+def test_rows_with_one_doc_id_keep_one_copy_of_each_text(spark, tmp_path):
+    pick = random.Random(2)
+    one, two, three = (" ".join(f"w{pick.randrange(10**6)}" for _ in range(size)) for size in (60, 90, 70))
+    shared = " ".join(f"s{k}" for k in range(40))
+    rows = [(5, one), (5, one), (5, two), (8, two), (None, one), (9, f"{three} {shared}"), (9, f"{shared} end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.cut_repeats):
+        docs = spark.createDataFrame(stage(spark, docs, str(tmp_path)).collect(), docs.schema)
+    assert sorted((x["doc_id"], x["text"].strip()) for x in docs.collect()) == sorted([(5, one), (5, two), (9, three), (9, "end")])
