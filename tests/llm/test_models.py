@@ -79,3 +79,18 @@ def test_ordered_text_scores_above_shuffled(spark):
     assert found[0]["log_probability"] == pytest.approx(found[0]["word_score"] * found[0]["n_words"])
     assert found[2]["word_score"] is None and found[3]["log_probability"] == 0
     assert score_documents(rows, fit_language_model(docs.limit(0))).count() == 4
+
+
+def test_words_of_one_class_are_told_apart_by_neighbours_and_counts(spark):
+    pick = random.Random(9)
+    names = [f"{a}{b}{k}ing" for a in "bdfgk" for b in "aeiou" for k in range(40)]
+    follows = dict(zip(names, pick.sample(names, len(names)), strict=True))
+    texts = [" ".join(x for name in pick.sample(names, 20) for x in (name, follows[name])) for _ in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    first = names[:20]
+    usual = " ".join(x for name in first for x in (name, follows[name]))
+    swapped = " ".join(x for name, other in zip(first, first[1:] + first[:1], strict=True) for x in (name, follows[other]))
+    unseen = " ".join(f"zz{k}ing" for k in range(40))
+    rows = spark.createDataFrame([(0, usual), (1, swapped), (2, unseen)], "doc_id long, text string")
+    found = [x["word_score"] for x in score_documents(rows, fit_language_model(docs)).orderBy("doc_id").collect()]
+    assert found[0] > found[1] + 0.5 and found[1] > found[2] + 1
