@@ -1,11 +1,13 @@
 """Web archives are read back as written, also with ZIP64 records."""
 
+import base64
 import hashlib
 import zipfile
 
 import pyarrow as pa
+import pytest
 
-from ticktally.llm.warc import mark_revisits, read_archives, stored_members, write_archives
+from ticktally.llm.warc import mark_revisits, parse_record, read_archives, stored_members, write_archives
 
 
 def test_round_trip(spark, tmp_path):
@@ -39,3 +41,17 @@ def test_directory_with_zip64_records(tmp_path):
             start, size = members[name]
             file.seek(start)
             assert file.read(size) == text
+
+
+def test_payload_that_differs_from_its_header_is_an_error():
+    def record(payload: bytes) -> bytes:
+        http = b"HTTP/1.1 200 OK\r\nContent-Length: 5\r\n\r\n" + payload
+        digest = base64.b32encode(hashlib.sha1(b"right").digest()).decode()
+        head = f"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:1>\r\nWARC-Target-URI: u\r\nWARC-Payload-Digest: sha1:{digest}\r\nContent-Length: {len(http)}\r\n\r\n"
+        return head.encode() + http + b"\r\n\r\n"
+
+    assert parse_record(record(b"right"))["payload"] == b"right"
+    # Made up for this test: payloads that were changed after the header was written.
+    for changed in (b"wrong", b"right and more"):
+        with pytest.raises(ValueError, match="does not match"):
+            parse_record(record(changed))

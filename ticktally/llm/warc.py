@@ -9,6 +9,7 @@ nothing is extracted.
 from __future__ import annotations
 
 import base64
+import hashlib
 import io
 import json
 import re
@@ -220,13 +221,17 @@ def _as_batch(rows: list[dict]) -> pa.RecordBatch:
 
 
 def parse_record(record: bytes) -> dict:
-    """The fields of one WARC record."""
+    """The fields of one WARC record; the payload of a response must have the digest and size stated."""
     head, _, rest = record.partition(b"\r\n\r\n")
     fields = dict(x.split(": ", 1) for x in head.decode().split("\r\n")[1:])
     http, _, payload = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
     size = int(re.search(rb"Content-Length: (\d+)", http)[1])
     refers_to = fields.get("WARC-Refers-To")
     digest = base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
+    if not refers_to:
+        stated, digest, size = (digest, size), hashlib.sha1(payload).hexdigest(), len(payload)
+        if stated != (digest, size):
+            raise ValueError(f"payload of {fields['WARC-Record-ID']} does not match its digest or size")
     return {
         "page_id": _page(fields["WARC-Record-ID"]),
         "url": fields["WARC-Target-URI"],
