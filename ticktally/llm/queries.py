@@ -12,12 +12,14 @@ from ticktally.llm.packing import cut_pieces, pack
 from ticktally.llm.sharding import assign_shards, rendezvous_shard
 from ticktally.llm.storage import new_folder
 from ticktally.llm.substrings import remove_repeats
+from ticktally.llm.token_counts import count_tokens
 from ticktally.llm.tokens import decode, encode
 from ticktally.llm.topk import top_products
 from ticktally.llm.toxicity import fit_toxicity, score_toxicity
 from ticktally.llm.warc import mark_revisits, read_archives, write_archives
 
 _SHARDS = 24
+_MOST_TOKENS = 4096
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -95,3 +97,11 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def top_embedding_products(spark: SparkSession, folder: str) -> DataFrame:
     """The 5 rows with the largest integer inner product for every 50th embedding."""
     return top_products(_table(spark, folder, "embeddings"), "vec_id % 50 = 0")
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a context of 4096 tokens."""
+    documents = _table(spark, folder, "documents")
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
+    counts = count_tokens(documents.select("doc_id", n_bytes, "text")).drop("text")
+    return counts.withColumn("over_limit", F.col("n_tokens") > _MOST_TOKENS)
