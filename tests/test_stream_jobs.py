@@ -103,6 +103,85 @@ def test_metric_stream_equals_batch(spark, odd, tmp_path, name):
     assert g == w, (set(g) - set(w), set(w) - set(g))
 
 
+def test_reject_counter_goes_on_after_a_restart(spark, odd, tmp_path):
+    def run(data, out):
+        SJ.rolling_email_counts(spark, data, out, max_files=1)
+        return SJ.rejected_tokens(spark, out)
+
+    summary = text_jobs.validation_summary(spark, odd).agg(F.sum("rejected")).first()[0]
+    assert run_in_two_phases(odd, tmp_path, run) == summary
+
+
+def test_rolling_counts_in_any_order_of_arrival(spark, odd, tmp_path):
+    rows = run_in_two_phases(odd, tmp_path, lambda d, o: SJ.rolling_word_counts(spark, d, o, max_files=1))
+    assert rows.select("line_id", "pos").distinct().count() == rows.count()
+    found = rows.groupBy("word").agg(F.count("*").alias("n"), F.countDistinct("running_total").alias("distinct"),
+                                     F.min("running_total").alias("low"), F.max("running_total").alias("total"))
+    assert found.filter("low != 1 OR n != total OR distinct != total").isEmpty()
+    assert normalized(found.select("word", "total").collect()) == normalized(text_jobs.word_totals(spark, odd).collect())
+
+
+def _copy_head(src, tmp_path, tables):
+    """A folder with these tables without rows, and the other inputs as they are."""
+    folder = tmp_path / "empty"
+    folder.mkdir()
+    for name in (*TABLES, "reporter_settings"):
+        table = pq.read_table(os.path.join(src, f"{name}.parquet"))
+        pq.write_table(table.slice(0, 0) if name in tables else table, folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("job", ["stream_report_snapshots", "stream_metric_report_messages", "stream_meter_series",
+                                 "stream_max_window_gauge", "stream_histogram_stats", "stream_rolling_word_counts"])
+def test_streams_of_empty_tables_give_no_rows(spark, tiny, tmp_path, job):
+    from ticktally.plans import stream_jobs
+
+    assert getattr(stream_jobs, job)(spark, _copy_head(tiny, tmp_path, TABLES)).collect() == []
+
+
+def test_window_gauge_of_closed_windows(spark, tiny, tmp_path):
+    """With a delay that no line exceeds, the rows are those of the batch job for the closed windows."""
+    got = run_in_two_phases(tiny, tmp_path, lambda d, o: SJ.max_window_gauge(spark, d, o, delay="12 hours", max_files=1))
+    newest = pc.max(pq.read_table(os.path.join(tiny, "text_lines.parquet"))["recv_ts"]).as_py()
+    want = text_jobs.max_window_gauge(spark, tiny).filter(
+        F.col("window_start") + F.expr("INTERVAL 10 SECONDS") <= F.lit(newest - timedelta(hours=12)))
+    rows = got.collect()
+    assert rows and normalized(rows) == normalized(want.select(*got.columns).collect())
+
+
+def _meter_steps(points, meters, rounds, delay_us, step_us=5_000_000, span_us=10_000_000):
+    """Every step as it closes after a round of updates, one update at a time."""
+    out, arrived, closed, newest, seen = [], {}, 0, 0, set()
+    for round_ in rounds:
+        for i in round_:
+            point_id, series, ts, value = points[i]
+            newest = max(newest, ts)
+            if series in meters and value is not None and point_id not in seen:
+                seen.add(point_id)
+                arrived.setdefault(series, []).append((ts, value))
+        last = (newest - delay_us) // step_us
+        for series, marks in arrived.items():
+            steps = {ts // step_us + j for ts, _ in marks for j in (1, 2)}
+            for step in (k for k in steps if closed < k <= last):
+                before = [value for ts, value in marks if ts < step * step_us]
+                inside = [value for ts, value in marks if step * step_us - span_us <= ts < step * step_us]
+                out.append((series, step * step_us, sum(before), sum(inside) / 10))
+        closed = max(closed, last)
+    return sorted(out)
+
+
+def test_meter_steps_hold_what_had_arrived_when_they_closed(spark, odd, tmp_path):
+    table = pq.read_table(os.path.join(odd, "metric_points.parquet"))
+    points = list(zip(table["point_id"].to_pylist(), table["series_id"].to_pylist(),
+                      np.array(table["point_ts"].cast("timestamp[us]").to_numpy(), "datetime64[us]").astype(int).tolist(), table["value"].to_pylist()))
+    meters = {row.series_id for row in metric_jobs._series(spark, odd, "meter").collect()}
+    got = run_in_two_phases(odd, tmp_path, lambda d, o: SJ.meter_series(spark, d, o, delay_s=3600, max_files=1))
+    n = len(points)
+    rounds = [range(n * i // PARTS, n * (i + 1) // PARTS) for i in range(PARTS)]
+    rows = sorted(tuple(row) for row in got.select("series_id", F.unix_micros("step_ts"), "count", "rate").collect())
+    assert rows and rows == _meter_steps(points, meters, rounds, 3_600_000_000)
+
+
 def test_live_series_stream_equals_batch(spark, odd, tmp_path):
     got = run_in_two_phases(odd, tmp_path, lambda d, o: SJ.live_series(spark, d, o, max_files=1))
     want = registry_jobs.live_series(spark, odd)

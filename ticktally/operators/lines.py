@@ -57,6 +57,12 @@ def email_tokens(lines: DataFrame, keep=("shard",)) -> DataFrame:
             .withColumnRenamed("word", "address"))
 
 
+def rejected_tokens(line: Column) -> Column:
+    """Number of tokens of a line that are no e-mail address; null for a null line."""
+    tokens = split_tokens(line)
+    return F.when(line.isNotNull(), F.size(tokens) - count_emails(tokens, line)).cast("long")
+
+
 def line_validation(lines: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Per distinct line: line_id, recv_ts, shard, tokens, accepted, rejected.
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -165,16 +165,11 @@ def meter_steps(marks: DataFrame, ts: str = "ts", weight: str = "weight",
             (F.coalesce("_span", F.lit(0)) / F.lit(float(span_s))).alias("rate"))
 
 
-def tick_aggregates(points: DataFrame, grid: TickGrid, span_s: int = 10,
-                    step_s: int = 5) -> DataFrame:
-    """Everything counters, meters and gauges need per (series_id, _k), in one pass.
+def tick_tags(grid: TickGrid, span_s: int = 10, step_s: int = 5) -> Column:
+    """Ticks that an update matters to, as an array of struct<k, seen>.
 
-    Each distinct update is tagged with the first tick that sees it (for the
-    cumulative sum and the latest reading) and with the ticks whose trailing
-    span holds it (for meter rates), so one shuffle serves all three kinds:
-    ``_n`` sum of non-null values seen first at the tick, ``_p`` latest
-    (point_ts, point_id, reading) seen first at the tick, ``_r`` sum of values
-    in the tick's trailing span.
+    ``seen`` marks the first tick that sees it; the others have it in their trailing
+    span, which only updates with a value count in.
     """
     if span_s % step_s:
         raise ValueError("span must be a multiple of step")
@@ -184,14 +179,27 @@ def tick_aggregates(points: DataFrame, grid: TickGrid, span_s: int = 10,
         F.sequence(F.lit(1).cast("long"), F.lit(m).cast("long")),
         lambda j: _ticks_for_step(b + j, grid, step_s)))
     vis = grid.visible_from(F.col("point_ts"))
-    tags = F.concat(
+    return F.concat(
         F.when(vis <= grid.last, F.array(F.struct(vis.alias("k"), F.lit(True).alias("seen"))))
         .otherwise(F.array().cast("array<struct<k:bigint,seen:boolean>>")),
         F.transform(F.when(F.col("value").isNotNull(), rate_ticks)
                     .otherwise(F.array().cast("array<bigint>")),
                     lambda k: F.struct(k.alias("k"), F.lit(False).alias("seen"))))
+
+
+def tick_aggregates(points: DataFrame, grid: TickGrid, span_s: int = 10,
+                    step_s: int = 5) -> DataFrame:
+    """Everything counters, meters and gauges need per (series_id, _k), in one pass.
+
+    Each distinct update is tagged with the first tick that sees it (for the
+    cumulative sum and the latest reading) and with the ticks whose trailing
+    span holds it (for meter rates), so one shuffle serves all three kinds:
+    ``_n`` sum of non-null values seen first at the tick, ``_p`` latest
+    (point_ts, point_id, reading) seen first at the tick, ``_r`` sum of values
+    in the tick's trailing span.
+    """
     tagged = points.select("series_id", "point_id", "point_ts", "value", "reading",
-                           F.explode(tags).alias("t"))
+                           F.explode(tick_tags(grid, span_s, step_s)).alias("t"))
     seen = F.col("t.seen")
     return tagged.groupBy("series_id", F.col("t.k").alias("_k")).agg(
         F.sum(F.when(seen, F.col("value"))).alias("_n"),

@@ -76,6 +76,16 @@ def stream_reject_meter(spark: SparkSession, folder: str, span_s: int = 10,
     return meter.filter(F.col("step_ts") <= limit)
 
 
+def stream_meter_series(spark: SparkSession, folder: str, delay_s: int = 3600) -> DataFrame:
+    """Marks so far and trailing rate of every meter series, once at each step that closes."""
+    return SJ.meter_series(spark, folder, run_dir(spark, "stream_meter_series"), delay_s)
+
+
+def stream_max_window_gauge(spark: SparkSession, folder: str) -> DataFrame:
+    """Largest total of any word per 10 s window, once the window closes, and the largest so far."""
+    return SJ.max_window_gauge(spark, folder, run_dir(spark, "stream_max_window_gauge"))
+
+
 def stream_counter_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Latest count of every counter series."""
     out = SJ.counter_totals(spark, folder, run_dir(spark, "stream_counter_totals"))

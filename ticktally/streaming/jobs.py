@@ -9,11 +9,15 @@ newest row per key.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ticktally.functions.names import sorted_map_json
 from ticktally.functions.stats import finish_stats, reservoir_stats
@@ -21,19 +25,22 @@ from ticktally.functions.text import is_email
 from ticktally.functions.time import floor_to, utc_date
 from ticktally.operators import lines as L
 from ticktally.operators import registry as R
-from ticktally.operators.counting import running_count, totals
-from ticktally.operators.metrics import latest_samples
-from ticktally.sources import read_input, stream_input
+from ticktally.operators.counting import running_count, totals, window_max_gauge
+from ticktally.operators.metrics import RESERVOIR_SIZE, latest_samples
+from ticktally.sources import METRIC_POINTS, TEXT_LINES, read_input, stream_input
 from ticktally.streaming.runner import (
-    carried,
+    counted_totals,
     latest_rows,
+    read_stored,
     run_available,
-    run_with_carry,
     write_changelog,
+    write_counted,
     write_files,
 )
+from ticktally.streaming.ticks import at_closed_ticks, close_steps, next_marks, tick_updates
 
 LINE_COLUMNS = ("line_id", "recv_ts", "shard", "line")
+STORED_LINES = T.StructType([TEXT_LINES[name] for name in LINE_COLUMNS])
 POINT_COLUMNS = ("point_id", "series_id", "point_ts", "value", "reading")
 REGISTRY_COLUMNS = ("event_id", "series_id", "event_ts", "action", "kind", "scope",
                     "metric_name", "variables")
@@ -69,7 +76,7 @@ def line_ingest(spark: SparkSession, source: str, out: str, max_files: int | Non
     """Ingest lines exactly once into ``out/lines``."""
     write_files(_distinct_lines(spark, source, max_files, copies_within), f"{out}/lines",
                 f"{out}/_ck")
-    return spark.read.parquet(f"{out}/lines").select(*LINE_COLUMNS)
+    return read_stored(spark, f"{out}/lines", STORED_LINES)
 
 
 WORD_TOTALS = T.StructType([T.StructField("word", T.StringType()),
@@ -132,39 +139,36 @@ def validation_summary(spark: SparkSession, source: str, out: str,
 
 def rolling_counts(spark: SparkSession, source: str, out: str,
                    tokens: Callable[[DataFrame], DataFrame], key: str,
-                   rejected: Callable[[DataFrame], DataFrame] | None = None,
-                   max_files: int | None = None, chunk_lines: int = 1 << 16) -> DataFrame:
+                   max_files: int | None = None, chunk_lines: int = 1 << 16,
+                   counters: dict[str, Column] | None = None) -> DataFrame:
     """One (key, running total) row per token, in arrival order across batches.
 
-    ``tokens`` turns lines into rows with line_id, pos and ``key``. Each
-    micro-batch is numbered like the batch job (per key and line-id range, so a
-    frequent one is spread over many tasks) and shifted by the totals stored
-    after the previous committed batch; the batch then stores its rows and the
-    new totals under ``batch=N`` folders. A replayed batch reads the same earlier
-    totals and overwrites its own folders, so the output stays exactly-once.
-
-    ``rejected`` turns lines into one row with a column of that name; each batch
-    stores its own under ``out/rejected``.
+    ``tokens`` turns lines into rows with line_id, pos and ``key``. Lines are first
+    stored once each, with the ``counters`` of ``write_counted``. The second query
+    keeps the total per key in Spark's state store. Each of its micro-batches is
+    numbered like the batch job (per key and line-id range, so a frequent one is
+    spread over many tasks), from the total that the key had before. A replayed
+    batch finds the same totals and overwrites its own rows.
     """
-    lines = _distinct_lines(spark, source, max_files)
-    counts = T.StructType([T.StructField(key, T.StringType()),
-                           T.StructField("total", T.LongType())])
-
-    def count(batch: DataFrame, batch_id: int, base: DataFrame) -> DataFrame:
-        toks = tokens(batch).select("line_id", "pos", key)
-        numbered = running_count(toks, key=key, chunk_lines=chunk_lines)
-        rows = numbered.join(base.withColumnRenamed("total", "_before"), key, "left") \
-            .select("line_id", "pos", key,
-                    (F.col("running_total") + F.coalesce("_before", F.lit(0)))
-                    .alias("running_total"))
-        rows.write.mode("overwrite").parquet(f"{out}/rows/batch={batch_id}")
-        if rejected is not None:
-            rejected(batch).write.mode("overwrite").parquet(f"{out}/rejected/batch={batch_id}")
-        return base.join(totals(toks, key=key, out="_n"), key, "full_outer").select(
-            key, (F.coalesce("total", F.lit(0)) + F.coalesce("_n", F.lit(0))).alias("total"))
-
-    run_with_carry(lines, count, counts, f"{out}/_totals", f"{out}/_ck")
-    return spark.read.parquet(f"{out}/rows").drop("batch")
+    write_counted(_distinct_lines(spark, source, max_files), f"{out}/lines", f"{out}/_ck_lines", counters or {})
+    lines = spark.readStream.schema(STORED_LINES).parquet(f"{out}/lines")
+    toks = tokens(lines).select("line_id", "pos", key)
+    counted = toks.groupBy(key).agg(F.count(F.lit(1)).alias("total"))
+    rows = toks.withColumn("total", F.lit(None).cast("long")).unionByName(counted, allowMissingColumns=True)
+    stored = T.StructType([*toks.schema, T.StructField("running_total", T.LongType())])
+
+    def number(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        new = batch.filter("total IS NULL").drop("total")
+        before = totals(new, key=key, out="_n").join(batch.filter("total IS NOT NULL").select(key, "total"), key) \
+            .select(key, (F.col("total") - F.col("_n")).alias("_before"))
+        running_count(new, key=key, chunk_lines=chunk_lines).join(before, key) \
+            .select("line_id", "pos", key, (F.col("running_total") + F.col("_before")).alias("running_total")) \
+            .write.mode("overwrite").parquet(f"{out}/rows/batch={batch_id}")
+        batch.unpersist()
+
+    run_available(rows.writeStream.outputMode("update").foreachBatch(number), f"{out}/_ck")
+    return read_stored(spark, f"{out}/rows", stored)
 
 
 def rolling_word_counts(spark: SparkSession, source: str, out: str,
@@ -177,18 +181,14 @@ def rolling_word_counts(spark: SparkSession, source: str, out: str,
 def rolling_email_counts(spark: SparkSession, source: str, out: str,
                          max_files: int | None = None, chunk_lines: int = 1 << 16) -> DataFrame:
     """Running total per valid address at every valid token; see ``rejected_tokens``."""
-    def rejected(lines: DataFrame) -> DataFrame:
-        return L.line_validation(lines, deduplicate=False) \
-            .agg(F.coalesce(F.sum("rejected"), F.lit(0)).alias("rejected"))
-
     return rolling_counts(spark, source, out,
                           lambda lines: L.email_tokens(L.with_at_sign(lines), keep=()), "address",
-                          rejected, max_files, chunk_lines)
+                          max_files, chunk_lines, {"rejected": F.sum(L.rejected_tokens(F.col("line")))})
 
 
 def rejected_tokens(spark: SparkSession, out: str) -> int:
     """The cumulative reject counter of ``rolling_email_counts`` after its last batch."""
-    return spark.read.parquet(f"{out}/rejected").agg(F.sum("rejected")).first()[0]
+    return counted_totals(spark, f"{out}/lines").get("rejected", 0)
 
 
 FEED = T.StructType([*WORD_TOTALS, T.StructField("valid", T.BooleanType())])
@@ -244,7 +244,26 @@ def window_counts_closed(spark: SparkSession, source: str, out: str, seconds: in
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                 "word", "total")
     write_files(agg, f"{out}/windows", f"{out}/_ck")
-    return spark.read.parquet(f"{out}/windows")
+    return read_stored(spark, f"{out}/windows", agg.schema)
+
+
+def max_window_gauge(spark: SparkSession, source: str, out: str, seconds: int = 10,
+                     delay: str = "10 seconds", max_files: int | None = None) -> DataFrame:
+    """The largest total of any word per closed window, and the largest so far.
+
+    Window totals feed a second aggregation in the same query, so each closed window
+    is stored once. Windows close in order of time, so the largest so far never
+    changes for a window that is stored.
+    """
+    lines = (_lines(spark, source, max_files).withWatermark("recv_ts", delay)
+             .dropDuplicatesWithinWatermark(["line_id"]))
+    size = f"{seconds} seconds"
+    per_word = L.tokenize(lines.select(*LINE_COLUMNS), keep=("recv_ts",)) \
+        .groupBy(F.window("recv_ts", size).alias("w"), "word").agg(F.count(F.lit(1)).alias("total"))
+    largest = per_word.groupBy(F.window(F.window_time("w"), size).alias("w")).agg(F.max("total").alias("total")) \
+        .select(F.col("w.start").alias("window_start"), "total")
+    write_files(largest, f"{out}/windows", f"{out}/_ck")
+    return window_max_gauge(read_stored(spark, f"{out}/windows", largest.schema))
 
 
 STEPS = T.StructType([T.StructField("step_start", T.TimestampType()),
@@ -299,29 +318,57 @@ def gauge_latest(spark: SparkSession, source: str, out: str,
     return latest_rows(spark, f"{out}/changes", GAUGE, ["series_id"])
 
 
-SAMPLES = T.StructType([T.StructField("series_id", T.StringType()),
-                        T.StructField("point_id", T.LongType()),
-                        T.StructField("point_ts", T.TimestampType()),
-                        T.StructField("value", T.LongType())])
+def meter_series(spark: SparkSession, source: str, out: str, delay_s: int = 3600, step_s: int = 5,
+                 span_s: int = 10, max_files: int | None = None) -> DataFrame:
+    """Count and trailing rate of every meter series at each closed step with marks in its span.
+
+    A step closes once event time, less ``delay_s``, has reached it. Marks that arrive
+    later count in the steps that close later.
+    """
+    kinds = R.latest_kind(R.distinct_events(read_input(spark, source, "series_registry")))
+    # updates of series that are registered for another kind only tell the time
+    points = _points(spark, source, max_files).join(kinds, "series_id", "left") \
+        .withColumn("series_id", F.when(F.coalesce("kind", F.lit("meter")) == "meter", F.col("series_id")))
+    updates = tick_updates(points, step_s, span_s, step_s, with_rows=False)
+    steps = at_closed_ticks(updates, step_s, delay_s, close_steps, next_marks).select(
+        "series_id", F.timestamp_seconds(F.col("tick") * step_s).alias("step_ts"), "count",
+        (F.col("in_span") / F.lit(float(span_s))).alias("rate"))
+    write_files(steps, f"{out}/steps", f"{out}/_ck")
+    return read_stored(spark, f"{out}/steps", steps.schema).join(kinds.filter("kind = 'meter'"), "series_id", "left_semi")
+
+
+SAMPLES = T.StructType([T.StructField("series_id", T.StringType()), T.StructField("slot", T.LongType()),
+                        *(T.StructField(x, T.ArrayType(T.LongType())) for x in ("point_ts", "point_id", "value"))])
+
+
+def _keep_latest(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The latest samples of one slot of a series, in the order of time and id."""
+    kept = np.array(json.loads(state.get[0]) if state.exists else [], np.int64).reshape(-1, 3)
+    for frame in frames:
+        rows = np.concatenate([kept, frame[["point_ts", "point_id", "value"]].to_numpy(np.int64)])
+        kept = rows[np.lexsort((rows[:, 1], rows[:, 0]))][-RESERVOIR_SIZE:]
+    state.update((json.dumps(kept.tolist()),))
+    yield pd.DataFrame({"series_id": [key[0]], "slot": [key[1]], "point_ts": [kept[:, 0].tolist()],
+                        "point_id": [kept[:, 1].tolist()], "value": [kept[:, 2].tolist()]})
 
 
 def histogram_stats(spark: SparkSession, source: str, out: str,
-                    max_files: int | None = None) -> DataFrame:
-    """Reservoir statistics of every series with samples, from the 500 latest kept of each.
+                    max_files: int | None = None, slots: int = 8) -> DataFrame:
+    """Reservoir statistics of every series with samples, from the 500 latest of each.
 
-    A hot series is trimmed before the shuffle. Series that the registry holds for
+    Each series keeps its latest samples in ``slots`` states of at most 500, dealt by
+    id, so a hot series is shared by as many tasks. Series that the registry holds for
     another kind are left out; those it does not know yet are kept.
     """
-    def keep(batch: DataFrame, batch_id: int, kept: DataFrame) -> DataFrame:
-        kinds = R.latest_kind(read_input(spark, source, "series_registry"))
-        samples = latest_samples(batch.filter(F.col("value").isNotNull())
-                                 .select(*SAMPLES.fieldNames()))
-        samples = samples.join(kinds.filter("kind != 'histogram'"), "series_id", "left_anti")
-        return latest_samples(kept.unionByName(samples.select(*SAMPLES.fieldNames())))
-
-    run_with_carry(_points(spark, source, max_files), keep, SAMPLES, f"{out}/samples",
-                   f"{out}/_ck")
-    return carried(spark, f"{out}/samples", SAMPLES).groupBy("series_id") \
+    others = R.latest_kind(R.distinct_events(read_input(spark, source, "series_registry"))).filter("kind != 'histogram'")
+    samples = _points(spark, source, max_files).filter(F.col("value").isNotNull()).join(others, "series_id", "left_anti") \
+        .select("series_id", F.pmod("point_id", F.lit(slots)).alias("slot"), F.unix_micros("point_ts").alias("point_ts"), "point_id", "value")
+    kept = samples.groupBy("series_id", "slot").applyInPandasWithState(
+        _keep_latest, SAMPLES, "samples string", "update", GroupStateTimeout.NoTimeout)
+    write_changelog(kept, f"{out}/changes", f"{out}/_ck")
+    latest = latest_rows(spark, f"{out}/changes", SAMPLES, ["series_id", "slot"])
+    rows = latest.select("series_id", F.inline(F.arrays_zip("point_ts", "point_id", "value")))
+    return latest_samples(rows).groupBy("series_id") \
         .agg(*reservoir_stats(F.col("value"))).select("series_id", *finish_stats())
 
 
@@ -348,7 +395,7 @@ def ingest_points(spark: SparkSession, source: str, table: str, checkpoint: str,
               .withColumn("point_date", utc_date(F.col("point_ts"))))
     write_files(stream.select(*POINT_COLUMNS, "point_date"), table, checkpoint,
                 partition_by=("point_date",))
-    return spark.read.parquet(table)
+    return read_stored(spark, table, T.StructType([*METRIC_POINTS, T.StructField("point_date", T.DateType())]))
 
 
 def ingest_registry(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -358,5 +405,6 @@ def ingest_registry(spark: SparkSession, source: str, table: str, checkpoint: st
     stream = (stream_input(spark, source, "series_registry", max_files)
               .dropDuplicates(["event_id"])
               .withColumn("variables", sorted_map_json(F.col("variables"))))
-    write_files(stream.select(*REGISTRY_COLUMNS), table, checkpoint)
-    return spark.read.parquet(table)
+    events = stream.select(*REGISTRY_COLUMNS)
+    write_files(events, table, checkpoint)
+    return read_stored(spark, table, events.schema)

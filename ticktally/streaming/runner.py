@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -36,25 +36,37 @@ def write_files(stream: DataFrame, path: str, checkpoint: str, partition_by=(),
 
 
 def write_changelog(stream: DataFrame, path: str, checkpoint: str,
-                    output_mode: str = "update", trigger: dict | None = None) -> None:
+                    output_mode: str = "update", trigger: dict | None = None,
+                    send: Callable[[DataFrame], None] | None = None) -> None:
     """Write every micro-batch's emitted rows under ``batch_id=N``.
 
     A replayed batch overwrites its own folder, so the changelog stays
-    exactly-once; ``latest_rows`` reads back the newest row per key.
+    exactly-once; ``latest_rows`` reads back the newest row per key. ``send``
+    gets the stored rows of each batch; a replayed batch is sent again.
     """
     def write_batch(df: DataFrame, batch_id: int) -> None:
-        df.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("overwrite") \
-            .parquet(f"{path}/batch_id={batch_id:010d}")
+        folder = f"{path}/batch_id={batch_id:010d}"
+        df.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(folder)
+        if send is not None:
+            send(df.sparkSession.read.schema(df.schema).parquet(folder))
 
     run_available(stream.writeStream.outputMode(output_mode).foreachBatch(write_batch),
                   checkpoint, trigger=trigger)
 
 
+def read_stored(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The rows stored under ``path``; none if no micro-batch has written there yet."""
+    none = spark.createDataFrame([], schema)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return none
+    return spark.read.schema(none.schema).parquet(path).select(*none.columns)
+
+
 def read_changelog(spark: SparkSession, path: str, schema) -> DataFrame:
     from pyspark.sql import types as T
 
-    full = T.StructType(list(schema.fields) + [T.StructField("_batch", T.LongType())])
-    return spark.read.schema(full).parquet(path)
+    return read_stored(spark, path, T.StructType([*schema.fields, T.StructField("_batch", T.LongType())]))
 
 
 def latest_rows(spark: SparkSession, path: str, schema, keys) -> DataFrame:
@@ -66,50 +78,26 @@ def latest_rows(spark: SparkSession, path: str, schema, keys) -> DataFrame:
     return latest.select(*keys, "_r.*").select(*schema.fieldNames())
 
 
-def _folder(spark: SparkSession, path: str):
-    """Hadoop path of ``path`` and its file system."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return folder, folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def committed_batches(spark: SparkSession, path: str) -> list[int]:
-    """Ids N of the ``batch=N`` folders under ``path`` whose write completed."""
-    folder, files = _folder(spark, path)
-    if not files.exists(folder):
-        return []
-    names = [(entry.getPath(), entry.getPath().getName()) for entry in files.listStatus(folder)]
-    return sorted(int(name[len("batch="):]) for entry, name in names
-                  if name.startswith("batch=") and files.exists(
-                      spark._jvm.org.apache.hadoop.fs.Path(entry, "_SUCCESS")))
-
+def write_counted(stream: DataFrame, path: str, checkpoint: str, counters: dict[str, Column]) -> None:
+    """Append a stream to a parquet table and keep counters of its rows beside it.
 
-def carried(spark: SparkSession, path: str, schema, before: int | None = None) -> DataFrame:
-    """The table that ``run_with_carry`` left after its last batch, or the last one ``before`` an id."""
-    earlier = [b for b in committed_batches(spark, path) if before is None or b < before]
-    if not earlier:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{path}/batch={earlier[-1]}")
+    ``counters`` are aggregates by name. They are observed while each micro-batch is
+    written and stored under the batch's number, so a replayed batch counts once;
+    ``counted_totals`` adds them up.
+    """
+    def write_batch(df: DataFrame, batch_id: int) -> None:
+        seen = Observation()
+        rows = df.observe(seen, *(value.alias(name) for name, value in counters.items())) if counters else df
+        rows.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        if counters:
+            counts = [(name, int(value or 0)) for name, value in seen.get.items()]
+            df.sparkSession.createDataFrame(counts, "name string, total long").coalesce(1) \
+                .write.mode("overwrite").parquet(f"{path}_counters/batch={batch_id}")
 
+    run_available(stream.writeStream.foreachBatch(write_batch), checkpoint)
 
-def run_with_carry(stream: DataFrame, step: Callable[[DataFrame, int, DataFrame], DataFrame],
-                   schema, path: str, checkpoint: str) -> None:
-    """Run ``step(batch, batch_id, table before) -> table after`` over the micro-batches.
 
-    The table after each batch is stored under ``path``. A replayed batch starts from
-    the same earlier table and overwrites its own, so each batch counts once. Tables
-    that no replay can need any more are removed if this run made them.
-    """
-    spark = stream.sparkSession
-    made: list[int] = []
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        step(batch, batch_id, carried(spark, path, schema, batch_id)) \
-            .write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
-        batch.unpersist()
-        made.append(batch_id)
-        if len(made) > 2:  # the last batch may be replayed and needs the table before it
-            folder, files = _folder(spark, f"{path}/batch={made.pop(0)}")
-            files.delete(folder, True)
-
-    run_available(stream.writeStream.foreachBatch(handle), checkpoint)
+def counted_totals(spark: SparkSession, path: str) -> dict[str, int]:
+    """The counters of ``write_counted`` over all batches so far."""
+    counts = read_stored(spark, f"{path}_counters", "name string, total long")
+    return {row.name: row.total for row in counts.groupBy("name").agg(F.sum("total").alias("total")).collect()}
