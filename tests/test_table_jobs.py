@@ -23,71 +23,23 @@ def test_ingest_resumes_without_repeating_rows(spark, tiny, tmp_path):
     assert first == again > 0
 
 
-def test_merged_table_skips_merged_batches_and_ignores_unlogged_versions(spark, tmp_path):
+def test_day_merges_take_in_days_in_any_order_and_rows_that_arrive_later(spark, tiny, tmp_path):
     from pyspark.sql import functions as F
-    from pyspark.sql import types as T
 
-    from ticktally.operators.tables import MergedTable
-
-    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
-    path = str(tmp_path / "t")
-    table = MergedTable(spark, path, schema)
-
-    def add(rows):
-        batch = spark.createDataFrame(rows, schema).withColumnRenamed("n", "_b")
-        return lambda cur: cur.join(batch, "k", "full_outer").select(
-            "k", (F.coalesce("n", F.lit(0)) + F.coalesce("_b", F.lit(0))).alias("n"))
-
-    assert table.merge("d1", add([("a", 1), ("b", 2)]))
-    assert not table.merge("d1", add([("a", 100)]))
-    # an interrupted merge: a version written without its log row
-    spark.createDataFrame([("zz", 9)], schema).write.parquet(f"{path}/v=00000002")
-    fresh = MergedTable(spark, path, schema)
-    assert sorted(fresh.read().collect()) == [("a", 1), ("b", 2)]
-    assert fresh.merge("d2", add([("a", 1)]))
-    assert sorted(MergedTable(spark, path, schema).read().collect()) == [("a", 2), ("b", 2)]
-
-
-def test_a_batch_with_more_rows_is_merged_again_with_those_after_it(spark, tmp_path):
-    from pyspark.sql import functions as F
-    from pyspark.sql import types as T
-
-    from ticktally.operators.tables import MergedTable
-
-    table = MergedTable(spark, str(tmp_path / "t"), T.StructType([T.StructField("n", T.LongType())]))
-
-    def add(n):
-        row = spark.createDataFrame([(n,)], table.schema)
-        return lambda cur: cur.union(row).agg(F.sum("n").alias("n"))
-
-    def merge(days):
-        return [day for day, n in sorted(days.items()) if table.merge(day, add(n), n)]
-
-    assert merge({"d1": 1, "d3": 100}) == ["d1", "d3"]
-    assert merge({"d1": 1, "d3": 100}) == []
-    assert merge({"d1": 1, "d2": 10, "d3": 100}) == ["d2", "d3"]
-    assert merge({"d1": 2, "d2": 10, "d3": 100}) == ["d1", "d2", "d3"]
-    assert table.read().first().n == 112
-
-
-def test_day_merges_take_in_rows_that_arrive_later(spark, tiny, tmp_path):
-    from ticktally.operators.tables import MergedTable
     from ticktally.plans import registry_jobs, text_jobs
     from ticktally.sources import read_input
     from tests.oracle import normalized
 
-    words = MergedTable(spark, str(tmp_path / "w"), table_jobs.WORD_TOTALS)
-    lines = read_input(spark, tiny, "text_lines")
-    series = MergedTable(spark, str(tmp_path / "s"), table_jobs.LIVE_SERIES)
-    events = read_input(spark, tiny, "series_registry")
-    # first every other row of each day, then all of them
-    for some in ("{} % 2 = 0", "{} is not null"):
-        table_jobs.merge_word_totals_by_day(spark, lines.where(some.format("line_id")), words)
-        table_jobs.merge_live_series_by_day(spark, events.where(some.format("event_id")), series)
+    words, series = str(tmp_path / "w"), str(tmp_path / "s")
+    lines, events = read_input(spark, tiny, "text_lines"), read_input(spark, tiny, "series_registry")
+    # every other row of all days, then whole days, the later ones first and one of them twice
+    for days, step in (("true", 2), ("{} >= '2026-02-06'", 1), ("{} < '2026-02-07'", 1)):
+        table_jobs.merge_word_totals(lines.where(days.format("recv_ts")).where(F.col("line_id") % step == 0), words)
+        table_jobs.merge_live_series(events.where(days.format("event_ts")).where(F.col("event_id") % step == 0), series)
     want = text_jobs.word_totals(spark, tiny)
-    assert normalized(words.read().select(*want.columns).collect()) == normalized(want.collect())
+    assert normalized(table_jobs.stored_word_totals(spark, words).select(*want.columns).collect()) == normalized(want.collect())
     want = registry_jobs.live_series(spark, tiny)
-    assert normalized(series.read().select(*want.columns).collect()) == normalized(want.collect())
+    assert normalized(table_jobs.stored_live_series(spark, series).select(*want.columns).collect()) == normalized(want.collect())
 
 
 def test_quarantine_tables_split_distinct_points(spark, odd, tmp_path):

@@ -8,19 +8,16 @@ them at its own long-lived locations and resume from them.
 
 from __future__ import annotations
 
-from datetime import date, datetime, time, timedelta, timezone
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ticktally.functions.names import label_entries, labels_json, qualified_name
+from ticktally.functions.names import labels_json
 from ticktally.functions.time import utc_date
-from ticktally.operators import counting, lines as L
+from ticktally.operators import lines as L
 from ticktally.operators import registry as R
 from ticktally.operators.metrics import quarantine
-from ticktally.operators.tables import MergedTable
-from ticktally.session import run_dir, shared_dir
+from ticktally.session import run_dir
 from ticktally.sources import read_input
 from ticktally.streaming.jobs import (
     POINT_COLUMNS,
@@ -28,6 +25,7 @@ from ticktally.streaming.jobs import (
     ingest_points,
     ingest_registry,
 )
+from ticktally.streaming.runner import read_stored
 
 # ---------------------------------------------------------------- ingest
 
@@ -69,128 +67,89 @@ def write_registry_quarantine(spark: SparkSession, folder: str, out: str) -> Non
 # ---------------------------------------------------------------- day merges
 
 
-def _day_bounds(d: date):
-    start = datetime.combine(d, time(0), tzinfo=timezone.utc)
-    return start, start + timedelta(days=1)
-
+def merge_days(rows: DataFrame, path: str) -> None:
+    """Put whole days into a table partitioned by ``day``, in place of what it holds for them.
 
-def _days(df: DataFrame, ts: str) -> list[tuple[date, int]]:
-    """The UTC dates present in ``df`` with their number of rows (one small row per day), in order."""
-    return [(r.d, r.n) for r in df.groupBy(utc_date(F.col(ts)).alias("d"))
-            .agg(F.count(F.lit(1)).alias("n")).orderBy("d").collect() if r.d is not None]
+    Spark swaps only the partitions of the days in ``rows``, so merging a day again
+    changes nothing, and a day with late rows is replaced by its new state.
+    """
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
 
 
-WORD_TOTALS = T.StructType([
+WORD_DAYS = T.StructType([
     T.StructField("word", T.StringType()),
-    T.StructField("total", T.LongType()),
-    T.StructField("last_date", T.DateType()),
+    T.StructField("n", T.LongType()),
+    T.StructField("day", T.DateType()),
 ])
 
 
-def merge_word_totals_by_day(spark: SparkSession, lines: DataFrame, table: MergedTable) -> None:
-    """Merge each UTC day of lines into a word-totals table, oldest day first.
-
-    A day that has got more lines since its merge is merged again, with those after it.
+def merge_word_totals(lines: DataFrame, path: str) -> None:
+    """Merge the UTC days of ``lines`` into a table with a row per day and word.
 
-    Copies of a line share its receive time, so de-duplicating once and then
-    taking one day at a time (a filter that reaches the scan) is exact.
+    ``lines`` holds all lines of its days. Copies of a line share its receive time,
+    so they are dropped within their day.
     """
     unique = L.distinct_lines(lines, ("line_id", "recv_ts", "line"))
-    for d, rows in _days(lines, "recv_ts"):
-        lo, hi = _day_bounds(d)
-        day = unique.filter((F.col("recv_ts") >= F.lit(lo)) & (F.col("recv_ts") < F.lit(hi)))
-        batch = counting.totals(L.tokenize(day, keep=()), out="_n")
+    words = L.tokenize(unique.withColumn("day", utc_date(F.col("recv_ts"))), keep=("day",))
+    merge_days(words.groupBy("day", "word").agg(F.count(F.lit(1)).alias("n")), path)
 
-        def combine(cur: DataFrame, batch=batch, d=d) -> DataFrame:
-            j = cur.join(batch, "word", "full_outer")
-            return j.select(
-                "word",
-                (F.coalesce("total", F.lit(0)) + F.coalesce("_n", F.lit(0))).cast("long")
-                .alias("total"),
-                F.when(F.col("_n").isNotNull(), F.lit(d)).otherwise(F.col("last_date"))
-                .alias("last_date"))
 
-        table.merge(d.isoformat(), combine, rows)
+def stored_word_totals(spark: SparkSession, path: str) -> DataFrame:
+    """Total and last day of every word over all merged days."""
+    return read_stored(spark, path, WORD_DAYS).groupBy("word").agg(
+        F.sum("n").alias("total"), F.max("day").alias("last_date"))
 
 
 def word_totals_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Word totals kept in a stored table, merged one UTC day of lines at a time."""
-    table = MergedTable(spark, run_dir(spark, "word_totals_upsert"), WORD_TOTALS)
-    lines = read_input(spark, folder, "text_lines")
-    merge_word_totals_by_day(spark, lines, table)
-    return table.read()
-
-
-LIVE_SERIES = T.StructType([
-    T.StructField("series_id", T.StringType()),
-    T.StructField("kind", T.StringType()),
-    T.StructField("added_at", T.TimestampType()),
-    T.StructField("qualified_name", T.StringType()),
-    T.StructField("labels", T.StringType()),
-])
+    table = run_dir(spark, "word_totals_upsert")
+    merge_word_totals(read_input(spark, folder, "text_lines"), table)
+    return stored_word_totals(spark, table)
 
 
-def _day_changes(events: DataFrame) -> DataFrame:
-    """Per series, the net effect of one batch of state-moving events."""
-    order = F.struct("event_ts", "event_id")
-    ev = events.withColumn("_o", order)
-    last_remove = F.max(F.when(F.col("action") == "remove", F.col("_o")))
-    is_add = F.col("action") == "add"
-    per = ev.groupBy("series_id").agg(
-        F.max_by("action", "_o").alias("_last_action"),
-        last_remove.alias("_last_remove"),
-        F.collect_list(F.when(is_add, F.struct("_o", "kind"))).alias("_adds"),
-        F.max_by(F.struct("scope", "metric_name", "variables"),
-                 F.when(is_add, F.col("_o"))).alias("_latest"))
-    after = F.filter("_adds", lambda a: F.col("_last_remove").isNull()
-                     | (a["_o"] > F.col("_last_remove")))
-    first_add = F.array_min(after)
-    latest_add = F.col("_latest")
-    q = qualified_name(latest_add["scope"], latest_add["metric_name"])
-    return per.select(
-        "series_id", "_last_action", F.col("_last_remove").isNotNull().alias("_removed"),
-        first_add["_o"]["event_ts"].alias("_start_ts"), first_add["kind"].alias("_start_kind"),
-        q.alias("_qname"),
-        labels_json(label_entries(latest_add["variables"], q)).alias("_labels"))
-
-
-def merge_live_series_by_day(spark: SparkSession, registry: DataFrame, table: MergedTable) -> None:
-    """Merge each UTC day of registry events into the live-series table.
-
-    Within a day events apply in (event_ts, event_id) order: a starting or
-    relabelling add upserts the row, an ending remove deletes it. A day with new
-    events since its merge is merged again, with those after it.
+SERIES_DAYS = (
+    "series_id string, last_action string, removed boolean, start struct<at: timestamp, id: bigint, kind: string>, "
+    "added struct<at: timestamp, id: bigint, qualified_name: string, labels: string>, day date")
+
+
+def merge_live_series(registry: DataFrame, path: str) -> None:
+    """Merge the UTC days of registry events into a table with a row per day and series.
+
+    A row tells what the day did to the series: its last action, whether it was
+    removed, its first add after that (``start``) and its latest add (``added``).
+    ``registry`` holds all events of its days.
     """
-    shared_dir(spark)
-    # De-duplicated once and kept in the shared checkpoint folder; every day reads it.
     events = R.distinct_events(registry).filter(
-        F.col("kind").isin(*R.SUPPORTED_KINDS) & F.col("action").isin("add", "remove")) \
-        .checkpoint(eager=True)
-    for d, rows in _days(events, "event_ts"):
-        lo, hi = _day_bounds(d)
-        day = events.filter((F.col("event_ts") >= F.lit(lo)) & (F.col("event_ts") < F.lit(hi)))
-        changes = _day_changes(day)
-
-        def combine(cur: DataFrame, changes=changes) -> DataFrame:
-            j = cur.join(changes, "series_id", "full_outer")
-            keep_lifetime = F.col("kind").isNotNull() & ~F.col("_removed")
-            upsert = F.col("_last_action") == "add"
-            return j.filter(F.col("_last_action").isNull() | upsert).select(
-                "series_id",
-                F.when(F.col("_last_action").isNull() | keep_lifetime, F.col("kind"))
-                .otherwise(F.col("_start_kind")).alias("kind"),
-                F.when(F.col("_last_action").isNull() | keep_lifetime, F.col("added_at"))
-                .otherwise(F.col("_start_ts")).alias("added_at"),
-                F.when(upsert, F.col("_qname")).otherwise(F.col("qualified_name"))
-                .alias("qualified_name"),
-                F.when(upsert, F.col("_labels")).otherwise(F.col("labels")).alias("labels"))
-
-        table.merge(d.isoformat(), combine, rows)
+        F.col("kind").isin(*R.SUPPORTED_KINDS) & F.col("action").isin("add", "remove"))
+    named = R.with_names(events).select(
+        "series_id", utc_date(F.col("event_ts")).alias("day"), "action", "kind", "qualified_name",
+        F.struct(F.col("event_ts").alias("at"), F.col("event_id").alias("id")).alias("o"), labels_json(F.col("labels")).alias("labels"))
+    is_add = F.col("action") == "add"
+    day = Window.partitionBy("series_id", "day")
+    removed = F.max(F.when(~is_add, F.col("o"))).over(day)
+    rows = named.withColumn("removed", removed).groupBy("series_id", "day").agg(
+        F.max_by("action", "o").alias("last_action"), F.first("removed").isNotNull().alias("removed"),
+        F.min(F.when(is_add & (F.col("removed").isNull() | (F.col("o") > F.col("removed"))), F.struct("o.at", "o.id", "kind"))).alias("start"),
+        F.max(F.when(is_add, F.struct("o.at", "o.id", "qualified_name", "labels"))).alias("added"))
+    merge_days(rows, path)
+
+
+def stored_live_series(spark: SparkSession, path: str) -> DataFrame:
+    """The series that are registered after all merged days.
+
+    A lifetime starts with the first add since the last day that removed the series.
+    """
+    days = read_stored(spark, path, SERIES_DAYS)
+    removed = days.filter("removed").groupBy("series_id").agg(F.max("day").alias("_removed"))
+    since = F.col("_removed").isNull() | (F.col("day") >= F.col("_removed"))
+    return days.join(removed, "series_id", "left").groupBy("series_id").agg(
+        F.max_by("last_action", "day").alias("last_action"), F.min(F.when(since, F.col("start"))).alias("start"),
+        F.max("added").alias("added")).filter("last_action = 'add'").select(
+            "series_id", "start.kind", F.col("start.at").alias("added_at"), "added.qualified_name", "added.labels")
 
 
 def live_series_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Currently registered series kept in a stored table, merged day by day."""
-    table = MergedTable(spark, run_dir(spark, "live_series_upsert"), LIVE_SERIES)
-    registry = read_input(spark, folder, "series_registry")
-    merge_live_series_by_day(spark, registry, table)
-    return table.read()
+    table = run_dir(spark, "live_series_upsert")
+    merge_live_series(read_input(spark, folder, "series_registry"), table)
+    return stored_live_series(spark, table)
