@@ -6,7 +6,8 @@ from tests.oracle import assert_matches_reference
 REGISTRY = ["metric_names", "metric_labels", "label_collisions", "unsupported_series",
             "series_lifetimes", "live_series", "registry_event_outcomes"]
 METRICS = ["counter_totals", "counter_series", "meter_series", "gauge_latest", "gauge_series",
-           "histogram_reservoir", "histogram_stats", "histogram_series", "point_quarantine"]
+           "histogram_reservoir", "histogram_stats", "histogram_series", "point_quarantine",
+           "silent_series"]
 
 
 @pytest.mark.parametrize("job", REGISTRY)
@@ -19,6 +20,10 @@ def test_metrics_match_reference_sql(spark, sf001, job):
     assert_matches_reference(getattr(metric_jobs, job)(spark, sf001), sf001, job)
 
 
+def test_silent_series_on_odd_rows(spark, odd):
+    assert_matches_reference(metric_jobs.silent_series(spark, odd), odd, "silent_series")
+
+
 def test_approx_quantiles_within_rank_bound(spark, sf001):
     import math
 

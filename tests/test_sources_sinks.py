@@ -31,6 +31,37 @@ def test_write_messages_to_folder(spark, tiny, tmp_path):
                for r in back)
 
 
+def test_messages_written_twice_or_after_a_stop_are_there_once(spark, tiny, tmp_path):
+    import os
+    import shutil
+
+    from tests.oracle import normalized
+
+    out = str(tmp_path / "out")
+    first = normalized(report_jobs.metric_report_messages(spark, tiny, setting_id=580, out=out).collect())
+    assert first and normalized(report_jobs.metric_report_messages(spark, tiny, setting_id=580, out=out).collect()) == first
+    # a job that was stopped had not written some ticks yet
+    for tick in sorted(x for x in os.listdir(out) if x.startswith("tick="))[2::2]:
+        shutil.rmtree(os.path.join(out, tick))
+    assert normalized(report_jobs.metric_report_messages(spark, tiny, setting_id=580, out=out).collect()) == first
+
+
+def test_received_records(spark):
+    from ticktally.operators.messages import received_records
+
+    # made-up messages for the test
+    gauge = '{"type": "gauge", "name": "n", "time_stamp": 1000, "metric": {"b": "1", "a": null}, "value": {"value": {"y": 1, "x": null}}}'
+    same = '{"value": {"value": {"x": null, "y": 1}}, "type": "gauge", "name": "n", "metric": {"a": null, "b": "1"}, "time_stamp": 1000}'
+    counter = '{"type": "counter", "cluster": "c", "host": "h", "time_stamp": null, "metric": {}, "value": {"count": 9007199254740993}}'
+    values = [gauge, same, gauge[:20], counter, "[1]", "7", "null", "", None]
+    rows = received_records(spark.createDataFrame([("k", x) for x in values], "key string, value string")).collect()
+    found = {row.type: row for row in rows}
+    assert len(rows) == 2
+    assert found["gauge"].tick.timestamp() == 1 and found["gauge"].labels == '{"a":null,"b":"1"}'
+    assert found["gauge"].reading == '{"x":null,"y":1}' and found["gauge"].cluster is None
+    assert (found["counter"]["count"], found["counter"].tick, found["counter"].labels) == (9007199254740993, None, "{}")
+
+
 def test_text_file_stream(spark, tmp_path):
     from ticktally.sources.text import stream_text_lines
     from ticktally.streaming.runner import write_files

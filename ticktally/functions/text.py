@@ -2,6 +2,13 @@
 
 from __future__ import annotations
 
+import re
+import sys
+import unicodedata
+from collections.abc import Iterator
+from functools import lru_cache
+from itertools import groupby
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,3 +45,21 @@ def count_emails(tokens: Column, line: Column) -> Column:
     """Number of valid e-mail tokens in an array; lines without '@' skip the regex."""
     return F.when(F.instr(line, "@") > 0,
                   F.size(F.filter(tokens, is_email))).otherwise(F.lit(0))
+
+
+@lru_cache(maxsize=1)
+def _word_pattern() -> re.Pattern:
+    """Longest runs of letters, marks and decimal digits (Unicode categories L, M and Nd)."""
+    inside = (code for code in range(sys.maxunicode + 1)
+              if (kind := unicodedata.category(chr(code)))[0] in "LM" or kind == "Nd")
+    runs = [[code for _, code in run] for _, run in groupby(enumerate(inside), lambda pair: pair[1] - pair[0])]
+    return re.compile("[" + "".join(f"\\U{run[0]:08x}-\\U{run[-1]:08x}" for run in runs) + "]+")
+
+
+def plain_words(line: str) -> Iterator[tuple[str, int]]:
+    """Words of a line whatever their case and the punctuation around them, each with weight 1.
+
+    Compatibility forms and case are folded first, so ``ﬁne`` is ``fine`` and ``Straße`` is ``strasse``.
+    """
+    folded = unicodedata.normalize("NFKC", unicodedata.normalize("NFKC", line).casefold())
+    return ((word, 1) for word in _word_pattern().findall(folded))

@@ -8,10 +8,12 @@ columns instead of the text.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ticktally.functions.text import count_emails, is_email, split_tokens
 from ticktally.operators.dedupe import distinct_by_id
@@ -46,6 +48,38 @@ def tokenize(lines: DataFrame, keep=("recv_ts", "shard"),
         F.posexplode(split(F.col(line))).alias("pos", "word"))
 
 
+TOKENS_AT_ONCE = 100_000
+
+
+def tokenize_with(lines: DataFrame, tokenizer: Callable[[str], Iterable[tuple[str, int]]],
+                  keep=()) -> DataFrame:
+    """The ``keep`` columns, word and weight of every record that ``tokenizer`` makes of a line.
+
+    ``tokenizer`` is any Python code that turns one line into (word, weight) pairs; it runs
+    on the executors, on batch and streaming lines alike. Null lines are left out. Where a
+    column expression can do the work, ``tokenize`` is faster.
+    """
+    keep = list(keep)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, words, weights = [], [], []
+            for row, line in enumerate(batch["line"]):
+                for word, weight in tokenizer(line.as_py()):
+                    rows.append(row)
+                    words.append(word)
+                    weights.append(weight)
+                if rows and (len(rows) >= TOKENS_AT_ONCE or row == batch.num_rows - 1):
+                    kept = batch.select(keep).take(pa.array(rows, pa.int64())).columns if keep else []
+                    yield pa.RecordBatch.from_arrays([*kept, pa.array(words, pa.string()), pa.array(weights, pa.int64())],
+                                                     [*keep, "word", "weight"])
+                    rows, words, weights = [], [], []
+
+    schema = T.StructType([*(lines.schema[x] for x in keep), T.StructField("word", T.StringType()),
+                           T.StructField("weight", T.LongType())])
+    return lines.filter(F.col("line").isNotNull()).select(*keep, "line").mapInArrow(run, schema)
+
+
 def email_tokens(lines: DataFrame, keep=("shard",)) -> DataFrame:
     """Tokens that are wholly an e-mail address: line_id, pos, ``keep``, address.
 

@@ -11,6 +11,8 @@ whose size does not depend on the number of updates.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -405,6 +407,33 @@ def approx_quantiles(points: DataFrame, series: DataFrame,
                             for i, p in enumerate(probs)])
 
 
+# ---------------------------------------------------------------- silence
+
+
+def silent_series(points: DataFrame, events: DataFrame, end: datetime, gap_s: int = 86_400) -> DataFrame:
+    """Times of more than ``gap_s`` seconds in which a registered series got no update.
+
+    A lifetime is cut by its start, its end (at most ``end``) and the updates in it. Of the
+    updates within ``gap_s`` of each other only the first and last of a bucket of that length
+    can border such a gap, so a hot series sends two times per bucket and task.
+    """
+    from ticktally.operators.registry import series_lifetimes
+
+    until = F.least(F.coalesce("removed_at", F.lit(end)), F.lit(end))
+    lives = series_lifetimes(events).filter(F.col("added_at") < F.lit(end)).withColumn("until", until)
+    life = ["series_id", "kind", "added_at", "removed_at", "until"]
+    borders = points.select("series_id", "point_ts").join(lives, "series_id") \
+        .filter((F.col("point_ts") > F.col("added_at")) & (F.col("point_ts") < F.col("until"))) \
+        .groupBy(*life, bucket_index(F.col("point_ts"), gap_s)).agg(F.min("point_ts").alias("a"), F.max("point_ts").alias("b"))
+    cuts = borders.select(*life, F.explode(F.array("a", "b")).alias("silent_from")) \
+        .unionByName(lives.select(*life, F.explode(F.array("added_at", "until")).alias("silent_from")))
+    following = F.lead("silent_from").over(Window.partitionBy(*life).orderBy("silent_from"))
+    is_long = F.unix_micros("silent_to") - F.unix_micros("silent_from") > gap_s * MICROS
+    lives_on = F.col("removed_at").isNull() | (F.col("removed_at") > F.lit(end))
+    return cuts.withColumn("silent_to", following).filter(is_long).select(
+        "series_id", "kind", "silent_from", "silent_to", ((F.col("silent_to") == F.lit(end)) & lives_on).alias("ongoing"))
+
+
 # ---------------------------------------------------------------- quarantine
 
 

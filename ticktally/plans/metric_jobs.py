@@ -98,3 +98,8 @@ def approx_series_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def point_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct update with its copies and first quarantine reason (or null)."""
     return M.quarantine(_points(spark, folder), R.distinct_events(_registry(spark, folder)))
+
+
+def silent_series(spark: SparkSession, folder: str, gap_s: int = 86_400, end: datetime = REPORT_END) -> DataFrame:
+    """Registered series that got no update for longer than ``gap_s`` seconds, and when."""
+    return M.silent_series(_points(spark, folder), R.distinct_events(_registry(spark, folder)), end, gap_s)

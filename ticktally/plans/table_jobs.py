@@ -19,13 +19,13 @@ from ticktally.operators import registry as R
 from ticktally.operators.metrics import quarantine
 from ticktally.session import run_dir
 from ticktally.sources import read_input
+from ticktally.sources.tables import read_stored
 from ticktally.streaming.jobs import (
     POINT_COLUMNS,
     REGISTRY_COLUMNS,
     ingest_points,
     ingest_registry,
 )
-from ticktally.streaming.runner import read_stored
 
 # ---------------------------------------------------------------- ingest
 

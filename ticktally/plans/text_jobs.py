@@ -3,12 +3,13 @@ word counts, windows and the text jobs' own metrics."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ticktally.functions.text import plain_words
 from ticktally.functions.time import REPORT_END, REPORT_START, TickGrid
 from ticktally.operators import counting, lines as L
 from ticktally.operators.metrics import cumulative_at_ticks, meter_at_ticks, meter_steps
@@ -42,6 +43,13 @@ def email_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return L.email_tokens(lines, keep=("shard",)).select("line_id", "pos", "shard", "address")
 
 
+def custom_tokenizer_counts(spark: SparkSession, folder: str,
+                            tokenizer: Callable[[str], Iterable[tuple[str, int]]] = plain_words) -> DataFrame:
+    """Total weight per word of whatever ``tokenizer`` makes of the lines."""
+    lines = L.distinct_lines(_lines(spark, folder), ("line_id", "line"))
+    return counting.totals(L.tokenize_with(lines, tokenizer), weight="weight")
+
+
 def email_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences of each valid e-mail address over all lines."""
     return counting.totals(email_tokens(spark, folder), key="address")

@@ -20,13 +20,26 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as it knows it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
+def read_stored(spark: SparkSession, path: str, schema, file_format: str = "parquet") -> DataFrame:
+    """The rows that jobs have stored under ``path``; none if nothing was written there yet."""
+    none = spark.createDataFrame([], schema)
+    fs, hpath = _file_system(spark, path)
+    if not fs.exists(hpath):
+        return none
+    return spark.read.schema(none.schema).format(file_format).load(path).select(*none.columns)
+
+
 def stream_input(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the input table ``name`` from ``folder`` in file order."""

@@ -28,10 +28,10 @@ from ticktally.operators import registry as R
 from ticktally.operators.counting import running_count, totals, window_max_gauge
 from ticktally.operators.metrics import RESERVOIR_SIZE, latest_samples
 from ticktally.sources import METRIC_POINTS, TEXT_LINES, read_input, stream_input
+from ticktally.sources.tables import read_stored
 from ticktally.streaming.runner import (
     counted_totals,
     latest_rows,
-    read_stored,
     run_available,
     write_changelog,
     write_counted,

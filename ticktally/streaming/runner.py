@@ -12,6 +12,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ticktally.sources.tables import read_stored
+
 
 def run_available(writer, checkpoint: str, timeout_s: float | None = None,
                   trigger: dict | None = None):
@@ -54,15 +56,6 @@ def write_changelog(stream: DataFrame, path: str, checkpoint: str,
                   checkpoint, trigger=trigger)
 
 
-def read_stored(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The rows stored under ``path``; none if no micro-batch has written there yet."""
-    none = spark.createDataFrame([], schema)
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
-        return none
-    return spark.read.schema(none.schema).parquet(path).select(*none.columns)
-
-
 def read_changelog(spark: SparkSession, path: str, schema) -> DataFrame:
     from pyspark.sql import types as T
 
