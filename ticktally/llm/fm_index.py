@@ -50,29 +50,27 @@ class FmIndex:
         text = np.zeros(int(ends[-1]), np.int64)
         text[ragged(self.starts, sizes)] = numbers + 1
         self.text = text
-        shorter, longer = self._prefix_ranks(length - 1), self._prefix_ranks(length)
+        rank, size = self.text, 1
+        while 2 * size < length:
+            rank, size = self._longer_ranks(rank, size), 2 * size
+        shorter, longer = (self._longer_ranks(rank, x - size) if x > size else rank for x in (length - 1, length))
         order = np.argsort(longer, kind="stable")
         self.borders = np.r_[np.flatnonzero(np.diff(shorter[order], prepend=-1)), len(text)]
         self.matrix = WaveletMatrix(text[order - 1], len(symbols) + 1)
         self.first = offsets_of(np.bincount(text, minlength=len(symbols) + 1))[:-1]
 
-    def _prefix_ranks(self, length: int) -> np.ndarray:
-        """Rank of each place by the ``length`` words from there on, by doubling."""
-        rank, size = self.text, 1
-        while size < length:
-            step = min(size, length - size)
-            after = np.r_[rank[step:], np.zeros(min(step, len(rank)), np.int64)][: len(rank)]
-            rank = np.unique(rank * (int(rank.max()) + 1) + after, return_inverse=True)[1]
-            size += step
-        return rank
+    def _longer_ranks(self, rank: np.ndarray, step: int) -> np.ndarray:
+        """Rank of each place by its words up to ``step`` further than in ``rank``."""
+        after = np.r_[rank[step:], np.zeros(min(step, len(rank)), np.int64)][: len(rank)]
+        return np.unique(rank * (int(rank.max()) + 1) + after, return_inverse=True)[1]
 
-    def repeated_runs(self) -> np.ndarray:
-        """Places where a run of ``length`` words starts that also starts elsewhere.
+    def repeated_runs(self, passages: np.ndarray) -> np.ndarray:
+        """Places in these passages where a run of ``length`` words starts that also starts elsewhere.
 
         All passages are matched at once from their last word to their first. The interval of the
         current run is widened to drop its last word whenever it has the full length.
         """
-        order = np.argsort(-self.sizes, kind="stable")
+        order = passages[np.argsort(-self.sizes[passages], kind="stable")]
         ends, sizes = (self.starts + self.sizes)[order], self.sizes[order]
         low, high = np.zeros(len(order), np.int64), np.full(len(order), len(self.text))
         found = [np.zeros(0, np.int64)]

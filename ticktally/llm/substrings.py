@@ -4,9 +4,10 @@ A window is a run of a fixed number of words. Each window names an anchor: the r
 length inside it with the smallest hash. Equal windows have equal anchors, so windows are compared
 only with those of the same anchor, and anchors that occur once need no comparison at all.
 
-The passages around all other anchors are dealt into shards by anchor. Each shard builds an FM-index
-over its passages and streams them through it by backward search, which tells the windows that start
-more than once. The few anchors that occur too often for one shard have their windows counted by hash.
+The passages around all other anchors are counted, so that each different one is handled once however
+often it was copied, and dealt into shards by anchor. Each shard builds an FM-index over its passages and
+streams them through it by backward search, which tells the windows that start more than once. Anchors
+that occur too often for one shard give way to the whole window, which deals their windows out evenly.
 """
 
 from __future__ import annotations
@@ -40,20 +41,20 @@ def repeated_passages(docs: DataFrame, words: int = 35, most_per_anchor: int = 2
     texts = source.select("text")
     counts = texts.mapInArrow(lambda batches: _count_anchors(batches, words), "anchor long, rows long").groupBy("anchor").agg(F.sum("rows").alias("rows"))
     repeated = cut_lineage(counts.where("rows > 1"))
-    number, rows, longest = repeated.agg(F.count("*"), F.coalesce(F.sum("rows"), F.lit(0)), F.max("rows")).first()
+    number, longest = repeated.agg(F.count("*"), F.max("rows")).first()
     known = _bitmap(repeated, number)
     frequent = _bitmap(repeated.where(F.col("rows") > most_per_anchor), number) if (longest or 0) > most_per_anchor else np.zeros(1, np.uint8)
-    shards = math.ceil((rows + 1) * 1.25 * words / _SHARD_WORDS)
     kind = docs.schema[key].dataType.simpleString()
 
     passages = source.mapInArrow(lambda batches: _passages(batches, words, known, frequent), f"anchor long, id {kind}, first int, words binary")
-    dealt = passages.withColumn("shard", F.pmod("anchor", F.lit(shards)))
-    found = dealt.groupBy("shard").applyInArrow(lambda table: _search_shard(table, words), f"id {kind}, first int, last int")
-    if frequent.any():
-        windows = source.mapInArrow(lambda batches: _windows(batches, words, frequent), f"window long, id {kind}, first int")
-        again = windows.groupBy("window").agg(F.count("*").alias("rows")).where("rows > 1")
-        found = found.unionByName(windows.join(again, "window").select("id", "first", (F.col("first") + words - 1).alias("last")))
-    return found.withColumnRenamed("id", key)
+    name = F.xxhash64("words").alias("passage")
+    different = cut_lineage(passages.groupBy("anchor", "words").agg(F.count("*").alias("rows")).select("anchor", name, "rows", "words"))
+    total = different.agg(F.coalesce(F.sum(F.octet_length("words")), F.lit(0)) / 4).first()[0]
+    shards = math.ceil((total + 1) / _SHARD_WORDS)
+    dealt = different.withColumn("shard", F.pmod("anchor", F.lit(shards)))
+    spans = dealt.groupBy("shard").applyInArrow(lambda table: _search_shard(table, words), "anchor long, passage long, start int, stop int")
+    found = passages.select("anchor", name, "id", "first").join(spans, ["anchor", "passage"])
+    return found.select(F.col("id").alias(key), (F.col("first") + F.col("start")).alias("first"), (F.col("first") + F.col("stop")).alias("last"))
 
 
 def remove_repeats(docs: DataFrame, words: int = 35, most_per_anchor: int = 20_000, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -117,8 +118,8 @@ def _count_anchors(batches, words: int):
 def _bitmap(anchors: DataFrame, number: int) -> np.ndarray:
     """A bit for each value that anchors take modulo the number of bits, at most 32 MB in all.
 
-    An anchor that shares its bit with another is compared in vain, or counted by hash without need,
-    but alike in all texts.
+    An anchor that shares its bit with another is compared in vain, or gives way to the whole window
+    without need, but alike in all texts.
     """
     bits = min(_MOST_BITS, max(_BITMAP, 1 << int(16 * number).bit_length()))
     bit = F.pmod("anchor", F.lit(bits))
@@ -139,10 +140,14 @@ def _passages(batches, words: int, known: np.ndarray, frequent: np.ndarray):
     for batch in (part for whole in batches for part in batch_slices(whole, "text")):
         found = find_words(batch["text"].fill_null(""))
         first, place, hashes = _windows_with_anchors(found, words)
+        often = _has(frequent, hashes)
+        if often.any():
+            hashes[often] = run_hashes(found.hashes, words)[first[often]]
+            place[often] = -1 - np.arange(int(often.sum()))  # each window is a passage of its own
         heads = _runs(first, place)
         last = first[np.r_[heads[1:], len(first)][: len(heads)] - 1] + words
         anchor, first = hashes[heads], first[heads]
-        keep = _has(known, anchor) & ~_has(frequent, anchor)
+        keep = often[heads] | _has(known, anchor)
         anchor, first, size = anchor[keep], first[keep], (last - first)[keep]
         row = np.searchsorted(found.rows, first, "right") - 1
         packed = (found.hashes >> np.uint64(32)).astype("<u4")[ragged(first, size)]
@@ -153,30 +158,24 @@ def _passages(batches, words: int, known: np.ndarray, frequent: np.ndarray):
 
 
 def _search_shard(table: pa.Table, words: int) -> pa.Table:
-    """Passages covered by windows that the shard's index finds more than once."""
+    """Parts of each passage that are covered by windows which start more than once.
+
+    That is all of a passage with copies; the others are searched in the index.
+    """
     data, offsets = string_buffers(table["words"].combine_chunks())
     sizes = np.diff(offsets) // 4
+    copied = table["rows"].to_numpy() > 1
     index = FmIndex(np.frombuffer(data.tobytes(), "<u4"), sizes, words)
-    start = np.sort(index.repeated_runs())
+    start = np.sort(index.repeated_runs(np.flatnonzero(~copied)))
     passage = np.searchsorted(index.starts, start, "right") - 1
     heads = np.flatnonzero(np.r_[True, (passage[1:] != passage[:-1]) | (start[1:] > start[:-1] + words)][: len(start)])
     last = start[np.r_[heads[1:], len(start)][: len(heads)] - 1] + words - 1
     row = passage[heads]
-    shift = table["first"].to_numpy()[row] - index.starts[row]
-    first, last = (start[heads] + shift).astype(np.int32), (last + shift).astype(np.int32)
-    return pa.table({"id": table["id"].take(pa.array(row)), "first": first, "last": last})
-
-
-def _windows(batches, words: int, frequent: np.ndarray):
-    """Hash and place of every window whose anchor is too frequent for one shard."""
-    for batch in (part for whole in batches for part in batch_slices(whole, "text")):
-        found = find_words(batch["text"].fill_null(""))
-        first, _, hashes = _windows_with_anchors(found, words)
-        first = first[_has(frequent, hashes)]
-        window = run_hashes(found.hashes, words)[first] if len(first) else np.zeros(0, np.uint64)
-        row = np.searchsorted(found.rows, first, "right") - 1
-        columns = [pa.array(window.view(np.int64)), batch["id"].take(pa.array(row)), pa.array((first - found.rows[row]).astype(np.int32))]
-        yield pa.RecordBatch.from_arrays(columns, ["window", "id", "first"])
+    whole = np.flatnonzero(copied)
+    rows = pa.array(np.concatenate([row, whole]))
+    first = np.concatenate([start[heads] - index.starts[row], np.zeros(len(whole), np.int64)]).astype(np.int32)
+    last = np.concatenate([last - index.starts[row], sizes[whole] - 1]).astype(np.int32)
+    return pa.table({"anchor": table["anchor"].take(rows), "passage": table["passage"].take(rows), "start": first, "stop": last})
 
 
 def _cut(texts: pa.Array, spans: pa.ListArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
