@@ -56,6 +56,26 @@ def test_scattered_words_hide_no_later_passage():
     assert height[row == 2].max() == 2.5
 
 
+def highest_passages(evidence: list[int], start: int = 0) -> list[tuple[int, int, int]]:
+    """The highest run of words, then those on either side of it, found by trying all runs."""
+    runs = [(sum(evidence[a:b]), a - b, a, b) for a in range(len(evidence)) for b in range(a + 1, len(evidence) + 1)]
+    height, _, a, b = max(runs, default=(0, 0, 0, 0))
+    if height <= 0:
+        return []
+    return [*highest_passages(evidence[:a], start), (start + a, start + b - 1, height), *highest_passages(evidence[b:], start + b)]
+
+
+def test_passages_equal_a_search_of_all_runs():
+    pick = random.Random(3)
+    texts = [[pick.choice([-1, 1]) * (2 * pick.randrange(1 << 20) + 1) for _ in range(size)] for size in [0, 1, 2, 0, *range(3, 40)]]
+    # A lower passage right behind a high one, and texts that rise or fall throughout.
+    texts += [[5] * 4 + [-1] * 10 + [7, 2], [3] * 5, [-3] * 5, []]
+    words = find_words(pa.array([" ".join("w" for _ in text) for text in texts]))
+    found = list(zip(*(x.tolist() for x in find_passages(words, np.array([x for text in texts for x in text], float))), strict=True))
+    assert found == [(row, *passage) for row, text in enumerate(texts) for passage in highest_passages(text)]
+    assert [x[1:] for x in found if x[0] == len(texts) - 4] == [(0, 3, 20), (14, 15, 9)]
+
+
 def test_network_learns_from_both_sides():
     counts = np.zeros((6, 6, 6))
     for left in range(6):

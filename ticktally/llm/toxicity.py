@@ -3,8 +3,8 @@
 Every word carries evidence: the log-odds that a document holding it is toxic, against the share of
 toxic documents. These odds have a Dirichlet prior, taken for a word from all words with the same
 beginning, and for a beginning from all documents, so rare and new words are judged by what they
-resemble. A fixed cost per word makes ordinary text fall, and one linear scan finds the passages in
-which the running sum rises. Chance makes some passages rise too, and higher ones the longer the
+resemble. A fixed cost per word makes ordinary text fall, and one linear scan finds all passages that
+stand out from the words around them. Chance makes some passages rise too, and higher ones the longer the
 text is. Their greatest height follows an extreme-value distribution, which turns a height into how
 surprising it is; the surprise of all significant passages makes up the score.
 """
@@ -32,6 +32,8 @@ _PRIOR = 10.0
 #: What each word takes off the running sum.
 _COST = 1.5
 _MOST = 5.0
+#: Evidence is summed in whole parts of this size, so a passage is as high wherever it lies.
+_PART = 2.0**-20
 #: A word counts again this many words after its last place; by then the cost has worn off a height of 48.
 _APART = 32
 #: A passage counts if fewer than one clean text in twenty has one as high by chance.
@@ -112,12 +114,12 @@ def _beginnings(words: Words) -> np.ndarray:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, sample_rows: int = 50_000, features: int = 200_000, key: str = "doc_id", text: str = "text", label: str = "toxic"
+    docs: DataFrame, labels: DataFrame, sample_rows: int = 50_000, key: str = "doc_id", text: str = "text", label: str = "toxic"
 ) -> ToxicityModel:
     """Learn from about ``sample_rows`` labelled documents at most, drawn by a hash of the key.
 
-    Three quarters of them give the evidence of words, of which the ``features`` most telling are
-    kept; the others, unseen by it, give the distribution of heights and the final probability.
+    Three quarters of them give the evidence of all their words; the others, unseen by it, give the
+    distribution of heights and the final probability. The model grows with the sample alone.
     Rows of ``labels`` with a null key or label don't count. With one class only, or no labelled
     document, every text gets the same score, that class's share.
     """
@@ -128,11 +130,11 @@ def fit_toxicity(
     sample = docs.select(key, F.col(text).alias("text")).join(F.broadcast(drawn), key)
     learns = F.pmod(F.xxhash64(F.lit("part"), key), F.lit(4)) > 0
     sample = sample.select("text", "toxic", learns.alias("learns"), F.xxhash64(key).alias("document"))
-    model = _fit_words(sample.where("learns"), features)
+    model = _fit_words(sample.where("learns"))
     return _fit_heights(model, sample.where("NOT learns"))
 
 
-def _fit_words(sample: DataFrame, features: int) -> ToxicityModel:
+def _fit_words(sample: DataFrame) -> ToxicityModel:
     counts = cut_lineage(
         sample.select("text", "toxic").mapInArrow(_count_words, "word long, beginning long, toxic long, clean long").groupBy("word", "beginning").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     )
@@ -149,12 +151,9 @@ def _fit_words(sample: DataFrame, features: int) -> ToxicityModel:
 
     words = counts.where("word IS NOT NULL")
     beginnings = words.groupBy("beginning").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    beginnings = beginnings.select("beginning", odds(F.lit(share)).alias("prior"), (F.col("toxic") + F.col("clean")).alias("rows"))
-    evidence = words.join(beginnings.drop("rows"), "beginning").withColumn("own", odds(F.col("prior")))
-    gain = F.abs(logit(F.col("own")) - logit(F.col("prior"))) * (F.col("toxic") + F.col("clean"))
-    telling = evidence.select("word", logit(F.col("own")).alias("evidence"), gain.alias("gain")).orderBy(F.desc("gain"), "word").limit(features)
-    general = beginnings.select("beginning", logit(F.col("prior")).alias("evidence"), (F.abs(logit(F.col("prior"))) * F.col("rows")).alias("gain"))
-    general = general.orderBy(F.desc("gain"), "beginning").limit(features)
+    beginnings = beginnings.select("beginning", odds(F.lit(share)).alias("prior"))
+    telling = words.join(beginnings, "beginning").select("word", logit(odds(F.col("prior"))).alias("evidence"))
+    general = beginnings.select("beginning", logit(F.col("prior")).alias("evidence"))
     return ToxicityModel(*_sorted_table(telling, "word"), *_sorted_table(general, "beginning"), intercept=math.log(share / (1 - share)), slope=0.0)
 
 
@@ -238,31 +237,39 @@ def _fit_logistic(value: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
 
 
 def find_passages(words: Words, evidence: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text, first word, last word and height of every passage that rises from where its sum began.
+    """Text, first word, last word and height of every passage that stands out from its surroundings.
 
-    The running sum of a text starts again whenever it falls below all it was before. What lies
-    between two such places is one passage, up to where it is highest. Texts lie far enough apart in
-    one long sum that each starts anew.
+    These are the highest passage of a text, the highest ones of what lies before and after it, and so
+    on, as long as they are above zero. A scan over the rises of the running sum finds them: a rise
+    joins the nearest passage that began lower, and all since, if that makes the whole higher;
+    otherwise it begins a passage. Each passage knows the nearest one before it that began lower, so
+    the scan takes time in proportion to the rises.
     """
-    counts = np.diff(words.rows)
-    row = np.repeat(np.arange(len(counts)), counts)
-    total = np.r_[0.0, np.cumsum(evidence)]
-    own = total[1:] - total[words.rows[:-1]][row]
-    drop = 2 * (np.abs(own).max(initial=0.0) + 1)
-    level = own - drop * row
-    height = level - np.minimum(np.minimum.accumulate(level), -drop * row) if len(level) else level
-    height[height < 1e-6] = 0
-    inside = height > 0
-    first = np.flatnonzero(inside & np.r_[True, ~inside[:-1] | (row[1:] != row[:-1])][: len(inside)])
-    if not len(first):
-        return first, first, first, np.zeros(0)
-    top = np.maximum.reduceat(height, first)
-    place = np.arange(len(height))
-    passage = np.cumsum(np.isin(place, first, assume_unique=True)) - 1
-    at_top = inside & (height >= top[np.maximum(passage, 0)])
-    last = np.minimum.reduceat(np.where(at_top, place, len(place)), first)
-    start = words.rows[:-1][row[first]]
-    return row[first], first - start, last - start, top
+    parts = np.rint(evidence / _PART).astype(np.int64)
+    total = offsets_of(parts)
+    up = np.r_[False, parts > 0, False]
+    border = np.zeros(len(parts) + 1, bool)
+    border[words.rows] = True
+    heads = np.flatnonzero(up[1:-1] & (~up[:-2] | border[:-1]))
+    tails = np.flatnonzero(up[1:-1] & (~up[2:] | border[1:]))
+    rows = np.searchsorted(words.rows, heads, "right") - 1
+    found: list[tuple[int, int, int, int, int, int]] = []
+    text, begin = -1, 0
+    for row, first, last, low, high in zip(*(x.tolist() for x in (rows, heads, tails, total[heads], total[tails + 1])), strict=True):
+        if row != text:
+            text, begin = row, len(found)
+        lower = len(found) - 1
+        while True:
+            while lower >= begin and found[lower][3] >= low:
+                lower = found[lower][5]
+            if lower < begin or found[lower][4] >= high:
+                break
+            _, first, _, low, _, before = found[lower]
+            del found[lower:]
+            lower = before
+        found.append((row, first, last, low, high, lower))
+    row, first, last, low, high, _ = np.array(found, np.int64).reshape(-1, 6).T
+    return row, first - words.rows[row], last - words.rows[row], (high - low) * _PART
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
