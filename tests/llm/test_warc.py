@@ -1,12 +1,15 @@
 """Web archives are read back as written, also with ZIP64 records."""
 
 import base64
+import gzip
 import hashlib
 import zipfile
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from ticktally.llm import warc
 from ticktally.llm.warc import mark_revisits, parse_record, read_archives, stored_members, write_archives
 
 
@@ -26,6 +29,37 @@ def test_round_trip(spark, tmp_path):
     assert read_archives(spark, empty).count() == 0
 
 
+def test_odd_pages(spark, tmp_path):
+    same, other = "x" * 1000, "z" * 2000
+    rows = [(None, same, "a"), (1, same, "b"), (2, same, "c"), (2, same, "c"), (2, other, "d"), (None, other, "e"), (None, other, "f"), (None, None, None)]
+    pages = spark.createDataFrame(rows, "page_id long, html string, url string").selectExpr("*", "7 AS refers_to", "8 AS payload", "9 AS own", "10 AS digest", "11 AS kept")
+    marked = mark_revisits(pages)
+    assert sorted(marked.columns) == sorted({*pages.columns, "payload_digest"}) and {x["kept"] for x in marked.collect()} == {11}
+    found = read_archives(spark, write_archives(marked, f"file://{tmp_path}/odd")).collect()
+    assert sorted((x["page_id"] or 0, x["url"], x["refers_to"] or 0, x["payload_bytes"]) for x in found) == [
+        (0, "", 0, 0), (0, "a", 0, 1000), (0, "e", 0, 2000), (0, "f", 0, 2000),
+        (1, "b", 2, 1000), (2, "c", 0, 1000), (2, "c", 0, 1000), (2, "d", 0, 2000),
+    ]
+
+
+def test_many_tasks_read_in_small_batches(spark, tmp_path, monkeypatch):
+    pages = spark.range(400).selectExpr("id AS page_id", "'' AS url", "repeat(sha2(string(id), 512), 20) AS html")
+    monkeypatch.setattr(warc, "_RANGE_BYTES", 8192)
+    monkeypatch.setattr(warc, "_TASK_BYTES", 4096)
+    found = read_archives(spark, write_archives(mark_revisits(pages), f"file://{tmp_path}/many"))
+    tasks = found.groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 8 and sum(x["count"] for x in tasks) == 400
+
+    path = tmp_path / "records"
+    payloads = [b"a" * 600, b"b" * 600, b"c" * 2000, b"d" * 10, b"e" * 10]
+    records = [gzip.compress(warc._record(k, "", x, hashlib.sha1(x).hexdigest(), None)) for k, x in enumerate(payloads)]
+    path.write_bytes(b"".join(records))
+    sizes = [len(x) for x in records]
+    places = pa.RecordBatch.from_pydict({"path": [f"file://{path}"] * 5, "offset": [sum(sizes[:k]) for k in range(5)], "length": sizes})
+    monkeypatch.setattr(warc, "_BATCH_BYTES", 1000)
+    assert [x["page_id"].to_pylist() for x in warc._read_records([places])] == [[0], [1], [2], [3, 4]]
+
+
 def test_directory_with_zip64_records(tmp_path):
     path = tmp_path / "wide.zip"
     with zipfile.ZipFile(path, "w") as archive:

@@ -29,9 +29,15 @@ from ticktally.llm.storage import cut_lineage
 _RECORDS, _INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 _ARCHIVE_BYTES = 32 << 20
 #: Neighbouring records are read together up to this size.
-_RANGE_BYTES = 4 << 20
+_RANGE_BYTES = 1 << 20
+#: Compressed records that one task reads at most, but for chance; small tables are spread over all cores.
+_TASK_BYTES = 128 << 20
+#: Archives whose indexes one task reads.
+_TASK_ARCHIVES = 32
+#: Payloads that leave a task together, unless one alone is larger.
+_BATCH_BYTES = 4 << 20
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_PLACES = "path string, page_id long, offset long, length long"
+_PLACES = "path string, offset long, length long"
 _CONTENT = "page_id long, url string, record_type string, refers_to long, payload_digest string, payload_bytes long, payload binary"
 
 
@@ -39,21 +45,26 @@ def mark_revisits(pages: DataFrame, least_bytes: int = 1000, key: str = "page_id
     """Add payload (UTF-8, null as empty), payload_digest (SHA-1 in hexadecimal) and refers_to.
 
     Of equal payloads of at least ``least_bytes`` the one with the largest key is kept, and the others
-    refer to it. Only digests are grouped.
+    refer to it. Rows with a null key refer to none, and none refers to them. Only keys and digests
+    are grouped: pages stay apart however often their payload occurs. Columns of these names are
+    replaced.
     """
     payload = F.coalesce(F.col(html), F.lit("")).cast("binary")
-    marked = pages.withColumn("payload", payload).withColumn("payload_digest", F.sha1("payload"))
-    long = pages.select(F.sha1(payload).alias("payload_digest"), F.octet_length(payload).alias("bytes"), F.col(key).alias("_first"))
-    groups = long.where(F.col("bytes") >= least_bytes).groupBy("payload_digest").agg(F.max("_first").alias("_first"), F.count("*").alias("_rows"))
-    joined = marked.join(groups.where("_rows > 1").drop("_rows"), "payload_digest", "left")
-    return joined.withColumn("refers_to", F.when(F.col("_first") != F.col(key), F.col("_first"))).drop("_first")
+    long = pages.where(F.octet_length(payload) >= least_bytes).select(F.col(key).alias("own"), F.sha1(payload).alias("digest"))
+    long = cut_lineage(long.where("own IS NOT NULL").distinct())
+    kept = long.groupBy("digest").agg(F.max("own").alias("kept"), F.count("*").alias("copies")).where("copies > 1")
+    revisits = long.join(kept, "digest").where("own != kept").select("own", "digest", "kept")
+    marked = pages.withColumn("payload", payload).withColumn("payload_digest", F.sha1("payload")).drop("refers_to")
+    joined = marked.join(revisits, (marked[key] == revisits["own"]) & (marked["payload_digest"] == revisits["digest"]), "left")
+    return joined.select(*(marked[x] for x in marked.columns), revisits["kept"].alias("refers_to"))
 
 
 def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str = "url") -> DataFrame:
     """Write one record per row of ``mark_revisits`` into archives under ``folder``: their paths.
 
-    A null url is written as an empty one. Each attempt of a task writes files of its own, and only those of the attempts
-    that succeeded are returned. Executors must reach the folder.
+    A null url is written as an empty one, and a record without a key gets a random name. Each attempt
+    of a task writes files of its own, and only those of the attempts that succeeded are returned.
+    Executors must reach the folder.
     """
     rows = pages.select(F.col(key).cast("long"), F.coalesce(F.col(url), F.lit("")), "payload", "payload_digest", F.col("refers_to").cast("long"))
 
@@ -93,13 +104,13 @@ def _write_archive(folder: str, records: io.BytesIO, index: list[str]) -> str:
     return path
 
 
-def _record(page_id: int, url: str, payload: bytes, digest: str, refers_to: int | None) -> bytes:
+def _record(page_id: int | None, url: str, payload: bytes, digest: str, refers_to: int | None) -> bytes:
     """One WARC record. A revisit has the HTTP header of the page and leaves its payload out."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
     head = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": f"<urn:page:{page_id}>",
+        "WARC-Record-ID": f"<urn:uuid:{uuid.uuid4()}>" if page_id is None else f"<urn:page:{page_id}>",
         "WARC-Target-URI": re.sub(r"[\r\n]", " ", url),
         "WARC-Date": "1970-01-01T00:00:00Z",
         "WARC-Payload-Digest": "sha1:" + base64.b32encode(bytes.fromhex(digest)).decode(),
@@ -114,12 +125,16 @@ def _record(page_id: int, url: str, payload: bytes, digest: str, refers_to: int
 def read_archives(spark: SparkSession, paths: DataFrame) -> DataFrame:
     """All records of the archives in the column ``path``, by byte ranges.
 
-    Rows: page_id, url, record_type, refers_to, payload_digest, payload_bytes and payload, null for
-    revisits. A payload that does not match its digest raises an error.
+    Rows: page_id (null for records written without one), url, record_type, refers_to, payload_digest,
+    payload_bytes and payload, null for revisits. A payload that does not match its digest raises an
+    error. The number of tasks follows the bytes to read.
     """
-    places = paths.select("path").repartition("path").mapInArrow(_read_indexes, _PLACES)
+    archives = paths.select("path").distinct()
+    places = cut_lineage(archives.repartition(1 + archives.count() // _TASK_ARCHIVES, "path").mapInArrow(_read_indexes, _PLACES))
+    size = places.agg(F.sum("length")).first()[0] or 0
+    tasks = max(1 + size // _TASK_BYTES, min(1 + size // _RANGE_BYTES, spark.sparkContext.defaultParallelism))
     block = F.floor(F.col("offset") / _RANGE_BYTES)
-    ranges = places.repartition("path", block).sortWithinPartitions("path", "offset")
+    ranges = places.repartition(tasks, "path", block).sortWithinPartitions("path", "offset")
     return ranges.mapInArrow(_read_records, _CONTENT)
 
 
@@ -130,8 +145,7 @@ def _read_indexes(batches):
                 members = stored_members(file)
                 start, size = members[_RECORDS][0], members[_INDEX]
                 lines = [json.loads(x) for x in _read(file, *size).splitlines()]
-            names = ("page_id", "offset", "length")
-            columns = {k: pa.array([x[k] + (start if k == "offset" else 0) for x in lines], pa.int64()) for k in names}
+            columns = {"offset": pa.array([start + x["offset"] for x in lines], pa.int64()), "length": pa.array([x["length"] for x in lines], pa.int64())}
             yield pa.RecordBatch.from_pydict({"path": [path] * len(lines)} | columns)
 
 
@@ -191,7 +205,7 @@ def _wide_values(extra: bytes, *values: int) -> list[int]:
 
 def _read_records(batches):
     for batch in batches:
-        rows, path, file = [], None, None
+        rows, held, path, file = [], 0, None, None
         data, first = b"", 0
         places = list(zip(batch["path"].to_pylist(), batch["offset"].to_pylist(), batch["length"].to_pylist(), strict=True))
         for k, (name, offset, length) in enumerate(places):
@@ -206,10 +220,13 @@ def _read_records(batches):
                         break
                     stop = start + size
                 first, data = offset, _read(file, offset, stop - offset)
-            rows.append(parse_record(zlib.decompress(memoryview(data)[offset - first : offset - first + length], 31)))
-            if sum(len(x["payload"] or b"") for x in rows[-1:]) > _RANGE_BYTES or len(rows) >= 256:
+            record = parse_record(zlib.decompress(memoryview(data)[offset - first : offset - first + length], 31))
+            size = len(record["payload"] or b"")
+            if rows and held + size > _BATCH_BYTES:
                 yield _as_batch(rows)
-                rows = []
+                rows, held = [], 0
+            rows.append(record)
+            held += size
         if file:
             file.close()
         yield _as_batch(rows)
@@ -243,5 +260,5 @@ def parse_record(record: bytes) -> dict:
     }
 
 
-def _page(name: str) -> int:
-    return int(name.removeprefix("<urn:page:").removesuffix(">"))
+def _page(name: str) -> int | None:
+    return int(name.removeprefix("<urn:page:").removesuffix(">")) if name.startswith("<urn:page:") else None
