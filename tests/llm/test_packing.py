@@ -46,6 +46,15 @@ def test_merged_groups_waste_little(spark, monkeypatch):
     assert packing.pack(pieces.limit(0), capacity=100).count() == 0
 
 
+def test_other_columns_stay(spark, monkeypatch):
+    monkeypatch.setattr(packing, "_GROUP_PIECES", 20)
+    names = ["size", "node", "bin", "open", "host", "shift", "key", "column0", "offset", "sequence_id", "a b"]
+    pieces = spark.range(100).selectExpr("id AS doc_id", "0 AS piece", "id % 9 + 1 AS length", *(f"'kept' AS `{x}`" for x in names))
+    found = packing.pack(pieces, capacity=30).toPandas()
+    assert sorted(found["doc_id"]) == list(range(100)) and check_layout(found, 30) <= 20
+    assert (found[[x for x in names if x not in ("offset", "sequence_id")]] == "kept").all(axis=None)
+
+
 def test_best_fit_takes_the_tightest_bin():
     bins, offsets, filled = packing.best_fit(np.array([6, 5, 4, 5]), 10)
     assert filled.tolist() == [10, 10]

@@ -31,6 +31,19 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert packed.select("doc_id").distinct().count() == len(cut)
 
 
+def test_other_columns_stay_as_they_are(spark, tmp_path):
+    names = ["toxicity", "passages", "n_words", "n_removed", "component_id", "id", "first"]
+    pick = random.Random(3)
+    texts = [" ".join(f"w{pick.randrange(10**6)}" for _ in range(50)) + (" vilest" if k % 5 == 0 else "") for k in range(200)]
+    docs = spark.createDataFrame([(*names, k, x) for k, x in enumerate(texts)], [*names, "doc_id", "text"])
+    spark.createDataFrame([(k, int(k % 5 == 0)) for k in range(200)], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        found = stage(spark, docs, str(tmp_path))
+        assert found.schema.names == docs.schema.names
+        rows = found.collect()
+        assert len(rows) >= 160 and all(x[name] == name for x in rows for name in names)
+
+
 def test_empty_tables(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))

@@ -69,17 +69,24 @@ def pack(pieces: DataFrame, capacity: int = 1024, key: str = "doc_id") -> DataFr
     """Put pieces into as few sequences of at most ``capacity`` ids as best fit finds.
 
     Adds sequence_id and offset, the place of the piece in its sequence; the pieces of a sequence lie
-    side by side from 0. Full pieces are sequences of their own. An empty table stays empty.
+    side by side from 0. Full pieces are sequences of their own. Other columns stay, whatever they are
+    called; only sequence_id and offset are replaced. An empty table stays empty.
     """
-    pieces = cut_lineage(pieces)
-    full = pieces.where(F.col("length") >= capacity)
+    kept = [x for x in pieces.columns if x not in ("sequence_id", "offset")]
+    names = {x: f"column{place}" for place, x in enumerate(kept)}
+    placed = _place_pieces(cut_lineage(pieces.select(kept).toDF(*names.values())), capacity, names[key], names["piece"], names["length"])
+    return placed.toDF(*kept, "sequence_id", "offset")
+
+
+def _place_pieces(pieces: DataFrame, capacity: int, key: str, piece: str, length: str) -> DataFrame:
+    full = pieces.where(F.col(length) >= capacity)
     full = full.withColumns({"sequence_id": -1 - F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
-    short = pieces.where(F.col("length") < capacity)
+    short = pieces.where(F.col(length) < capacity)
     groups = max(1, math.ceil(short.count() / _GROUP_PIECES))
-    dealt = short.withColumn("node", F.pmod(F.xxhash64(key, "piece"), F.lit(groups)))
+    dealt = short.withColumn("node", F.pmod(F.xxhash64(key, piece), F.lit(groups)))
 
     def first_round(group: pd.DataFrame) -> pd.DataFrame:
-        bins, offset, size = best_fit(group["length"].to_numpy(), capacity)
+        bins, offset, size = best_fit(group[length].to_numpy(), capacity)
         group["bin"] = group["node"] * (1 << 32) + bins
         group["offset"], group["size"] = offset, size[bins]
         group["open"] = _still_open(size, capacity)[bins]
