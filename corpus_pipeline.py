@@ -16,6 +16,18 @@ from ticktally.llm.substrings import remove_repeats
 from ticktally.llm.toxicity import fit_toxicity, score_toxicity
 
 _TOXIC = 0.7
+#: Columns that stages read or bring up to date; all others only pass through.
+_USED = ("doc_id", "text", "n_chars", "_row")
+
+
+def _renamed(docs: DataFrame) -> DataFrame:
+    """Documents with names for their other columns that no operator gives to its own."""
+    return docs.toDF(*(x if x in _USED else f"other{place}" for place, x in enumerate(docs.columns)))
+
+
+def _unnamed(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` under their own names again, from what an operator made of them."""
+    return rows.select(*_renamed(docs).columns).toDF(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -27,7 +39,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     model = fit_toxicity(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     if not model.tells_apart:
         return docs
-    return score_toxicity(docs, model).where(F.col("toxicity") < _TOXIC).select(*docs.columns)
+    return _unnamed(score_toxicity(_renamed(docs), model).where(F.col("toxicity") < _TOXIC), docs)
 
 
 def _told_apart(docs: DataFrame) -> tuple[DataFrame, str]:
@@ -59,7 +71,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     A column n_chars is brought up to date.
     """
     rows, key = _told_apart(docs)
-    cut = remove_repeats(rows, key=key).select(*docs.columns)
+    cut = _unnamed(remove_repeats(_renamed(rows), key=key), rows).select(*docs.columns)
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cut
 
 
