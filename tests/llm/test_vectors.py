@@ -45,6 +45,23 @@ def test_neighbours_are_found(spark):
     assert nearest_neighbours(rows.limit(0), "true").count() == 0
 
 
+def test_neighbours_among_asking_vectors_of_unequal_length(spark):
+    random = np.random.default_rng(4)
+    points = random.normal(size=(10, 12))[np.arange(500) % 10] + 0.3 * random.normal(size=(500, 12))
+    points = (points * random.uniform(0.2, 3, size=(500, 1))).astype(np.float32)
+    points[40:44] = points[40] * 3
+    rows = spark.createDataFrame([(k, x.tolist(), None) for k, x in enumerate(points)], SCHEMA)
+    points = points.astype(np.float64)
+    found = nearest_neighbours(rows, "true", k=10).toPandas().sort_values(["query_id", "rank"])
+    assert (found["rank"].to_numpy().reshape(500, 10) == np.arange(1, 11)).all() and (found["query_id"] != found["vec_id"]).all()
+    exact = (points[found["query_id"]] * points[found["vec_id"]]).sum(axis=1)
+    assert np.allclose(found["score"], exact, rtol=1e-12, atol=1e-12)
+    ordered = found.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
+    assert (ordered["vec_id"] == found["vec_id"]).all()
+    expected = {(q, v) for q, best in brute_force(points, 1, 10).items() for _, v in best}
+    assert len(expected & set(zip(found["query_id"], found["vec_id"]))) >= 0.9 * len(expected)
+
+
 def test_hilbert_neighbours_touch():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3), -1).reshape(-1, 3)
     keys = hilbert_keys(cells, 3)
