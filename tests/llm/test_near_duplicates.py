@@ -47,3 +47,24 @@ def test_classes_equal_all_pairs(spark, monkeypatch):
         found = near.near_duplicates(rows, words=3, similarity=0.85).collect()
         assert {x["doc_id"]: (x["n_shingles"], x["component_id"]) for x in found} == expected
     assert near.near_duplicates(rows.limit(0)).count() == 0
+
+
+def test_texts_with_a_common_header_part(spark, monkeypatch):
+    """Nodes branch until few pairs are left, and the only two similar texts still meet."""
+    monkeypatch.setattr(near, "_NODE_ROWS", 16)
+    header = " ".join(f"h{k}" for k in range(40))
+    texts = [f"{header} " + " ".join(f"w{row}-{k}" for k in range(30)) for row in range(1500)]
+    texts.append(texts[700] + " end")
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    compared = []
+    leaves = near._leaves
+
+    def watched(classes):
+        found = leaves(classes)
+        compared.append(found.selectExpr("sum(size - 1) / 2").first()[0])
+        return found
+
+    monkeypatch.setattr(near, "_leaves", watched)
+    linked = near.near_duplicates(rows).where("doc_id != component_id").collect()
+    assert [(x["doc_id"], x["component_id"]) for x in linked] == [(1500, 700)]
+    assert compared[0] < len(texts) ** 2 / 2 / 5, compared

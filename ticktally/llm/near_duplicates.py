@@ -3,8 +3,9 @@
 Documents with equal shingle sets are one class from the start. Each class then goes down several
 independent trees. At a node it goes to the child named by its smallest shingle under a hash function
 of the node, which two sets share as often as they are similar. Small nodes are compared
-exhaustively by sketches; large ones branch again, by several hash functions, so that similar sets
-stay together in at least one child. What still is large at the deepest level is compared in blocks.
+exhaustively by sketches. Large ones branch again and again, by two hash functions each time, so that
+similar sets stay together in at least one child. A large node stays whole only where its children
+would hold about as many pairs as it does, as its sets are too alike to part; it is compared in blocks.
 
 Sketches only tell which classes may be linked through others. The full sets of each such cluster are
 then compared exactly, again in blocks if it is large, and only as many links leave a block as join
@@ -24,10 +25,14 @@ from ticktally.llm.storage import cut_lineage
 from ticktally.llm.words import find_words, mix, sequence_hashes
 
 _TREES = 8
-#: Hash functions by which a large node branches; a pair of 0.8 misses all of them once in 125.
-_BRANCHES = 3
-_LEVELS = 2
+#: Hash functions by which a large node branches. A pair of 0.8 that meets in a node also meets in
+#: some leaf below it in 15 of 16 cases, however deep that is, and so in one of the trees but for 2 in 100,000.
+_BRANCHES = 2
 _NODE_ROWS = 256
+#: A node branches if its children can be expected to hold at most this share of its pairs, going by
+#: so many hash functions, as one alone may part a node well or hardly at all.
+_WORTH = 0.8
+_LOOKS = 8
 #: Rows of a block of sketches; larger blocks repeat fewer rows.
 _BLOCK_ROWS = 1024
 _CLUSTER_ROWS = 512
@@ -112,36 +117,54 @@ def _measure(batches, words: int):
 
 
 def _value(place) -> F.Column:
-    """The sketch value at a place, as hexadecimal text."""
-    return F.hex(F.substring("sketch", place * 4 + 1, F.lit(4)))
+    """The sketch value at a place."""
+    return F.substring("sketch", place * 4 + 1, F.lit(4))
 
 
 def _candidates(classes: DataFrame, similarity: float) -> DataFrame:
     """Links that join all classes whose sketches are similar and which meet in some node."""
-    rows = classes.select("class", "n_shingles", "sketch")
-    trees = F.explode(F.sequence(F.lit(0), F.lit(_TREES - 1)))
-    nodes = rows.withColumn("tree", trees).withColumn("node", F.xxhash64("tree", _value(F.col("tree")))).withColumn("used", F.col("tree"))
-    leaves = None
-    for level in range(_LEVELS):
-        last = level == _LEVELS - 1
-        sizes = nodes.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
-        grown = cut_lineage(nodes.join(sizes, "node"))
-        small = grown.where(F.lit(last) | (F.col("size") <= _NODE_ROWS))
-        leaves = small if leaves is None else leaves.unionByName(small)
-        large = grown.where(F.col("size") > _NODE_ROWS)
-        if last or large.isEmpty():
-            break
-        step = F.explode(F.sequence(F.lit(1), F.lit(_BRANCHES)))
-        nodes = large.drop("size").withColumn("step", step)
-        nodes = nodes.withColumn("used", (F.col("tree") + _TREES * (level * _BRANCHES + F.col("step"))) % _SKETCH)
-        nodes = nodes.withColumn("node", F.xxhash64("node", "used", _value(F.col("used")))).drop("step")
-    units = _in_blocks(leaves.select("node", "class", "n_shingles", "sketch", "size"), "node", _BLOCK_ROWS)
+    units = _in_blocks(_leaves(classes), "node", _BLOCK_ROWS)
     least = similarity - _MARGIN
     return units.repartition("node", "left", "right").sortWithinPartitions("node", "left", "right").mapInArrow(
         lambda batches: _similar_sketches(batches, least, similarity), "a long, b long"
     ).distinct()
 
 
+def _leaves(classes: DataFrame) -> DataFrame:
+    """The classes of each node that branches no further, with the size of the node."""
+    trees = F.explode(F.sequence(F.lit(0), F.lit(_TREES - 1)))
+    nodes = classes.select("class", "n_shingles", "sketch", trees.alias("tree")).withColumn("node", F.xxhash64("tree", _value(F.col("tree"))))
+    sizes = nodes.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
+    grown = cut_lineage(nodes.join(sizes, "node"))
+    leaves = grown.where(F.col("size") <= _NODE_ROWS)
+    level = 0
+    while not (large := grown.where(F.col("size") > _NODE_ROWS)).isEmpty():
+        looks = _children(large, level, _LOOKS).groupBy("node", "size", "place", "child").agg(F.count("*").alias("child_size"))
+        looks = cut_lineage(looks.where("child_size > 1"))
+        pairs, left = F.col("size") * (F.col("size") - 1), F.sum(F.col("child_size") * (F.col("child_size") - 1))
+        whole = looks.groupBy("node", "size").agg(left.alias("left")).where(F.col("left") * _BRANCHES > pairs * _WORTH * _LOOKS)
+        whole = cut_lineage(whole.select("node"))
+        filled = looks.join(whole, "node", "left_anti").select("child", F.col("child_size").alias("size"))
+        children = _children(large, level, _BRANCHES).drop("node", "size", "place").join(filled, "child")
+        grown = cut_lineage(children.withColumnRenamed("child", "node"))
+        leaves = leaves.unionByName(large.join(whole, "node", "left_semi")).unionByName(grown.where(F.col("size") <= _NODE_ROWS))
+        level += 1
+    return leaves.select("node", "class", "n_shingles", "sketch", "size")
+
+
+def _children(large: DataFrame, level: int, functions: int) -> DataFrame:
+    """Each row of the large nodes of a level once for each of the next hash functions.
+
+    No path uses a place of the sketch twice before all are used, and no two trees share one on their
+    first levels. A place used before parts nothing, so branching ends at the latest there.
+    """
+    turns = [level * _BRANCHES + x for x in range(1, functions + 1)]
+    rounds = _SKETCH // _TREES
+    places = [(F.col("tree") + turn // rounds) % _TREES + _TREES * (turn % rounds) for turn in turns]
+    rows = large.withColumn("place", F.explode(F.array(*places)))
+    return rows.withColumn("child", F.xxhash64("node", "place", _value(F.col("place"))))
+
+
 def _in_blocks(rows: DataFrame, group: str, limit: int) -> DataFrame:
     """Copy the rows of groups above ``limit`` into each pair of blocks they belong to.
 
