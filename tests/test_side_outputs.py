@@ -77,16 +77,11 @@ def test_closed_windows_drop_rows_behind_the_watermark(spark, tmp_path):
         [(0, "a", 2), (10, "a", 1), (20, "b", 2)]
 
 
-def test_reject_meter_stream_matches_batch_on_closed_steps(spark, tiny, tmp_path):
-    steps = SJ.reject_step_counts(spark, tiny, str(tmp_path / "out"))
-    from ticktally.operators.metrics import meter_steps
-
-    last = steps.agg(F.max("step_start")).first()[0]
-    stream = meter_steps(steps.select(F.col("step_start").alias("ts"),
-                                      F.col("marks").alias("weight")))
-    batch = text_jobs.reject_meter_series(spark, tiny)
-    cut = F.col("step_ts") <= F.lit(last)
-    assert sorted(stream.filter(cut).collect()) == sorted(batch.filter(cut).collect())
+def test_reject_meter_counts_late_lines_in_steps_that_close_later(spark, tmp_path):
+    _write_lines(str(tmp_path / "in"), [[(1001, "a"), (1002, "b")], [(1020, "c")], [(1003, "late")], [(1040, "d")]])
+    got = SJ.reject_meter(spark, str(tmp_path / "in"), str(tmp_path / "out"), delay_s=0, max_files=1).collect()
+    assert sorted((int(r.step_ts.timestamp()), r["count"], r.rate) for r in got) == \
+        [(1005, 2, 0.2), (1010, 2, 0.2), (1015, 2, 0.0), (1020, 2, 0.0), (1025, 4, 0.1), (1030, 4, 0.1)]
 
 
 def test_kafka_options_map_prop_entries(spark, sf001):

@@ -131,7 +131,7 @@ def _copy_head(src, tmp_path, tables):
     return str(folder)
 
 
-@pytest.mark.parametrize("job", ["stream_report_snapshots", "stream_metric_report_messages", "stream_meter_series",
+@pytest.mark.parametrize("job", ["stream_report_snapshots", "stream_metric_report_messages", "stream_meter_series", "stream_reject_meter",
                                  "stream_max_window_gauge", "stream_histogram_stats", "stream_rolling_word_counts"])
 def test_streams_of_empty_tables_give_no_rows(spark, tiny, tmp_path, job):
     from ticktally.plans import stream_jobs
@@ -182,6 +182,18 @@ def test_meter_steps_hold_what_had_arrived_when_they_closed(spark, odd, tmp_path
     assert rows and rows == _meter_steps(points, meters, rounds, 3_600_000_000)
 
 
+def test_reject_meter_equals_batch_at_closed_steps(spark, tiny, tmp_path):
+    """With a delay that no line exceeds, all steps up to the last that closed are those of the batch job."""
+    got = run_in_two_phases(tiny, tmp_path, lambda d, o: SJ.reject_meter(spark, d, o, delay_s=12 * 3600, max_files=1))
+    newest = pc.max(pq.read_table(os.path.join(tiny, "text_lines.parquet"))["recv_ts"]).as_py()
+    first, last = got.agg(F.min(F.unix_seconds("step_ts")), F.max(F.unix_seconds("step_ts"))).first()
+    assert 12 * 3600 <= newest.timestamp() - last < 13 * 3600
+    want = text_jobs.reject_meter_series(spark, tiny).filter(F.unix_seconds("step_ts").between(first, last))
+    rows = got.filter("count > 0")
+    assert got.columns == want.columns
+    assert not rows.isEmpty() and rows.exceptAll(want).isEmpty() and want.exceptAll(rows).isEmpty()
+
+
 def test_live_series_stream_equals_batch(spark, odd, tmp_path):
     got = run_in_two_phases(odd, tmp_path, lambda d, o: SJ.live_series(spark, d, o, max_files=1))
     want = registry_jobs.live_series(spark, odd)

@@ -167,6 +167,21 @@ def meter_steps(marks: DataFrame, ts: str = "ts", weight: str = "weight",
             (F.coalesce("_span", F.lit(0)) / F.lit(float(span_s))).alias("rate"))
 
 
+def fill_idle_steps(steps: DataFrame, step_s: int = 5, block: int = 1 << 12) -> DataFrame:
+    """Add the steps between those given: their count is that of the step before, their rate 0.
+
+    Only the given steps, at most one per ``step_s`` of time, meet in one place; long gaps are filled in blocks.
+    """
+    numbered = steps.withColumn("_s", F.floor(F.unix_seconds("step_ts") / step_s))
+    following = F.lead("_s").over(Window.orderBy("_s"))
+    gaps = numbered.withColumn("_last", F.coalesce(following, F.col("_s") + 1) - 1)
+    parts = gaps.withColumn("_from", F.explode(F.sequence("_s", "_last", F.lit(block).cast("long")))).repartition("_from")
+    to = F.least(F.col("_from") + (block - 1), F.col("_last"))
+    return parts.withColumn("_step", F.explode(F.sequence("_from", to))).select(
+        F.timestamp_seconds(F.col("_step") * step_s).alias("step_ts"), "count",
+        F.when(F.col("_step") == F.col("_s"), F.col("rate")).otherwise(0.0).alias("rate"))
+
+
 def tick_tags(grid: TickGrid, span_s: int = 10, step_s: int = 5) -> Column:
     """Ticks that an update matters to, as an array of struct<k, seen>.
 

@@ -6,10 +6,9 @@ the resulting table. Calling the streaming building blocks with a fixed
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ticktally.operators import reports as RP
-from ticktally.operators.metrics import meter_steps, series_of_kind
+from ticktally.operators.metrics import series_of_kind
 from ticktally.session import run_dir
 from ticktally.sources import read_input
 from ticktally.streaming import jobs as SJ
@@ -61,19 +60,9 @@ def stream_email_rolling_counts(spark: SparkSession, folder: str) -> DataFrame:
     return SJ.rolling_email_counts(spark, folder, run_dir(spark, "stream_email_rolling_counts"))
 
 
-def stream_reject_meter(spark: SparkSession, folder: str, span_s: int = 10,
-                        step_s: int = 5) -> DataFrame:
-    """Reject meter at each step up to the newest line: the stream keeps step sums, to which
-    late lines still add; count and trailing rate are read off those sums."""
-    steps = SJ.reject_step_counts(spark, folder, run_dir(spark, "stream_reject_meter"), step_s)
-    last_closed = steps.agg(F.max("step_start")).first()[0]
-    meter = meter_steps(steps.select(F.col("step_start").alias("ts"),
-                                     F.col("marks").alias("weight")), span_s=span_s,
-                        step_s=step_s)
-    if last_closed is None:
-        return meter
-    limit = F.lit(last_closed) + F.expr(f"INTERVAL {step_s} SECONDS")
-    return meter.filter(F.col("step_ts") <= limit)
+def stream_reject_meter(spark: SparkSession, folder: str, delay_s: int = 3600) -> DataFrame:
+    """Rejected tokens so far and their trailing 10 s rate, once at each 5 s step that closes."""
+    return SJ.reject_meter(spark, folder, run_dir(spark, "stream_reject_meter"), delay_s)
 
 
 def stream_meter_series(spark: SparkSession, folder: str, delay_s: int = 3600) -> DataFrame:

@@ -26,7 +26,7 @@ from ticktally.functions.time import floor_to, utc_date
 from ticktally.operators import lines as L
 from ticktally.operators import registry as R
 from ticktally.operators.counting import running_count, totals, window_max_gauge
-from ticktally.operators.metrics import RESERVOIR_SIZE, latest_samples
+from ticktally.operators.metrics import RESERVOIR_SIZE, fill_idle_steps, latest_samples
 from ticktally.sources import METRIC_POINTS, TEXT_LINES, read_input, stream_input
 from ticktally.sources.tables import read_stored
 from ticktally.streaming.runner import (
@@ -266,18 +266,29 @@ def max_window_gauge(spark: SparkSession, source: str, out: str, seconds: int =
     return window_max_gauge(read_stored(spark, f"{out}/windows", largest.schema))
 
 
-STEPS = T.StructType([T.StructField("step_start", T.TimestampType()),
-                      T.StructField("marks", T.LongType())])
+def reject_meter(spark: SparkSession, source: str, out: str, delay_s: int = 3600, step_s: int = 5,
+                 span_s: int = 10, max_files: int | None = None) -> DataFrame:
+    """Rejected tokens so far and their trailing rate, at each step once it closes.
 
+    A step closes once event time, less ``delay_s``, has reached it, and never changes
+    after that; rejects of later lines count in the steps that close later. Steps with
+    no line in their span are not stored but filled in when the steps are read.
+    """
+    lines = L.line_validation(_distinct_lines(spark, source, max_files), deduplicate=False)
+    marks = lines.filter(F.col("recv_ts").isNotNull()).select(
+        F.lit("rejects").alias("series_id"), F.col("line_id").alias("point_id"), F.col("recv_ts").alias("point_ts"),
+        F.col("rejected").alias("value"), F.lit("").alias("reading"))
+    return fill_idle_steps(_closed_meter_steps(spark, marks, out, delay_s, step_s, span_s).drop("series_id"), step_s)
 
-def reject_step_counts(spark: SparkSession, source: str, out: str, step_s: int = 5,
-                       max_files: int | None = None) -> DataFrame:
-    """Rejected tokens per step of ``step_s``; late lines still add to their step."""
-    per_line = L.line_validation(_distinct_lines(spark, source, max_files), deduplicate=False)
-    agg = per_line.groupBy(floor_to(F.col("recv_ts"), step_s).alias("step_start")) \
-        .agg(F.sum("rejected").alias("marks"))
-    write_changelog(agg, f"{out}/changes", f"{out}/_ck")
-    return latest_rows(spark, f"{out}/changes", STEPS, ["step_start"])
+
+def _closed_meter_steps(spark: SparkSession, marks: DataFrame, out: str, delay_s: int, step_s: int, span_s: int) -> DataFrame:
+    """Store count and trailing rate of every series at each closed step with marks in its span."""
+    updates = tick_updates(marks, step_s, span_s, step_s, with_rows=False)
+    steps = at_closed_ticks(updates, step_s, delay_s, close_steps, next_marks).select(
+        "series_id", F.timestamp_seconds(F.col("tick") * step_s).alias("step_ts"), "count",
+        (F.col("in_span") / F.lit(float(span_s))).alias("rate"))
+    write_files(steps, f"{out}/steps", f"{out}/_ck")
+    return read_stored(spark, f"{out}/steps", steps.schema)
 
 
 # ---------------------------------------------------------------- metric updates
@@ -329,12 +340,8 @@ def meter_series(spark: SparkSession, source: str, out: str, delay_s: int = 3600
     # updates of series that are registered for another kind only tell the time
     points = _points(spark, source, max_files).join(kinds, "series_id", "left") \
         .withColumn("series_id", F.when(F.coalesce("kind", F.lit("meter")) == "meter", F.col("series_id")))
-    updates = tick_updates(points, step_s, span_s, step_s, with_rows=False)
-    steps = at_closed_ticks(updates, step_s, delay_s, close_steps, next_marks).select(
-        "series_id", F.timestamp_seconds(F.col("tick") * step_s).alias("step_ts"), "count",
-        (F.col("in_span") / F.lit(float(span_s))).alias("rate"))
-    write_files(steps, f"{out}/steps", f"{out}/_ck")
-    return read_stored(spark, f"{out}/steps", steps.schema).join(kinds.filter("kind = 'meter'"), "series_id", "left_semi")
+    steps = _closed_meter_steps(spark, points, out, delay_s, step_s, span_s)
+    return steps.join(kinds.filter("kind = 'meter'"), "series_id", "left_semi")
 
 
 SAMPLES = T.StructType([T.StructField("series_id", T.StringType()), T.StructField("slot", T.LongType()),
