@@ -30,7 +30,8 @@ def test_roots_and_proofs(spark, monkeypatch, block_levels, round_levels):
     found = manifest.collect()
     subroots = {lang: _root([leaf for _, of, leaf in rows if of == lang]) for lang in sizes}
     assert len(found) == len(rows) and {(row.lang, row.subroot) for row in found} == set(subroots.items())
-    assert {row.root for row in found} == {_root(list(subroots.values()))}
+    in_order = sorted(subroots, key=lambda lang: (lang is not None, (lang or "").encode()))
+    assert {row.root for row in found} == {_root([subroots[lang] for lang in in_order])}
     assert all(row.folded == row.root != row.forged for row in found)
 
 
