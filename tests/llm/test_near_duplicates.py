@@ -68,3 +68,21 @@ def test_texts_with_a_common_header_part(spark, monkeypatch):
     linked = near.near_duplicates(rows).where("doc_id != component_id").collect()
     assert [(x["doc_id"], x["component_id"]) for x in linked] == [(1500, 700)]
     assert compared[0] < len(texts) ** 2 / 2 / 5, compared
+
+
+def test_similar_texts_stay_together_without_copies(spark, monkeypatch):
+    """A large node of texts too alike to part is not copied to children that it will not have."""
+    monkeypatch.setattr(near, "_NODE_ROWS", 64)
+    text = " ".join(f"w{k}" for k in range(200))
+    rows = spark.createDataFrame([(row, f"{text} end{row}") for row in range(500)], "doc_id long, text string")
+    copies = []
+    children = near._children
+
+    def watched(*args):
+        found = children(*args)
+        copies.append(found.count())
+        return found
+
+    monkeypatch.setattr(near, "_children", watched)
+    assert {x["component_id"] for x in near.near_duplicates(rows).collect()} == {0}
+    assert copies and not sum(copies), copies

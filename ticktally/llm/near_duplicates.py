@@ -139,30 +139,57 @@ def _leaves(classes: DataFrame) -> DataFrame:
     leaves = grown.where(F.col("size") <= _NODE_ROWS)
     level = 0
     while not (large := grown.where(F.col("size") > _NODE_ROWS)).isEmpty():
-        looks = _children(large, level, _LOOKS).groupBy("node", "size", "place", "child").agg(F.count("*").alias("child_size"))
+        parts = large.select("node", "size", "tree", "sketch").mapInArrow(
+            lambda batches, level=level: _parts(batches, level), "node long, size long, place int, value binary, n long"
+        )
+        looks = parts.withColumn("child", _child("value")).groupBy("node", "size", "place", "child").agg(F.sum("n").alias("child_size"))
         looks = cut_lineage(looks.where("child_size > 1"))
         pairs, left = F.col("size") * (F.col("size") - 1), F.sum(F.col("child_size") * (F.col("child_size") - 1))
         whole = looks.groupBy("node", "size").agg(left.alias("left")).where(F.col("left") * _BRANCHES > pairs * _WORTH * _LOOKS)
         whole = cut_lineage(whole.select("node"))
-        filled = looks.join(whole, "node", "left_anti").select("child", F.col("child_size").alias("size"))
-        children = _children(large, level, _BRANCHES).drop("node", "size", "place").join(filled, "child")
+        filled = looks.select("child", F.col("child_size").alias("size"))
+        children = _children(large.join(whole, "node", "left_anti"), level).drop("node", "size", "place").join(filled, "child")
         grown = cut_lineage(children.withColumnRenamed("child", "node"))
         leaves = leaves.unionByName(large.join(whole, "node", "left_semi")).unionByName(grown.where(F.col("size") <= _NODE_ROWS))
         level += 1
     return leaves.select("node", "class", "n_shingles", "sketch", "size")
 
 
-def _children(large: DataFrame, level: int, functions: int) -> DataFrame:
-    """Each row of the large nodes of a level once for each of the next hash functions.
+def _places(tree, level: int, functions: int) -> list:
+    """Places of the sketch that hold the values of a tree's next hash functions.
 
     No path uses a place of the sketch twice before all are used, and no two trees share one on their
     first levels. A place used before parts nothing, so branching ends at the latest there.
     """
     turns = [level * _BRANCHES + x for x in range(1, functions + 1)]
     rounds = _SKETCH // _TREES
-    places = [(F.col("tree") + turn // rounds) % _TREES + _TREES * (turn % rounds) for turn in turns]
-    rows = large.withColumn("place", F.explode(F.array(*places)))
-    return rows.withColumn("child", F.xxhash64("node", "place", _value(F.col("place"))))
+    return [(tree + turn // rounds) % _TREES + _TREES * (turn % rounds) for turn in turns]
+
+
+def _child(value) -> F.Column:
+    return F.xxhash64("node", "place", value)
+
+
+def _parts(batches, level: int):
+    """How many rows of each large node share a value, for each hash function that it may branch by.
+
+    Rows are counted where they lie, so a large group of similar texts gives few rows.
+    """
+    for batch in batches:
+        sketches = np.frombuffer(b"".join(batch["sketch"].to_pylist()), "<u4").reshape(-1, _SKETCH)
+        places = np.concatenate(_places(batch["tree"].to_numpy(), level, _LOOKS))
+        row = np.tile(np.arange(len(sketches)), _LOOKS)
+        keys = {"node": batch["node"].to_numpy()[row], "size": batch["size"].to_numpy()[row], "place": places.astype(np.int32), "value": sketches[row, places]}
+        parts = pa.table(keys).group_by(list(keys)).aggregate([([], "count_all")]).combine_chunks()
+        for part in parts.to_batches():
+            value = part["value"].view(pa.binary(4)).cast(pa.binary())
+            yield pa.RecordBatch.from_arrays([part["node"], part["size"], part["place"], value, part["count_all"]], ["node", "size", "place", "value", "n"])
+
+
+def _children(large: DataFrame, level: int) -> DataFrame:
+    """Each row of the large nodes of a level once for each hash function that they branch by."""
+    rows = large.withColumn("place", F.explode(F.array(*_places(F.col("tree"), level, _BRANCHES))))
+    return rows.withColumn("child", _child(_value(F.col("place"))))
 
 
 def _in_blocks(rows: DataFrame, group: str, limit: int) -> DataFrame:
