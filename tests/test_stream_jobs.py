@@ -238,3 +238,11 @@ def test_bounded_copy_state_matches_exact_when_the_bound_holds(spark, tiny, tmp_
     exact = SJ.line_ingest(spark, tiny, str(tmp_path / "a"))
     bounded = SJ.line_ingest(spark, tiny, str(tmp_path / "b"), copies_within="1 day")
     assert normalized(exact.collect()) == normalized(bounded.collect())
+
+
+def test_state_is_kept_on_disk(spark, tiny, tmp_path):
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None)
+    SJ.line_ingest(spark, tiny, str(tmp_path))
+    state = tmp_path / "_ck" / "state"
+    assert list(state.rglob("*.zip")) and not list(state.rglob("*.delta"))
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) == before
