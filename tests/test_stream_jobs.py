@@ -246,3 +246,33 @@ def test_state_is_kept_on_disk(spark, tiny, tmp_path):
     state = tmp_path / "_ck" / "state"
     assert list(state.rglob("*.zip")) and not list(state.rglob("*.delta"))
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) == before
+
+
+@pytest.mark.parametrize("states", [1, 5])
+def test_series_share_states(spark, tiny, tmp_path, monkeypatch, states):
+    """However few states hold the series, each tells the same at every tick."""
+    from ticktally.operators import reports as RP
+    from ticktally.sources import read_input
+    from ticktally.streaming import ticks
+    from ticktally.streaming.reporter import run_reporter, snapshot_rows
+
+    setting = RP.load_setting(read_input(spark, tiny, "reporter_settings"))
+    want = run_reporter(spark, tiny, str(tmp_path / "many"), setting, snapshot_rows)
+    monkeypatch.setattr(ticks, "_STATES", states)
+    monkeypatch.setattr(ticks, "_MOST_RECORDS", 100)
+    got = run_reporter(spark, tiny, str(tmp_path / "few"), setting, snapshot_rows)
+    assert not want.isEmpty() and normalized(got.collect()) == normalized(want.collect())
+
+
+def test_reservoirs_are_summarized_together(monkeypatch):
+    from ticktally.streaming import ticks
+
+    calls = []
+    monkeypatch.setattr(ticks, "row_summaries", lambda *rows, made=ticks.row_summaries: calls.append(1) or made(*rows))
+    series = ticks.SeriesState(0, kind="histogram")
+    for k in range(2, 301):
+        series.ticks[k] = {"added": k, "in_span": 0, "marks": 0, "reading": None, "samples": [[k, k, k]]}
+    records = list(ticks.close_snapshots(series, 310))
+    assert [record["count"] for record in records] == [*range(300), *[299] * 10]
+    assert (records[-1]["min"], records[-1]["max"], records[-1]["mean"], records[-1]["p50"]) == (2, 300, 151, 151)
+    assert len(calls) == 2
