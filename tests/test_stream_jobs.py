@@ -249,18 +249,18 @@ def test_state_is_kept_on_disk(spark, tiny, tmp_path):
 
 
 @pytest.mark.parametrize("states", [1, 5])
-def test_series_share_states(spark, tiny, tmp_path, monkeypatch, states):
+@pytest.mark.parametrize("render", ["snapshot_rows", "message_rows"])
+def test_series_share_states(spark, tiny, tmp_path, monkeypatch, states, render):
     """However few states hold the series, each tells the same at every tick."""
     from ticktally.operators import reports as RP
     from ticktally.sources import read_input
-    from ticktally.streaming import ticks
-    from ticktally.streaming.reporter import run_reporter, snapshot_rows
+    from ticktally.streaming import reporter, ticks
 
     setting = RP.load_setting(read_input(spark, tiny, "reporter_settings"))
-    want = run_reporter(spark, tiny, str(tmp_path / "many"), setting, snapshot_rows)
+    want = reporter.run_reporter(spark, tiny, str(tmp_path / "many"), setting, getattr(reporter, render))
     monkeypatch.setattr(ticks, "_STATES", states)
     monkeypatch.setattr(ticks, "_MOST_RECORDS", 100)
-    got = run_reporter(spark, tiny, str(tmp_path / "few"), setting, snapshot_rows)
+    got = reporter.run_reporter(spark, tiny, str(tmp_path / "few"), setting, getattr(reporter, render))
     assert not want.isEmpty() and normalized(got.collect()) == normalized(want.collect())
 
 
