@@ -86,3 +86,16 @@ def test_similar_texts_stay_together_without_copies(spark, monkeypatch):
     monkeypatch.setattr(near, "_children", watched)
     assert {x["component_id"] for x in near.near_duplicates(rows).collect()} == {0}
     assert copies and not sum(copies), copies
+
+
+def test_shared_pairs_of_a_node_are_estimated_from_sums(spark):
+    """Whether a large node parts is told by one row per task, not by a row per text or value."""
+    alike, mixed, apart = (lambda row: 7), (lambda row: 7 if row % 10 < 7 else row + 100), (lambda row: row + 100)
+    rows = [(node, 600, node, b"".join((value(row) * 64 + place).to_bytes(4, "little") for place in range(64)))
+            for node, value in enumerate((alike, mixed, apart)) for row in range(600)]
+    large = spark.createDataFrame(rows, "node long, size long, tree int, sketch binary").repartition(6)
+    judged = near._shared_pairs(large, 0)
+    shares = {x["node"]: x["shared"] for x in judged.collect()}
+    assert shares[0] == 1 and abs(shares[1] - 0.49) < 0.05 and abs(shares[2]) < 0.05, shares
+    plan = judged._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan and "MapInArrow" not in plan

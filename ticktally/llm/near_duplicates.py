@@ -33,6 +33,8 @@ _NODE_ROWS = 256
 #: so many hash functions, as one alone may part a node well or hardly at all.
 _WORTH = 0.8
 _LOOKS = 8
+#: Bits of each hashed value that the estimate of shared pairs goes by.
+_SIGNS = 8
 #: Rows of a block of sketches; larger blocks repeat fewer rows.
 _BLOCK_ROWS = 1024
 _CLUSTER_ROWS = 512
@@ -139,16 +141,10 @@ def _leaves(classes: DataFrame) -> DataFrame:
     leaves = grown.where(F.col("size") <= _NODE_ROWS)
     level = 0
     while not (large := grown.where(F.col("size") > _NODE_ROWS)).isEmpty():
-        parts = large.select("node", "size", "tree", "sketch").mapInArrow(
-            lambda batches, level=level: _parts(batches, level), "node long, size long, place int, value binary, n long"
-        )
-        looks = parts.withColumn("child", _child("value")).groupBy("node", "size", "place", "child").agg(F.sum("n").alias("child_size"))
-        looks = cut_lineage(looks.where("child_size > 1"))
-        pairs, left = F.col("size") * (F.col("size") - 1), F.sum(F.col("child_size") * (F.col("child_size") - 1))
-        whole = looks.groupBy("node", "size").agg(left.alias("left")).where(F.col("left") * _BRANCHES > pairs * _WORTH * _LOOKS)
-        whole = cut_lineage(whole.select("node"))
-        filled = looks.select("child", F.col("child_size").alias("size"))
-        children = _children(large.join(whole, "node", "left_anti"), level).drop("node", "size", "place").join(filled, "child")
+        whole = cut_lineage(_shared_pairs(large, level).where(F.col("shared") * _BRANCHES > _WORTH).select("node"))
+        children = _children(large.join(whole, "node", "left_anti"), level).drop("node", "size", "place")
+        filled = children.groupBy("child").agg(F.count("*").alias("size")).where("size > 1")
+        children = children.join(filled, "child")
         grown = cut_lineage(children.withColumnRenamed("child", "node"))
         leaves = leaves.unionByName(large.join(whole, "node", "left_semi")).unionByName(grown.where(F.col("size") <= _NODE_ROWS))
         level += 1
@@ -170,20 +166,19 @@ def _child(value) -> F.Column:
     return F.xxhash64("node", "place", value)
 
 
-def _parts(batches, level: int):
-    """How many rows of each large node share a value, for each hash function that it may branch by.
+def _shared_pairs(large: DataFrame, level: int) -> DataFrame:
+    """Estimate for each large node which share of its pairs one of its next hash functions keeps together.
 
-    Rows are counted where they lie, so a large group of similar texts gives few rows.
+    Every row adds 1 or -1 for each bit of its hashed value. Equal values add up and others cancel out,
+    so the square of a sum is about the number of pairs with equal values. Rows are only summed up where
+    they lie: a large group of similar texts sends one row per task, however many values it has.
     """
-    for batch in batches:
-        sketches = np.frombuffer(b"".join(batch["sketch"].to_pylist()), "<u4").reshape(-1, _SKETCH)
-        places = np.concatenate(_places(batch["tree"].to_numpy(), level, _LOOKS))
-        row = np.tile(np.arange(len(sketches)), _LOOKS)
-        keys = {"node": batch["node"].to_numpy()[row], "size": batch["size"].to_numpy()[row], "place": places.astype(np.int32), "value": sketches[row, places]}
-        parts = pa.table(keys).group_by(list(keys)).aggregate([([], "count_all")]).combine_chunks()
-        for part in parts.to_batches():
-            value = part["value"].view(pa.binary(4)).cast(pa.binary())
-            yield pa.RecordBatch.from_arrays([part["node"], part["size"], part["place"], value, part["count_all"]], ["node", "size", "place", "value", "n"])
+    values = [F.xxhash64(_value(place)).alias(f"value{look}") for look, place in enumerate(_places(F.col("tree"), level, _LOOKS))]
+    ones = {f"{look}_{bit}": F.sum(F.getbit(f"value{look}", F.lit(bit))) for look in range(_LOOKS) for bit in range(_SIGNS)}
+    sums = large.select("node", "size", *values).groupBy("node", "size").agg(*(total.alias(name) for name, total in ones.items()))
+    squares = F.aggregate(F.array(*ones), F.lit(0.0), lambda total, x: total + F.pow(2 * x - F.col("size"), F.lit(2)))
+    pairs = F.col("size") * (F.col("size") - 1)
+    return sums.select("node", ((squares / len(ones) - F.col("size")) / pairs).alias("shared"))
 
 
 def _children(large: DataFrame, level: int) -> DataFrame:
