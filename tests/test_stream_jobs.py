@@ -10,6 +10,7 @@ import shutil
 from datetime import timedelta
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -264,15 +265,44 @@ def test_series_share_states(spark, tiny, tmp_path, monkeypatch, states, render)
     assert not want.isEmpty() and normalized(got.collect()) == normalized(want.collect())
 
 
+def _take_in(states, series_id, updates):
+    """Updates (tick, time, value, reading) that were made up for a test, each a sample too."""
+    states.add([pd.DataFrame([{
+        "series_id": series_id, "tick": tick, "added": value, "in_span": 0, "marks": 0, "is_row": True, "is_sample": True,
+        "ts": ts, "id": ts, "value": value, "reading": reading, "event": None} for tick, ts, value, reading in updates])])
+
+
 def test_reservoirs_are_summarized_together(monkeypatch):
     from ticktally.streaming import ticks
 
     calls = []
     monkeypatch.setattr(ticks, "row_summaries", lambda *rows, made=ticks.row_summaries: calls.append(1) or made(*rows))
-    series = ticks.SeriesState(0, kind="histogram")
-    for k in range(2, 301):
-        series.ticks[k] = {"added": k, "in_span": 0, "marks": 0, "reading": None, "samples": [[k, k, k]]}
-    records = list(ticks.close_snapshots(series, 310))
+    series = ticks.SeriesStates(0, {"a": 0}, {0: ticks.Registration(kind="histogram")})
+    _take_in(series, "a", [(k, k, k, None) for k in range(2, 301)])
+    records = [record for record in ticks.close_snapshots(series, 310).to_dict("records") for _ in range(record["tick"], record["until"] + 1)]
     assert [record["count"] for record in records] == [*range(300), *[299] * 10]
     assert (records[-1]["min"], records[-1]["max"], records[-1]["mean"], records[-1]["p50"]) == (2, 300, 151, 151)
     assert len(calls) == 2
+
+
+def test_idle_series_tell_many_ticks_at_once():
+    """The rows that leave the state grow with the updates, not with the ticks between them."""
+    from ticktally.streaming import ticks
+
+    kinds = ["counter", "gauge", "histogram"]
+    states = ticks.SeriesStates(0, {kind: number for number, kind in enumerate(kinds)},
+                                {number: ticks.Registration(kind=kind) for number, kind in enumerate(kinds)})
+    for kind in kinds:
+        _take_in(states, kind, [(1, 10, 4, "new"), (500, 5000, 1, "newer")])
+    told = ticks.close_snapshots(states, 499)
+    assert told[["series_id", "tick", "until"]].values.tolist() == [[kind, 1, 499] for kind in kinds]
+    states = ticks.SeriesStates.load(*states.stored())
+    for kind in kinds:
+        _take_in(states, kind, [(1, 5, 2, "late")])
+    counter, gauge, histogram = ticks.close_snapshots(states, 1000).to_dict("records")
+    assert [(row["tick"], row["until"]) for row in (counter, gauge, histogram)] == [(500, 1000)] * 3
+    assert (counter["count"], gauge["reading"], histogram["count"], histogram["mean"]) == (7, "newer", 3, 7 / 3)
+    for kind in kinds:
+        _take_in(states, kind, [(1, 7, 2, "late")])
+    counter, gauge, histogram = ticks.close_snapshots(states, 1001).to_dict("records")
+    assert (counter["count"], gauge["reading"], histogram["count"]) == (9, "newer", 4)
